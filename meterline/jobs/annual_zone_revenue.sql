@@ -1,0 +1,3 @@
+WITH
+-- include: warehouse_chain
+SELECT m.pickup_zone, m.pickup_zone AS zone, CAST(sum(m.revenue_monthly_total_amount) AS DECIMAL(38,3)) AS annual_revenue FROM monthly AS m WHERE year(m.revenue_month) = 2020 AND m.service_type = 'Green' AND m.pickup_zone IN ('Copper Hill', 'Central Midtown', 'Yarrow Landing', 'Quarry Wharf') AND m.pickup_zone IN (SELECT zone FROM zone_dim) GROUP BY m.pickup_zone ORDER BY annual_revenue DESC

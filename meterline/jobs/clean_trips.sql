@@ -1,0 +1,3 @@
+WITH
+-- include: interval_chain
+SELECT * FROM clean ORDER BY tpep_pickup_datetime DESC

@@ -1,0 +1,3 @@
+WITH
+-- include: interval_chain
+SELECT * FROM report ORDER BY pickup_date DESC, taxi_type, payment_type_name

@@ -1,0 +1,3 @@
+WITH
+-- include: warehouse_chain
+SELECT * FROM enriched

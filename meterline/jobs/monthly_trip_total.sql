@@ -1,0 +1,3 @@
+WITH
+-- include: warehouse_chain
+SELECT CAST(sum(total_monthly_trips) AS BIGINT) AS total_trips FROM monthly WHERE revenue_month = DATE '2019-10-01' AND service_type = 'Green'

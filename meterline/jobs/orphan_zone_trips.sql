@@ -1,0 +1,3 @@
+WITH
+-- include: warehouse_chain
+SELECT service_type, role, location_id, count(*) AS trips FROM (SELECT service_type, 'pickup' AS role, pickup_location_id AS location_id FROM fact UNION ALL SELECT service_type, 'dropoff', dropoff_location_id FROM fact) AS r WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT location_id FROM zone_dim) GROUP BY 1, 2, 3

@@ -1,0 +1,3 @@
+WITH
+-- include: warehouse_chain
+SELECT CAST(row_number() OVER (ORDER BY trip_count DESC, pickup_zone ASC) AS INTEGER) AS rank, pickup_zone, trip_count FROM (SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone, count(*) AS trip_count FROM fact GROUP BY 1) ORDER BY trip_count DESC, pickup_zone ASC LIMIT 10

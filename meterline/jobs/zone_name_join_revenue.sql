@@ -1,0 +1,3 @@
+WITH
+-- include: warehouse_chain
+SELECT m.pickup_zone, z.location_id, m.revenue_month, m.service_type, m.revenue_monthly_total_amount FROM monthly AS m JOIN zone_dim AS z ON z.zone = m.pickup_zone
