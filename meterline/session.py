@@ -29,11 +29,13 @@ def build_session(master: str = "local[*]", app_name: str = "meterline",
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for stored intermediates (``spark.checkpoint.dir``).
+    """The cluster's shared folder for stored intermediates.
 
-    Raises if the session names none: jobs must not fall back to a machine-local folder.
+    This is ``spark.checkpoint.dir`` as the session was started with, or else the folder given
+    to ``SparkContext.setCheckpointDir``. Raises if there is neither: jobs must not fall back to
+    a machine-local folder.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(f"{CHECKPOINT_KEY} is not set; name a shared folder for stored tables")
     return root.rstrip("/")

@@ -18,12 +18,10 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", app_name="meterline-tests", shuffle_partitions=4)
+    scratch = tempfile.mkdtemp(prefix="meterline-tests-", dir="/tmp")
+    session = build_session(master="local[4]", app_name="meterline-tests", shuffle_partitions=4,
+                            extra={"spark.checkpoint.dir": scratch})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="meterline-tests-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch + "/rdd")
     yield session
     session.stop()
 
