@@ -1,0 +1,3 @@
+WITH
+-- include: interval_chain
+SELECT * FROM clean WHERE pickup_datetime >= TIMESTAMP '2019-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2020-01-01 00:00:00'

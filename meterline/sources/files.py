@@ -27,7 +27,7 @@ def read_named(spark: SparkSession, root: str, name: str) -> DataFrame:
 def scan_csv_infer(spark: SparkSession, paths: str | Sequence[str], **options) -> DataFrame:
     """Header CSV, plain or gzip, with column types inferred from the data (one extra pass)."""
     opts = {"header": "true", "inferSchema": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
-    opts.update(options)
+    opts.update({k: v for k, v in options.items() if v is not None})
     return spark.read.options(**opts).csv(paths if isinstance(paths, str) else list(paths))
 
 
