@@ -86,12 +86,26 @@ def _staging_path(path: str) -> str:
 
 # --- reading and plain writes ------------------------------------------------------------
 
+SCHEMA_DIR = "_table_schema"
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table, its files' schemas merged (columns added later read NULL in old files);
-    None if nothing is stored yet."""
+    """The stored table, or None if nothing is stored yet.
+
+    A table whose schema a merge widened carries that schema beside its files; it is read under
+    it, so columns added later read NULL in older files without a footer-merging pass.
+    """
     if not has_data(spark, path):
         return None
-    return spark.read.option("mergeSchema", "true").parquet(path)
+    if path_exists(spark, f"{path}/{SCHEMA_DIR}"):
+        from meterline.sources.files import load_schema
+        return spark.read.schema(load_schema(spark, f"{path}/{SCHEMA_DIR}")).parquet(path)
+    return spark.read.parquet(path)
+
+
+def _record_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    from meterline.sources.files import save_schema
+    save_schema(spark, schema, f"{path}/{SCHEMA_DIR}")
 
 
 def _rebalanced(df: DataFrame, partition_col: str | None) -> DataFrame:
@@ -255,7 +269,10 @@ def _replace_keys(spark: SparkSession, batch: DataFrame, path: str, keys: Sequen
     parts = _affected_partitions(target, batch, keys, partition_col)
     scope = target.where(F.col(partition_col).isin(parts)) if parts else target.limit(0)
     merged = _null_safe_anti(scope, batch, keys).unionByName(batch, allowMissingColumns=True)
+    widened = [c for c in batch.columns if c not in target.columns]
     replace_partitions(spark, merged, path, partition_col, parts)
+    if widened:
+        _record_schema(spark, path, merged.schema)
 
 
 def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
