@@ -192,7 +192,11 @@ def _write_observing(rows: DataFrame, path: str, partition_col: str, mode: str)
     if mode == "overwrite":
         w = w.option("partitionOverwriteMode", "dynamic")
     w.partitionBy(partition_col).parquet(path)
-    parts = obs.get.get("parts") or []
+    try:
+        parts = obs.get.get("parts") or []
+    except Exception:
+        # Spark reports no metrics when the input plan is empty and no task ran.
+        parts = _values(rows, partition_col)
     if len(parts) > MAX_PARTITIONS_PER_CALL:
         raise ValueError(f"more than {MAX_PARTITIONS_PER_CALL} partitions of {partition_col} in one call")
     return set(parts)
