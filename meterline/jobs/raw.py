@@ -65,16 +65,19 @@ def zero_fare_trips(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips")))
 
 
-def approx_distinct_trip_keys(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct (vendor, pickup time, pickup zone); NULL vendor is a value.
+def approx_distinct_trip_keys(spark: SparkSession, root: str, lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct (vendor, pickup time, pickup zone); a NULL vendor is a value.
 
-    ``rsd`` is the relative standard deviation of the sketch; 0.005 keeps the error far inside 2%
-    at any scale, and the sketch merges map-side, so only one small state per task is shuffled.
+    Each task builds one sketch of 2^``lg_config_k`` registers and only sketches are shuffled and
+    merged, so the cost stays one scan at any scale. With 16 the relative standard error is about
+    0.4%, a fifth of the 2% tolerance. The estimate does not depend on row order or partitioning
+    beyond that error.
     """
     df = read_named(spark, root, "yellow_trips")
     key = F.xxhash64(F.coalesce(F.col("VendorID").cast("string"), F.lit("\u0000null")),
                      F.col("tpep_pickup_datetime"), F.col("PULocationID"))
-    return df.agg(F.approx_count_distinct(key, rsd).cast("double").alias("distinct_trips_estimate"))
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)).cast("double")
+                  .alias("distinct_trips_estimate"))
 
 
 def license_trip_listing(spark: SparkSession, root: str, licence: str = "HV0102") -> DataFrame:

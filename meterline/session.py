@@ -22,6 +22,9 @@ def build_session(master: str = "local[*]", app_name: str = "meterline",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Listing day-partitioned tables: a few listing tasks each cover many folders, rather
+        # than one task per folder.
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "32")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
