@@ -93,6 +93,15 @@ def check_relationships(df: DataFrame, target: str, col: str, parent: DataFrame,
     return _unpivot(orphans.agg(F.sum("n").alias("f0")), target, [col])
 
 
+def check_custom_sql(spark: SparkSession, sql: str, expected, params: dict | None = None,
+                     name: str = "custom") -> DataFrame:
+    """A scalar SQL query (named parameters bound safely) must return ``expected``."""
+    value = spark.sql(sql, args=params or {}).first()
+    got = None if value is None else value[0]
+    return spark.createDataFrame([(name, str(got), str(expected), "pass" if got == expected else "fail")],
+                                 "check string, value string, expected string, status string")
+
+
 def check_window_duplicates(df: DataFrame, key: str) -> DataFrame:
     """``rows == distinct non-NULL keys``: a NULL or repeated key fails; no rows passes."""
     return (df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col(key)).alias("distinct_ids"))

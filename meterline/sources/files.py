@@ -77,3 +77,12 @@ def load_seed(spark: SparkSession, path: str, schema: T.StructType | str) -> Dat
     """
     return (spark.read.schema(schema).option("header", "true").option("nullValue", "")
             .option("emptyValue", "").csv(path))
+
+
+def python_table_source(tasks: DataFrame, fn, schema: T.StructType | str) -> DataFrame:
+    """Rows produced by user code for each task row (a file, a month), run on the executors.
+
+    ``fn`` takes an iterator of pandas frames of task rows and yields pandas frames of output
+    rows; Spark spreads the task rows over executors and streams Arrow batches in and out.
+    """
+    return tasks.mapInPandas(fn, schema)

@@ -116,3 +116,12 @@ def test_suite_fuses_row_checks_and_keeps_one_row_per_check(spark):
     got = {(r.check, r.column_name): r.failures for r in out.collect()}
     assert got == {("not_null", "k"): 1, ("not_null", "s"): 1, ("accepted_values", "s"): 1,
                    ("unique", "k"): 1, ("relationships", "k"): 2}
+
+
+def test_custom_sql_check_binds_parameters(spark):
+    spark.createDataFrame([(1,), (2,)], "x int").createOrReplaceTempView("custom_check_rows")
+    ok = q.check_custom_sql(spark, "SELECT count(*) = count(DISTINCT x) FROM custom_check_rows WHERE x >= :lo",
+                            True, {"lo": 1}).first()
+    assert ok.status == "pass"
+    bad = q.check_custom_sql(spark, "SELECT count(*) FROM custom_check_rows", 3).first()
+    assert bad.status == "fail"

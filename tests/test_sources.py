@@ -125,3 +125,17 @@ def test_jdbc_round_trip_reads_every_row_once_in_ranges(spark):
     back = jdbc.scan_jdbc(spark, url, "t", "z", 4, driver=driver)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_python_table_source_runs_user_code_per_task(spark):
+    import pandas as pd
+
+    from meterline.sources.files import python_table_source
+
+    def months(batches):
+        for pdf in batches:
+            yield pd.DataFrame({"month": pdf["month"], "rows": pdf["month"] * 10})
+
+    tasks = spark.createDataFrame([(m,) for m in range(1, 13)], "month int").repartition(4)
+    out = python_table_source(tasks, months, "month int, rows int")
+    assert sorted(tuple(r) for r in out.collect()) == [(m, m * 10) for m in range(1, 13)]
