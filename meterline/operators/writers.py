@@ -234,17 +234,25 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partitio
 
 # --- keyed strategies -------------------------------------------------------------------
 
-def _null_safe_anti(left: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``left`` whose key tuple (NULL equal to NULL) is not in ``keys_df``."""
-    k = keys_df.select(*[F.col(c).alias(f"__k_{c}") for c in keys]).distinct()
+def _key_join(left: DataFrame, keys_df: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join of ``left`` with the distinct key tuples of ``keys_df`` (NULL equals NULL).
+
+    The distinct keys are broadcast when their count allows, so a key shared by a large share
+    of the stored rows (a date, say) does not send all those rows to one task; beyond the bound
+    the join is shuffled and adaptive execution splits skewed partitions.
+    """
+    k = checked_broadcast(keys_df.select(*[F.col(c).alias(f"__k_{c}") for c in keys]).distinct())
     cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(k[f"__k_{c}"]) for c in keys])
-    return left.join(k, cond, "left_anti")
+    return left.join(k, cond, how)
+
+
+def _null_safe_anti(left: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``left`` whose key tuple is not in ``keys_df``."""
+    return _key_join(left, keys_df, keys, "left_anti")
 
 
 def _null_safe_semi(left: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    k = keys_df.select(*[F.col(c).alias(f"__k_{c}") for c in keys]).distinct()
-    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(k[f"__k_{c}"]) for c in keys])
-    return left.join(k, cond, "left_semi")
+    return _key_join(left, keys_df, keys, "left_semi")
 
 
 def reject_duplicate_keys(batch: DataFrame, keys: Sequence[str]) -> None:
@@ -287,8 +295,12 @@ def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequenc
     appended to the stored schema and read NULL in rows the batch did not write; no column is
     dropped. Repeating the same merge changes nothing.
     """
-    reject_duplicate_keys(batch, keys)
-    _replace_keys(spark, batch, path, keys, partition_col)
+    batch = batch.persist()
+    try:
+        reject_duplicate_keys(batch, keys)
+        _replace_keys(spark, batch, path, keys, partition_col)
+    finally:
+        batch.unpersist()
 
 
 def delete_insert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
@@ -297,7 +309,11 @@ def delete_insert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequen
 
     Keys may repeat in the batch (a date shared by many trips, say).
     """
-    _replace_keys(spark, batch, path, keys, partition_col)
+    batch = batch.persist()
+    try:
+        _replace_keys(spark, batch, path, keys, partition_col)
+    finally:
+        batch.unpersist()
 
 
 def day_partitions(start, end) -> list[datetime.date]:
