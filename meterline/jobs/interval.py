@@ -64,3 +64,7 @@ def payment_coverage(spark: SparkSession, root: str, start=None, end=None,
 def positive_trip_counts(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     r = report(spark, root, start, end)
     return q.check_all_rows(r, F.col("trip_count") > 0).select("rows", "failing", "status")
+
+
+def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return iv.payment_mix_by_month(clean(spark, root))

@@ -1,0 +1,4 @@
+WITH
+-- include: interval_chain
+, per AS (SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, coalesce(payment_type_name, 'unknown') AS payment_type_name, count(*) AS trips, sum(total_amount) AS total_amount FROM clean GROUP BY 1, 2)
+SELECT pickup_month, payment_type_name, trips, total_amount, CAST(trips AS DOUBLE) / sum(trips) OVER (PARTITION BY pickup_month) AS trip_share FROM per

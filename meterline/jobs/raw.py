@@ -151,3 +151,15 @@ def check_landing_key_unique(spark: SparkSession, root: str) -> DataFrame:
 
 def yellow_in_dates(spark: SparkSession, root: str, d1: str, d2: str) -> DataFrame:
     return read_named(spark, root, "yellow_trips").where(date_between("tpep_pickup_datetime", d1, d2))
+
+
+def dispatch_base_activity(spark: SparkSession, root: str) -> DataFrame:
+    """High-volume trips per encoded dispatching base and pickup month, with distinct pickup zones.
+
+    Grouping is on the stored base text; the encoding is applied to the small grouped result.
+    """
+    df = read_named(spark, root, "hvfhv_trips")
+    per = (df.groupBy("dispatching_base_num", truncate_month("pickup_datetime").alias("pickup_month"))
+           .agg(F.count(F.lit(1)).alias("trips"), F.count_distinct("PULocationID").alias("pickup_zones")))
+    return per.select(base_code("dispatching_base_num").alias("base_id"), "dispatching_base_num",
+                      "pickup_month", "trips", "pickup_zones")

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions import composite_key, in_window, int_of, timestamp_digits
+from meterline.functions import composite_key, in_window, int_of, timestamp_digits, truncate_month
 from meterline.operators.transforms import dedup_keep_first, lookup
 
 # Columns of staging trips, in stored order.
@@ -118,3 +118,15 @@ def report_display_order(report: DataFrame) -> DataFrame:
 
 def clean_display_order(clean: DataFrame) -> DataFrame:
     return clean.orderBy(F.col("tpep_pickup_datetime").desc())
+
+
+def payment_mix_by_month(clean: DataFrame) -> DataFrame:
+    """Per pickup month and payment name: trips, revenue and the share of the month's trips.
+
+    The share is a window over the small aggregated result, partitioned by month.
+    """
+    per = (clean.groupBy(truncate_month("pickup_datetime").alias("pickup_month"),
+                         F.coalesce("payment_type_name", F.lit("unknown")).alias("payment_type_name"))
+           .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_amount")))
+    month_total = F.sum("trips").over(Window.partitionBy("pickup_month"))
+    return per.withColumn("trip_share", F.col("trips").cast("double") / month_total)

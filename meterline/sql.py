@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what a query returns, for testing the Spark jobs.
+"""Expected-result SQL (DuckDB dialect) that states what a query returns, for testing the Spark jobs.
 
 Each query's SQL is a ``.sql`` file beside the job that computes it. A line
 ``-- include: NAME`` is replaced by the common table expressions in ``NAME.sql``.
@@ -18,16 +18,16 @@ def _find(name: str) -> Path:
         p = d / f"{name}.sql"
         if p.exists():
             return p
-    raise KeyError(f"no reference SQL named {name!r}")
+    raise KeyError(f"no expected-result SQL named {name!r}")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The SQL text for ``name`` with its includes expanded."""
     text = _find(name).read_text()
-    return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), text)
+    return _INCLUDE.sub(lambda m: expected_sql(m.group(1)), text)
 
 
-def has_reference_sql(name: str) -> bool:
+def has_expected_sql(name: str) -> bool:
     try:
         _find(name)
         return True

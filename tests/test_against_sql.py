@@ -1,4 +1,4 @@
-"""Each query with reference SQL must return the same multiset of rows as DuckDB over the same tables."""
+"""Each query with expected-result SQL must return the same multiset of rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ import pytest
 from oracle import compare
 
 from meterline.jobs import interval as ji
+from meterline.jobs import loading as jl
 from meterline.jobs import raw as jr
 from meterline.jobs import warehouse as jw
-from meterline.sql import reference_sql
+from meterline.sql import expected_sql
 
 CASES = {
     "stage_green": jw.staged_green,
@@ -37,18 +38,25 @@ CASES = {
     "vendors_in_date_range": jr.vendors_in_date_range,
     "check_not_null": jr.check_not_null,
     "check_unique": jr.check_unique,
+    "fhv_trips_by_month": jw.fhv_trips_by_month,
+    "payment_mix_by_month": ji.payment_mix_by_month,
+    "dispatch_base_activity": jr.dispatch_base_activity,
+    "load_missing_months": jl.load_missing_months,
+    "partitioned_trip_table": jl.partitioned_trip_table,
+    "hvfhv_month_to_parquet": jl.hvfhv_month_to_parquet,
+    "ingest_trip_months": jl.ingest_trip_months,
 }
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
-    assert compare(CASES[name](spark, sf001), sf001, reference_sql(name)) == []
+def test_matches_expected_sql(spark, sf001, name):
+    assert compare(CASES[name](spark, sf001), sf001, expected_sql(name)) == []
 
 
 @pytest.mark.parametrize("name", ["trip_fact", "clean_trips", "daily_trip_report", "monthly_zone_revenue"])
-def test_matches_reference_sql_on_odd_rows(spark, name):
+def test_matches_expected_sql_on_odd_rows(spark, name):
     from conftest import data_root
     if not (data_root() / "odd").exists():
         pytest.skip("no folder of odd rows")
     odd = str(data_root() / "odd")
-    assert compare(CASES[name](spark, odd), odd, reference_sql(name)) == []
+    assert compare(CASES[name](spark, odd), odd, expected_sql(name)) == []
