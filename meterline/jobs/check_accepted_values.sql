@@ -1,0 +1,16 @@
+WITH
+-- include: warehouse_chain
+SELECT 'union_trips' AS target, 'service_type' AS column_name,
+       count(*) FILTER (WHERE service_type IS NOT NULL AND service_type NOT IN ('Green', 'Yellow')) AS failures,
+       CASE WHEN count(*) FILTER (WHERE service_type IS NOT NULL AND service_type NOT IN ('Green', 'Yellow')) = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM unioned
+UNION ALL
+SELECT 'trip_fact', 'service_type',
+       count(*) FILTER (WHERE service_type IS NOT NULL AND service_type NOT IN ('Green', 'Yellow')),
+       CASE WHEN count(*) FILTER (WHERE service_type IS NOT NULL AND service_type NOT IN ('Green', 'Yellow')) = 0 THEN 'pass' ELSE 'fail' END
+FROM fact
+UNION ALL
+SELECT 'monthly_zone_revenue', 'service_type',
+       count(*) FILTER (WHERE service_type IS NOT NULL AND service_type NOT IN ('Green', 'Yellow')),
+       CASE WHEN count(*) FILTER (WHERE service_type IS NOT NULL AND service_type NOT IN ('Green', 'Yellow')) = 0 THEN 'pass' ELSE 'fail' END
+FROM monthly

@@ -1,0 +1,21 @@
+WITH
+-- include: interval_chain
+SELECT 'clean_trips' AS target, 'fare_amount' AS column_name, count(*) FILTER (WHERE fare_amount < 0) AS failures, CASE WHEN count(*) FILTER (WHERE fare_amount < 0) = 0 THEN 'pass' ELSE 'fail' END AS status FROM clean
+UNION ALL
+SELECT 'clean_trips' AS target, 'extra' AS column_name, count(*) FILTER (WHERE extra < 0) AS failures, CASE WHEN count(*) FILTER (WHERE extra < 0) = 0 THEN 'pass' ELSE 'fail' END AS status FROM clean
+UNION ALL
+SELECT 'clean_trips' AS target, 'mta_tax' AS column_name, count(*) FILTER (WHERE mta_tax < 0) AS failures, CASE WHEN count(*) FILTER (WHERE mta_tax < 0) = 0 THEN 'pass' ELSE 'fail' END AS status FROM clean
+UNION ALL
+SELECT 'clean_trips' AS target, 'tip_amount' AS column_name, count(*) FILTER (WHERE tip_amount < 0) AS failures, CASE WHEN count(*) FILTER (WHERE tip_amount < 0) = 0 THEN 'pass' ELSE 'fail' END AS status FROM clean
+UNION ALL
+SELECT 'clean_trips' AS target, 'tolls_amount' AS column_name, count(*) FILTER (WHERE tolls_amount < 0) AS failures, CASE WHEN count(*) FILTER (WHERE tolls_amount < 0) = 0 THEN 'pass' ELSE 'fail' END AS status FROM clean
+UNION ALL
+SELECT 'clean_trips' AS target, 'total_amount' AS column_name, count(*) FILTER (WHERE total_amount < 0) AS failures, CASE WHEN count(*) FILTER (WHERE total_amount < 0) = 0 THEN 'pass' ELSE 'fail' END AS status FROM clean
+UNION ALL
+SELECT 'daily_trip_report' AS target, 'total_fare' AS column_name, count(*) FILTER (WHERE total_fare < 0) AS failures, CASE WHEN count(*) FILTER (WHERE total_fare < 0) = 0 THEN 'pass' ELSE 'fail' END AS status FROM report
+UNION ALL
+SELECT 'daily_trip_report' AS target, 'total_tip' AS column_name, count(*) FILTER (WHERE total_tip < 0) AS failures, CASE WHEN count(*) FILTER (WHERE total_tip < 0) = 0 THEN 'pass' ELSE 'fail' END AS status FROM report
+UNION ALL
+SELECT 'daily_trip_report' AS target, 'total_amount' AS column_name, count(*) FILTER (WHERE total_amount < 0) AS failures, CASE WHEN count(*) FILTER (WHERE total_amount < 0) = 0 THEN 'pass' ELSE 'fail' END AS status FROM report
+UNION ALL
+SELECT 'daily_trip_report' AS target, 'min_fare' AS column_name, count(*) FILTER (WHERE min_fare < 0) AS failures, CASE WHEN count(*) FILTER (WHERE min_fare < 0) = 0 THEN 'pass' ELSE 'fail' END AS status FROM report

@@ -1,0 +1,6 @@
+WITH
+-- include: interval_chain
+, c AS (SELECT count(*) AS rows, count(payment_type_name) AS named FROM clean)
+SELECT rows, named, CASE WHEN rows > 0 THEN CAST(named AS DOUBLE) / rows END AS share,
+       CASE WHEN rows = 0 OR CAST(named AS DOUBLE) / rows > 0.95 THEN 'pass' ELSE 'fail' END AS status
+FROM c

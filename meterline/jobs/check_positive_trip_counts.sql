@@ -1,0 +1,4 @@
+WITH
+-- include: interval_chain
+, c AS (SELECT count(*) AS rows, count(*) FILTER (WHERE trip_count IS NULL OR trip_count <= 0) AS failing FROM report)
+SELECT rows, failing, CASE WHEN failing = 0 THEN 'pass' ELSE 'fail' END AS status FROM c

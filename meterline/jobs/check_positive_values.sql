@@ -1,0 +1,9 @@
+WITH
+-- include: interval_chain
+SELECT 'clean_trips' AS target, 'passenger_count' AS column_name, count(*) FILTER (WHERE passenger_count <= 0) AS failures, CASE WHEN count(*) FILTER (WHERE passenger_count <= 0) = 0 THEN 'pass' ELSE 'fail' END AS status FROM clean
+UNION ALL
+SELECT 'clean_trips' AS target, 'trip_distance' AS column_name, count(*) FILTER (WHERE trip_distance <= 0) AS failures, CASE WHEN count(*) FILTER (WHERE trip_distance <= 0) = 0 THEN 'pass' ELSE 'fail' END AS status FROM clean
+UNION ALL
+SELECT 'clean_trips' AS target, 'total_amount' AS column_name, count(*) FILTER (WHERE total_amount <= 0) AS failures, CASE WHEN count(*) FILTER (WHERE total_amount <= 0) = 0 THEN 'pass' ELSE 'fail' END AS status FROM clean
+UNION ALL
+SELECT 'daily_trip_report' AS target, 'trip_count' AS column_name, count(*) FILTER (WHERE trip_count <= 0) AS failures, CASE WHEN count(*) FILTER (WHERE trip_count <= 0) = 0 THEN 'pass' ELSE 'fail' END AS status FROM report

@@ -1,0 +1,11 @@
+WITH
+-- include: warehouse_chain
+SELECT 'trip_fact' AS target, 'pickup_location_id' AS column_name,
+       count(*) FILTER (WHERE f.pickup_location_id IS NOT NULL AND z.location_id IS NULL) AS failures,
+       CASE WHEN count(*) FILTER (WHERE f.pickup_location_id IS NOT NULL AND z.location_id IS NULL) = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM fact AS f LEFT JOIN zone_dim AS z ON f.pickup_location_id = z.location_id
+UNION ALL
+SELECT 'trip_fact', 'dropoff_location_id',
+       count(*) FILTER (WHERE f.dropoff_location_id IS NOT NULL AND z.location_id IS NULL),
+       CASE WHEN count(*) FILTER (WHERE f.dropoff_location_id IS NOT NULL AND z.location_id IS NULL) = 0 THEN 'pass' ELSE 'fail' END
+FROM fact AS f LEFT JOIN zone_dim AS z ON f.dropoff_location_id = z.location_id

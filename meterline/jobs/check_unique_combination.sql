@@ -1,0 +1,8 @@
+WITH
+-- include: warehouse_chain
+, m AS (SELECT count(*) AS n FROM (SELECT pickup_zone, revenue_month, service_type FROM monthly GROUP BY ALL HAVING count(*) > 1)),
+l AS (SELECT count(*) AS n FROM (SELECT vendorid, tpep_pickup_datetime, passenger_count FROM landed_trips GROUP BY ALL HAVING count(*) > 1))
+SELECT 'monthly_zone_revenue' AS target, 'pickup_zone,revenue_month,service_type' AS column_name, n AS failures,
+       CASE WHEN n = 0 THEN 'pass' ELSE 'fail' END AS status FROM m
+UNION ALL
+SELECT 'landed_trips', 'vendorid,tpep_pickup_datetime,passenger_count', n, CASE WHEN n = 0 THEN 'pass' ELSE 'fail' END FROM l

@@ -1,0 +1,5 @@
+WITH
+-- include: interval_chain
+SELECT count(*) AS rows, count(DISTINCT trip_id) AS distinct_ids,
+       CASE WHEN count(*) = count(DISTINCT trip_id) THEN 'pass' ELSE 'fail' END AS status
+FROM clean

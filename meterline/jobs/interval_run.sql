@@ -1,0 +1,3 @@
+WITH
+-- include: interval_chain
+SELECT * FROM report WHERE pickup_date >= DATE '2019-01-01' AND pickup_date < DATE '2021-01-01'

@@ -55,7 +55,7 @@ def interval_run(spark: SparkSession, root: str, start: str = INTERVAL_SPAN[0],
         checks = spark.createDataFrame(result.checks, "target string, check string, column_name string, "
                                                       "failures bigint, status string")
         w.overwrite(checks, f"{store}/check_results")
-    return result.report.select(*[c for c in result.report.columns])
+    return result.report
 
 
 def interval_check_suite(spark: SparkSession, root: str, start: str = INTERVAL_SPAN[0],

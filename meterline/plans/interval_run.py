@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterline.functions import composite_key, in_window
 from meterline.operators import quality as q
 from meterline.operators import writers as w
-from meterline.plans.interval import clean_trips, daily_trip_report
+from meterline.plans.interval import REPORT_COLUMNS, clean_trips, daily_trip_report
 
 DAY_COL = "pickup_date"
 
@@ -116,7 +116,8 @@ def interval_run(spark: SparkSession, landed: DataFrame, payments: DataFrame, st
                      else daily_trip_report(fresh))
     w.replace_partitions(spark, window_report, report_path, DAY_COL, days, reads_target=False)
     stored = w.read_table(spark, report_path)
-    in_days = stored.where(F.col(DAY_COL).isin(days)) if stored is not None else window_report.limit(0)
+    in_days = (stored.where(F.col(DAY_COL).isin(days)) if stored is not None else window_report.limit(0)
+               ).select(*REPORT_COLUMNS)
     if run_checks:
         results.extend(report_checks(in_days).collect())
     return RunResult(in_days, results)
