@@ -92,9 +92,11 @@ def read_pages(spark: SparkSession, source: PagedSource, feeds: Sequence[str], s
         requests = [(f, p) for f, nxt in open_feeds.items() for p in range(nxt, nxt + size)]
         req = spark.createDataFrame(requests, "feed string, page int").repartition(min(len(requests), parallelism * 4))
         fetched = req.mapInPandas(_fetcher(source), PAGE_SCHEMA)
-        w.append(fetched.withColumn("records", record_count(F.col("body"))), store)
+        w.append(fetched.withColumn("records", record_count(F.col("body")))
+                 .withColumn("missing", F.col("body").isNull()), store)
+        # The summary reads only (feed, page, records, missing), never the bodies.
         wave_pages = w.read_table(spark, store).where(F.col("feed").isin(list(open_feeds)))
-        firsts = (wave_pages.where(F.col("body").isNull() | (F.col("records") == 0))
+        firsts = (wave_pages.where(F.col("missing") | (F.col("records") == 0))
                   .groupBy("feed").agg(F.min("page").alias("stop")).collect())
         for row in firsts:
             stops[row.feed] = row.stop
