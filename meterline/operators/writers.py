@@ -386,7 +386,7 @@ def observed_write(df: DataFrame, path: str, mode: str = "overwrite") -> int:
 
 
 __all__ = [
-    "DuplicateKeyError", "append", "checked_broadcast", "day_partitions", "delete_insert", "has_data",
+    "DuplicateKeyError", "append", "day_partitions", "delete_insert", "has_data",
     "high_water_mark", "high_water_rows", "merge_upsert", "observed_write", "overwrite",
     "partition_cluster_write", "path_exists", "read_table", "replace_partitions", "replace_window",
     "repartition_write", "reject_duplicate_keys", "rewrite", "write_new", "write_per_resource",

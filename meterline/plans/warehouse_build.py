@@ -19,7 +19,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterline.functions import truncate_month
 from meterline.operators import quality as q
