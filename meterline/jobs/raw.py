@@ -55,6 +55,7 @@ def trips_per_service_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_pickup_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct pickup zone ids of yellow trips, ids without a zone included."""
     return (read_named(spark, root, "yellow_trips")
             .agg(F.count_distinct("PULocationID").alias("zones")))
 
@@ -81,6 +82,7 @@ def approx_distinct_trip_keys(spark: SparkSession, root: str, lg_config_k: int =
 
 
 def license_trip_listing(spark: SparkSession, root: str, licence: str = "HV0102") -> DataFrame:
+    """Pickup and dropoff times and zones of one licence's high-volume trips."""
     return (read_named(spark, root, "hvfhv_trips").where(F.col("hvfhs_license_num") == licence)
             .select("pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID"))
 
@@ -118,6 +120,7 @@ def vendors_in_date_range(spark: SparkSession, root: str, d1: str = "2019-03-01"
 
 
 def check_freshness(spark: SparkSession, root: str, now: str = "2021-01-02 00:00:00") -> DataFrame:
+    """Pass, warn or error per raw feed from the age of its newest pickup at ``now``."""
     sources = {s: (read_named(spark, root, SERVICES[k].table), SERVICES[k].pickup)
                for s, k in [("green_trips", "green"), ("yellow_trips", "yellow"), ("fhv_trips", "fhv")]}
     return q.check_freshness(sources, now)
@@ -130,6 +133,7 @@ def check_landing_contract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs per column of raw yellow trips."""
     return q.check_not_null(read_named(spark, root, "yellow_trips"), "yellow_trips")
 
 
@@ -145,11 +149,13 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_landing_key_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated trip keys in the landing table."""
     return q.check_unique_combination(read_named(spark, root, "landed_trips"), "landed_trips",
                                       ["vendorid", "tpep_pickup_datetime", "passenger_count"])
 
 
 def yellow_in_dates(spark: SparkSession, root: str, d1: str, d2: str) -> DataFrame:
+    """Yellow trips picked up on calendar dates d1..d2."""
     return read_named(spark, root, "yellow_trips").where(date_between("tpep_pickup_datetime", d1, d2))
 
 
