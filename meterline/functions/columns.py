@@ -121,6 +121,7 @@ def map_codes(c: Column | str, mapping: Mapping[object, str]) -> Column:
 
 
 def vendor_name(c: Column | str) -> Column:
+    """Vendor name for a vendor code (1, 2 and 4 are named; any other code is NULL)."""
     return map_codes(c, VENDOR_NAMES)
 
 

@@ -34,6 +34,7 @@ def load_missing_months(spark: SparkSession, root: str, service: str | None = No
 
 def hvfhv_month_to_parquet(spark: SparkSession, root: str, month: str = "2020-01-01",
                            store: str | None = None) -> DataFrame:
+    """One month of high-volume trips rewritten as 24 Parquet files under a saved schema, read back."""
     store = store or fresh_location(spark, "hvfhv-month")
     return ld.month_to_parquet(spark, read_named(spark, root, "hvfhv_trips"), "pickup_datetime", month,
                                f"{store}/{month[:7]}", f"{store}/schema")

@@ -21,6 +21,7 @@ INTERVAL_SPAN = ("2019-01-01", "2021-01-01")
 
 
 def raw_inputs(spark: SparkSession, root: str) -> wb.RawInputs:
+    """The raw feeds and lookups the warehouse build reads."""
     return wb.RawInputs(green=read_named(spark, root, "green_trips"), yellow=read_named(spark, root, "yellow_trips"),
                         fhv=read_named(spark, root, "fhv_trips"), payments=read_named(spark, root, "payment_types"),
                         zones=read_named(spark, root, "taxi_zones"))

@@ -196,6 +196,7 @@ def enforce_contract(df: DataFrame, declared: T.StructType) -> DataFrame:
 
 
 def row_count_status(source_rows: Column, loaded_rows: Column) -> Column:
+    """'match' when the two counts are equal, else 'mismatch'."""
     return F.when(source_rows == loaded_rows, "match").otherwise("mismatch")
 
 

@@ -23,6 +23,7 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
+    """The frame with every column name lower-cased."""
     return df.toDF(*[c.lower() for c in df.columns])
 
 

@@ -113,10 +113,12 @@ def daily_trip_report(clean: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def report_display_order(report: DataFrame) -> DataFrame:
+    """Report rows, newest day first, then taxi type and payment name."""
     return report.orderBy(F.col("pickup_date").desc(), F.col("taxi_type").asc(), F.col("payment_type_name").asc())
 
 
 def clean_display_order(clean: DataFrame) -> DataFrame:
+    """Clean trips, newest pickup first (a global sort, for display)."""
     return clean.orderBy(F.col("tpep_pickup_datetime").desc())
 
 

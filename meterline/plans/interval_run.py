@@ -69,6 +69,7 @@ def staging_checks(staging: DataFrame, threshold: float = 0.95) -> DataFrame:
 
 
 def report_checks(report: DataFrame) -> DataFrame:
+    """The daily report's declared checks: fused column checks, unique keys, positive counts."""
     cols = q.run_checks({"daily_report": report}, [
         q.Check("daily_report", "not_null", {"columns": REPORT_NOT_NULL}),
         q.Check("daily_report", "positive", {"columns": REPORT_POSITIVE}),
@@ -92,6 +93,7 @@ class RunResult:
 
 
 def stored_window(spark: SparkSession, path: str, ts_col: str, start, end) -> DataFrame | None:
+    """Stored rows of [start, end) on ``ts_col``, or None when nothing is stored."""
     t = w.read_table(spark, path)
     return None if t is None else t.where(in_window(ts_col, start, end))
 
@@ -135,6 +137,7 @@ def month_windows(start, end) -> list[tuple[datetime.datetime, datetime.datetime
 
 
 def finished_windows(spark: SparkSession, progress_path: str) -> set:
+    """Windows recorded as finished in the progress table."""
     done = w.read_table(spark, progress_path)
     if done is None:
         return set()

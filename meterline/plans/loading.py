@@ -185,6 +185,7 @@ def publish_trip_tables(spark: SparkSession, source_path: str, store: str, ts_co
 
 
 def rows_per_day(spark: SparkSession, by_day: str) -> DataFrame:
+    """Rows per partition of the day-partitioned copy."""
     return spark.read.parquet(by_day).groupBy(DAY_COL).agg(F.count(F.lit(1)).alias("trips"))
 
 
@@ -194,6 +195,7 @@ def in_date_range(spark: SparkSession, by_day: str, d1: str, d2: str) -> DataFra
 
 
 def flat_in_date_range(df: DataFrame, ts_col: str, d1: str, d2: str) -> DataFrame:
+    """Rows of an unpartitioned table whose ``ts_col`` falls on dates d1..d2."""
     return df.where(date_between(ts_col, d1, d2))
 
 

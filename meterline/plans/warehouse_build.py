@@ -73,10 +73,12 @@ class RawInputs:
 
 
 def table_location(root: str, name: str) -> str:
+    """Folder of a warehouse table under the warehouse root."""
     return f"{root.rstrip('/')}/{name}"
 
 
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored warehouse table; raises if it was never built."""
     df = w.read_table(spark, table_location(root, name))
     if df is None:
         raise FileNotFoundError(f"warehouse table {name} is not stored under {root}")
@@ -84,6 +86,7 @@ def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stored_fact(spark: SparkSession, root: str) -> DataFrame | None:
+    """The stored fact without its partition column, or None before the first build."""
     df = w.read_table(spark, table_location(root, "fct_trips"))
     return None if df is None else df.drop(FACT_PARTITION)
 
@@ -93,6 +96,7 @@ def _with_partition(fact: DataFrame) -> DataFrame:
 
 
 def register_staging_views(raw: RawInputs, dev: bool = False) -> dict[str, DataFrame]:
+    """Staging results as temporary views (nothing is stored for them)."""
     window = wh.DEV_WINDOW if dev else None
     views = {"stg_green_tripdata": wh.stage_green(raw.green, window),
              "stg_yellow_tripdata": wh.stage_yellow(raw.yellow, window)}
@@ -123,6 +127,7 @@ def build(spark: SparkSession, raw: RawInputs, root: str, dev: bool = False) ->
 
 
 def rebuild_marts(spark: SparkSession, root: str) -> None:
+    """Rebuild the vendor dimension and the monthly report from the stored fact."""
     fact = stored_fact(spark, root)
     w.overwrite(wh.vendor_dimension(fact), table_location(root, "dim_vendors"))
     w.overwrite(wh.monthly_zone_revenue(fact), table_location(root, "fct_monthly_zone_revenue"))

@@ -21,6 +21,7 @@ def scan_parquet(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def read_named(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The Parquet table ``<root>/<name>.parquet``."""
     return scan_parquet(spark, table_path(root, name))
 
 
@@ -44,10 +45,12 @@ def scan_csv_schema(spark: SparkSession, paths: str | Sequence[str], schema: T.S
 
 
 def schema_to_json(schema: T.StructType) -> str:
+    """The JSON text of a schema."""
     return schema.json()
 
 
 def schema_from_json(text: str) -> T.StructType:
+    """A schema from its JSON text."""
     return T.StructType.fromJson(json.loads(text))
 
 
@@ -57,6 +60,7 @@ def save_schema(spark: SparkSession, schema: T.StructType, path: str) -> None:
 
 
 def load_schema(spark: SparkSession, path: str) -> T.StructType:
+    """A schema stored by ``save_schema``."""
     row = spark.read.text(path).first()
     if row is None:
         raise FileNotFoundError(f"no schema stored at {path}")

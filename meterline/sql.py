@@ -28,6 +28,7 @@ def expected_sql(name: str) -> str:
 
 
 def has_expected_sql(name: str) -> bool:
+    """True when a query has expected-result SQL."""
     try:
         _find(name)
         return True

@@ -85,10 +85,12 @@ def start(spark: SparkSession, landed_stream: DataFrame, payments: DataFrame, ta
 
 
 def read_staging(spark: SparkSession, targets: LandedTargets) -> DataFrame | None:
+    """The stored clean trips in their declared columns, or None."""
     t = w.read_table(spark, targets.staging)
     return None if t is None else t.select(*iv.CLEAN_COLUMNS)
 
 
 def read_report(spark: SparkSession, targets: LandedTargets) -> DataFrame | None:
+    """The stored daily report in its declared columns, or None."""
     t = w.read_table(spark, targets.report) if targets.report else None
     return None if t is None else t.select(*iv.REPORT_COLUMNS)
