@@ -18,15 +18,16 @@ partitions are rewritten, so the cost follows the batch, not the table. The stag
 made by the same call and removed at its end. A single writer per table is assumed; the
 swap is not atomic across partitions, but every step is safe to repeat.
 
-Before writing, rows are rebalanced on the partition column: adaptive execution splits a hot
-partition over several tasks and packs small ones together, so files stay near the advisory
-size whatever the skew.
+Before writing, rows are rebalanced on the partition column: each table partition goes to one
+shuffle partition, and adaptive execution splits a hot one over several tasks, so no task writes
+an outsized share whatever the skew.
 """
 
 from __future__ import annotations
 
 import datetime
 import uuid
+from contextlib import contextmanager
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -113,10 +114,38 @@ def _rebalanced(df: DataFrame, partition_col: str | None) -> DataFrame:
     return df.hint("rebalance", partition_col) if partition_col else df.hint("rebalance")
 
 
+@contextmanager
+def _spread_over_tasks(spark: SparkSession):
+    """Keep a partitioned write's shuffle partitions apart.
+
+    Coalescing by bytes would pack every small table partition into one task, which then writes
+    all partition folders one after another; skewed partitions are still split.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
+def _write(df: DataFrame, path: str, partition_col: str | None, mode: str, options: dict | None = None,
+           sort_cols: Sequence[str] = ()) -> None:
+    frame = _rebalanced(df, partition_col)
+    if sort_cols:
+        frame = frame.sortWithinPartitions(*([partition_col] if partition_col else []), *sort_cols)
+    w = frame.write.mode(mode).options(**(options or {}))
+    if partition_col is None:
+        w.parquet(path)
+        return
+    with _spread_over_tasks(df.sparkSession):
+        w.partitionBy(partition_col).parquet(path)
+
+
 def write_new(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Create the table; fails if the folder already exists."""
-    w = _rebalanced(df, partition_col).write.mode("errorifexists")
-    (w.partitionBy(partition_col) if partition_col else w).parquet(path)
+    _write(df, path, partition_col, "errorifexists")
 
 
 def overwrite(df: DataFrame, path: str, partition_col: str | None = None) -> None:
@@ -124,14 +153,12 @@ def overwrite(df: DataFrame, path: str, partition_col: str | None = None) -> Non
 
     ``df`` must not read from ``path``; use ``rewrite`` for that.
     """
-    w = _rebalanced(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    (w.partitionBy(partition_col) if partition_col else w).parquet(path)
+    _write(df, path, partition_col, "overwrite", {"partitionOverwriteMode": "static"})
 
 
 def append(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Insert only; nothing stored is read or changed."""
-    w = _rebalanced(df, partition_col).write.mode("append")
-    (w.partitionBy(partition_col) if partition_col else w).parquet(path)
+    _write(df, path, partition_col, "append")
 
 
 def repartition_write(df: DataFrame, n: int, path: str, mode: str = "errorifexists") -> None:
@@ -146,8 +173,7 @@ def partition_cluster_write(df: DataFrame, partition_col: str, cluster_cols: Seq
     Sorted files carry tight min/max statistics per row group, so filters on the cluster
     columns skip row groups as well as partitions.
     """
-    (_rebalanced(df, partition_col).sortWithinPartitions(partition_col, *cluster_cols)
-     .write.mode(mode).partitionBy(partition_col).parquet(path))
+    _write(df, path, partition_col, mode, sort_cols=cluster_cols)
 
 
 def rewrite(spark: SparkSession, df: DataFrame, path: str, partition_col: str | None = None) -> None:
@@ -189,10 +215,7 @@ def _write_observing(rows: DataFrame, path: str, partition_col: str, mode: str)
     from pyspark.sql import Observation
     obs = Observation(f"partitions-{uuid.uuid4().hex[:8]}")
     observed = rows.observe(obs, F.collect_set(F.col(partition_col)).alias("parts"))
-    w = _rebalanced(observed, partition_col).write.mode(mode)
-    if mode == "overwrite":
-        w = w.option("partitionOverwriteMode", "dynamic")
-    w.partitionBy(partition_col).parquet(path)
+    _write(observed, path, partition_col, mode, {"partitionOverwriteMode": "dynamic"} if mode == "overwrite" else None)
     try:
         parts = obs.get.get("parts") or []
     except Exception:
@@ -372,10 +395,7 @@ def high_water_rows(source: DataFrame, target: DataFrame | None, ts_col: str,
 
 def write_per_resource(df: DataFrame, name_col: str, root: str, mode: str = "overwrite") -> None:
     """One Parquet table per value of ``name_col``, as ``<root>/<name_col>=<value>``, in one job."""
-    w = _rebalanced(df, name_col).write.mode(mode)
-    if mode == "overwrite":
-        w = w.option("partitionOverwriteMode", "dynamic")
-    w.partitionBy(name_col).parquet(root)
+    _write(df, root, name_col, mode, {"partitionOverwriteMode": "dynamic"} if mode == "overwrite" else None)
 
 
 def observed_write(df: DataFrame, path: str, mode: str = "overwrite") -> int:

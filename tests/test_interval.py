@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from oracle import normalise
+
 from meterline.operators import writers as w
 from meterline.plans import interval as iv
 from meterline.plans import interval_run as ir
@@ -53,7 +55,8 @@ def test_month_windows_equal_one_run_and_resume(spark, sf0001, scratch):
     assert got == want
     rep = w.read_table(spark, report).select(*iv.REPORT_COLUMNS)
     want_rep = iv.daily_trip_report(iv.clean_trips(landed, pay, "2019-01-01", "2019-07-01"))
-    assert sorted(tuple(r) for r in rep.collect()) == sorted(tuple(r) for r in want_rep.collect())
+    # Double sums may differ in the last bits with the order rows are added in.
+    assert normalise(rep.collect()) == normalise(want_rep.collect())
 
 
 def test_a_run_reports_failing_checks_without_undoing_the_write(spark, sf0001, scratch):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from oracle import normalise
 from pyspark.sql import functions as F
 
 from meterline.plans import interval as iv
@@ -23,5 +24,6 @@ def test_stream_in_two_arrivals_equals_the_batch_jobs(spark, sf0001, scratch):
     got = sorted(tuple(r) for r in ls.read_staging(spark, targets).collect())
     want = sorted(tuple(r) for r in iv.clean_trips(landed, pay).collect())
     assert got == want
-    rep = sorted(tuple(r) for r in ls.read_report(spark, targets).collect())
-    assert rep == sorted(tuple(r) for r in iv.daily_trip_report(iv.clean_trips(landed, pay)).collect())
+    # Double sums may differ in the last bits with the order rows are added in.
+    rep = normalise(ls.read_report(spark, targets).collect())
+    assert rep == normalise(iv.daily_trip_report(iv.clean_trips(landed, pay)).collect())
