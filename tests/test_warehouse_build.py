@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +55,27 @@ def test_check_suite_reports_planted_orphans(spark, sf0001, scratch):
     out = {(r.target, r.check, r.column_name): r for r in wb.check_suite(spark, raw, scratch).collect()}
     assert out[("fct_trips", "unique", "trip_id")].status == "pass"
     assert out[("fct_trips", "relationships", "pickup_location_id")].status == "fail"
+
+
+def test_dev_build_keeps_only_january_2019_pickups(spark, sf0001, scratch):
+    raw = jp.raw_inputs(spark, sf0001)
+    wb.build(spark, raw, scratch, dev=True)
+    fact = wb.stored_fact(spark, scratch)
+    bounds = fact.agg(F.min("pickup_datetime"), F.max("pickup_datetime")).first()
+    assert bounds[0] is None or (bounds[0].year, bounds[0].month) == (2019, 1)
+    assert bounds[1] is None or (bounds[1].year, bounds[1].month) == (2019, 1)
+
+
+def test_unreadable_ehail_fee_text_fails_staging(spark):
+    cols = ("VendorID int, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, "
+            "store_and_fwd_flag string, RatecodeID int, PULocationID int, DOLocationID int, passenger_count int, "
+            "trip_distance double, fare_amount double, extra double, mta_tax double, tip_amount double, "
+            "tolls_amount double, ehail_fee string, improvement_surcharge double, total_amount double, "
+            "payment_type int, trip_type int, congestion_surcharge double")
+    import datetime as dt
+    t = dt.datetime(2019, 1, 1, 10)
+    good = (1, t, t, "N", 1, 1, 2, 1, 1.0, 5.0, 0.0, 0.5, 0.0, 0.0, " 2.75", 0.3, 6.55, 1, 1, 0.0)
+    assert wh.stage_green(spark.createDataFrame([good], cols)).first().ehail_fee == Decimal("2.750")
+    bad = good[:14] + ("n/a",) + good[15:]
+    with pytest.raises(Exception):
+        wh.stage_green(spark.createDataFrame([bad], cols)).collect()
