@@ -10,13 +10,11 @@ from __future__ import annotations
 
 import datetime
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions import composite_key, in_window
-from meterline.operators import quality as q
 from meterline.operators import writers as w
 from meterline.plans.interval import REPORT_COLUMNS, clean_trips, daily_trip_report
 
@@ -46,44 +44,47 @@ def _midnight(value) -> datetime.datetime:
     return t
 
 
-def _custom(df: DataFrame, target: str, name: str, failures_col: str) -> DataFrame:
-    return df.select(F.lit(target).alias("target"), F.lit(name).alias("check"), F.lit(None).cast("string").alias("column_name"),
-                     F.col(failures_col).cast("bigint").alias("failures"), "status")
+def _one_pass(df: DataFrame, target: str, rules: list[tuple[str, str | None, F.Column]]) -> DataFrame:
+    """Evaluate every rule of a table in one aggregate; one result row per rule.
+
+    ``rules`` holds (check, column, failures expression over the whole frame).
+    """
+    one = df.agg(*[expr.cast("bigint").alias(f"r{i}") for i, (_, _, expr) in enumerate(rules)])
+    rows = F.array(*[F.struct(F.lit(check).alias("check"), F.lit(col).cast("string").alias("column_name"),
+                              F.coalesce(F.col(f"r{i}"), F.lit(0)).alias("failures"))
+                     for i, (check, col, _) in enumerate(rules)])
+    out = one.select(F.explode(rows).alias("r")).select("r.*")
+    return out.select(F.lit(target).alias("target"), "check", "column_name", "failures",
+                      F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"))
+
+
+def _column_rules(not_null, positive, non_negative) -> list:
+    return ([("not_null", c, F.count_if(F.col(c).isNull())) for c in not_null]
+            + [("positive", c, F.count_if(F.col(c) <= 0)) for c in positive]
+            + [("non_negative", c, F.count_if(F.col(c) < 0)) for c in non_negative])
 
 
 def staging_checks(staging: DataFrame, threshold: float = 0.95) -> DataFrame:
-    """Column checks fused into one pass, plus the window's uniqueness and coverage checks."""
-    cols = q.run_checks({"staging_trips": staging}, [
-        q.Check("staging_trips", "not_null", {"columns": STAGING_NOT_NULL}),
-        q.Check("staging_trips", "positive", {"columns": STAGING_POSITIVE}),
-        q.Check("staging_trips", "non_negative", {"columns": STAGING_NON_NEGATIVE}),
-    ])
-    dup = q.check_window_duplicates(staging, "trip_id").withColumn("failures", F.col("rows") - F.col("distinct_ids"))
-    cov = q.check_coverage(staging, F.col("payment_type_name").isNotNull(), threshold)
-    cov = cov.withColumn("failures", F.col("rows") - F.col("named"))
-    return reduce(DataFrame.unionByName, [
-        cols.select(*RESULT_COLUMNS),
-        _custom(dup, "staging_trips", "no_duplicate_trips", "failures"),
-        _custom(cov, "staging_trips", "payment_type_coverage", "failures"),
-    ])
+    """Staging trips' declared checks in one pass: column checks, distinct trip ids, and payment
+    name coverage (failures: rows without a name when the share is not above ``threshold``)."""
+    rows, named = F.count(F.lit(1)), F.count_if(F.col("payment_type_name").isNotNull())
+    coverage_ok = (rows == 0) | (named.cast("double") / rows > F.lit(threshold))
+    rules = _column_rules(STAGING_NOT_NULL, STAGING_POSITIVE, STAGING_NON_NEGATIVE) + [
+        ("no_duplicate_trips", None, rows - F.count_distinct("trip_id")),
+        ("payment_type_coverage", None, F.when(coverage_ok, F.lit(0)).otherwise(rows - named)),
+    ]
+    return _one_pass(staging, "staging_trips", rules)
 
 
 def report_checks(report: DataFrame) -> DataFrame:
-    """The daily report's declared checks: fused column checks, unique keys, positive counts."""
-    cols = q.run_checks({"daily_report": report}, [
-        q.Check("daily_report", "not_null", {"columns": REPORT_NOT_NULL}),
-        q.Check("daily_report", "positive", {"columns": REPORT_POSITIVE}),
-        q.Check("daily_report", "non_negative", {"columns": REPORT_NON_NEGATIVE}),
-    ])
+    """The daily report's declared checks in one pass: column checks, unique report keys and
+    positive trip counts."""
     key = composite_key(F.col("pickup_date").cast("string"), "taxi_type", "payment_type_name")
-    dup = q.check_window_duplicates(report.withColumn("__key", key), "__key")
-    dup = dup.withColumn("failures", F.col("rows") - F.col("distinct_ids"))
-    pos = q.check_all_rows(report, F.col("trip_count") > 0)
-    return reduce(DataFrame.unionByName, [
-        cols.select(*RESULT_COLUMNS),
-        _custom(dup, "daily_report", "no_duplicate_aggregations", "failures"),
-        _custom(pos, "daily_report", "positive_trip_counts", "failing"),
-    ])
+    rules = _column_rules(REPORT_NOT_NULL, REPORT_POSITIVE, REPORT_NON_NEGATIVE) + [
+        ("no_duplicate_aggregations", None, F.count(F.lit(1)) - F.count_distinct(key)),
+        ("positive_trip_counts", None, F.count_if(~F.coalesce(F.col("trip_count") > 0, F.lit(False)))),
+    ]
+    return _one_pass(report, "daily_report", rules)
 
 
 @dataclass
