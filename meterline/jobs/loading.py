@@ -6,7 +6,9 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterline.operators import writers as w
 from meterline.plans import loading as ld
 from meterline.plans.services import SERVICES
 from meterline.session import fresh_location
@@ -54,6 +56,12 @@ def partitioned_trip_table(spark: SparkSession, root: str, store: str | None = N
 def vendors_in_date_range(spark: SparkSession, root: str, d1: str = "2019-03-01", d2: str = "2019-03-15",
                           store: str | None = None) -> DataFrame:
     """Distinct vendors with pickups dated d1..d2, read from the day-partitioned copy so only the
-    range's partitions are scanned."""
-    copies = _copies(spark, root, store)
-    return ld.in_date_range(spark, copies.by_day, d1, d2).select("VendorID").distinct()
+    range's partitions are scanned. An existing copy under ``store`` is reused; otherwise only the
+    day-partitioned copy is written (no plain copy or catalog entry)."""
+    store = store or fresh_location(spark, "yellow-tables")
+    by_day = f"{store}/by_day"
+    if not w.has_data(spark, by_day):
+        src = read_named(spark, root, "yellow_trips")
+        w.partition_cluster_write(src.withColumn(ld.DAY_COL, F.to_date("tpep_pickup_datetime")), ld.DAY_COL,
+                                  ["VendorID"], by_day)
+    return ld.in_date_range(spark, by_day, d1, d2).select("VendorID").distinct()
