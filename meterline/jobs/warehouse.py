@@ -127,3 +127,8 @@ def declared_key_combinations(spark: SparkSession, root: str) -> DataFrame:
     return q.check_unique_combination(monthly, "monthly_zone_revenue",
                                       ["pickup_zone", "revenue_month", "service_type"]).unionByName(
         q.check_unique_combination(landed, "landed_trips", ["vendorid", "tpep_pickup_datetime", "passenger_count"]))
+
+
+def zone_pair_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and revenue per pickup and dropoff zone pair, month and service, from the fact."""
+    return wh.zone_pair_flows(fact_trips(spark, root))

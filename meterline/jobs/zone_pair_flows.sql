@@ -1,0 +1,6 @@
+WITH
+-- include: warehouse_chain
+SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone, coalesce(dropoff_zone, 'Unknown Zone') AS dropoff_zone,
+       CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month, service_type,
+       count(*) AS trips, CAST(sum(total_amount) AS DECIMAL(28,3)) AS revenue_total_amount
+FROM fact GROUP BY 1, 2, 3, 4

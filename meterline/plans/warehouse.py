@@ -289,3 +289,16 @@ def top_pickup_zones(fact: DataFrame, n: int = 10) -> DataFrame:
 def count_in_window(df: DataFrame, col: str, start: str, end: str, name: str) -> DataFrame:
     """One row: rows of ``df`` whose ``col`` lies in [start, end)."""
     return df.where(in_window(col, start, end)).agg(F.count(F.lit(1)).alias(name))
+
+
+def zone_pair_flows(fact: DataFrame) -> DataFrame:
+    """Trips and revenue per (pickup zone, dropoff zone) name pair, month and service.
+
+    A NULL zone name reads 'Unknown Zone'. The aggregate is partial/final, so a hot pickup zone is
+    summed on the map side before any row is shuffled.
+    """
+    unknown = F.lit("Unknown Zone")
+    return (fact.groupBy(F.coalesce("pickup_zone", unknown).alias("pickup_zone"),
+                         F.coalesce("dropoff_zone", unknown).alias("dropoff_zone"),
+                         truncate_month("pickup_datetime").alias("revenue_month"), "service_type")
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue_total_amount")))

@@ -41,6 +41,7 @@ CASES = {
     "fhv_trips_by_month": jw.fhv_trips_by_month,
     "payment_mix_by_month": ji.payment_mix_by_month,
     "dispatch_base_activity": jr.dispatch_base_activity,
+    "zone_pair_flows": jw.zone_pair_flows,
     "load_missing_months": jl.load_missing_months,
     "partitioned_trip_table": jl.partitioned_trip_table,
     "hvfhv_month_to_parquet": jl.hvfhv_month_to_parquet,
