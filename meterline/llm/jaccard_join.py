@@ -6,12 +6,12 @@ neighbouring bands, and for each such pair of bands all possible shingles are de
 segments than partners can differ in. Some of a set's segments are then the same in its partner,
 so a hash of each segment's shingles is an index key that similar sets share.
 
-How many keys a pair must share follows from each side's own count of filled segments that are
-not too common. A set that has too few of them (a very small one, or one made of widely copied
-passages) also gets keys with one shingle left out of each segment, which doubles what a segment
-can bear. What is left after that are sets that consist of common segments almost wholly: they are
-compared within those segments wherever they are not connected yet. Every pair is verified on
-the full sets before it counts. Sets are known by 63-bit digests.
+How many keys a pair must share follows from each side's own count of filled segments. A set that
+has too few of them, as small ones may, also gets keys with one shingle left out of each segment,
+which doubles what a segment can bear. Keys that many sets have (widely copied passages, large
+groups of near copies) are not compared pair by pair: such sets are first tried with a few leaders
+of their keys, and only those that stay unconnected meet the rest, within their rarest common keys.
+Every pair is verified on the full sets before it counts. Sets are known by 63-bit digests.
 """
 
 from __future__ import annotations
@@ -23,16 +23,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.components import connected_components
 from meterline.llm.storage import broadcast_if_small, stored
-from meterline.llm.words import mix, shingle_set
+from meterline.llm.words import U, mix, shingle_set
 
 _BUCKETS = 512
 _FILTER_BITS = 23
-U = np.uint64
 
 
 @dataclass(frozen=True)
@@ -70,148 +69,167 @@ class Threshold:
         return count
 
 
-def digest(shingles: np.ndarray) -> int:
-    """A set's name: even, and equal for equal sets."""
-    total = mix(shingles).sum(keepdims=True, dtype=U) + U(len(shingles))
-    return int(mix(total)[0]) >> 1 & ~1
+def digest(scrambled: np.ndarray) -> int:
+    """A set's name, from its mixed shingles: even, and equal for equal sets."""
+    total = (int(scrambled.sum(dtype=U)) + len(scrambled)) * 0x9E3779B97F4A7C15 % 2 ** 64
+    return (total ^ total >> 32) >> 1 & ~1
 
 
-def segment_keys(shingles: np.ndarray, limit: Threshold, role: int, leave_out: bool | None = None) -> tuple[np.ndarray, int, int]:
-    """Index keys of a set as the smaller (role 0) or larger (role 1) partner.
+def segment_keys(shingles: np.ndarray, scrambled: np.ndarray, limit: Threshold, role: int) -> tuple[np.ndarray, int]:
+    """Index keys of a set as the smaller (role 0) or larger (role 1) partner, and what they promise.
 
-    Also returned: how many keys it surely shares with any partner if none of its segments is too
-    common, and the same count of what segments can bear when one shingle may be left out. With
-    ``leave_out`` None, such keys are made only for sets that surely share none without them.
+    That is how many of its keys it surely has in common with any partner, as long as none of them
+    is too common to be compared. Sets that have nothing surely in common that way also get keys
+    with one shingle left out, and if their segments bear too few differences even so, one key for
+    each shingle.
     """
     size = len(shingles)
     band = limit.band(size) - role
     if band < 0 or not size:
-        return np.empty(0, U), 1, 1
+        return np.empty(0, U), 1
     count, top = limit.segments(band), limit.largest(band)
     partner = size * 100 // limit.percent if role == 0 else min(top, size)
     differ = limit.most_different(size, partner)
-    segment = ((shingles >> U(32)) * U(count)) >> U(32)  # ascending, as the shingles are
-    starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
-    scrambled = mix(shingles)
+    segment = shingles >> U(32)
+    segment *= U(count)
+    segment >>= U(32)  # ascending, as the shingles are
+    starts = np.append(0, np.flatnonzero(segment[1:] != segment[:-1]) + 1)
     sums = np.add.reduceat(scrambled, starts)
     tags = (segment[starts] + U(1)) * U(0xD6E8FEB86659FD93) + U(band)
-    lengths = np.diff(np.append(starts, size))
-    sure, bears = len(starts) - differ, int(np.minimum(lengths, 2).sum()) - differ
-    keys = [mix(sums + tags)]
-    if leave_out or leave_out is None and sure <= 0:
+    sure = len(starts) - differ
+    keys = [sums + tags]
+    if sure <= 0:
+        lengths = np.diff(np.append(starts, size))
         each = np.repeat(np.arange(len(starts)), lengths)
         several = lengths[each] > 1
-        keys.append(mix(sums[each] - scrambled + tags[each])[several])
-        if bears <= 0:
-            keys.append(mix(scrambled ^ U(band + 1)))
-    return np.concatenate(keys), sure, bears
+        keys.append((sums[each] - scrambled + tags[each])[several])
+        if int(np.minimum(lengths, 2).sum()) <= differ:
+            keys.append(scrambled ^ U(band + 1))
+    return mix(np.concatenate(keys)), sure
 
 
-def _bucketed(keys: list[np.ndarray], refs: list[np.ndarray]) -> pa.RecordBatch:
-    """Keys and their sets' names in few rows, one for each bucket of keys."""
-    key, ref = np.concatenate(keys), np.concatenate(refs)
+_KEY_ROWS = "bucket int, keys binary, refs binary, sure binary"
+_KEY_COLUMNS = ("<u2", "<u8", "<i2")
+
+
+def _bucketed(keys: list[np.ndarray], refs: list[np.ndarray], sure: list[np.ndarray]) -> pa.RecordBatch:
+    """Keys, their sets' names and sure counts in few rows, one for each bucket of keys.
+
+    The upper 48 bits of a key are sent: two keys that differ below only cost a comparison.
+    """
+    key = np.concatenate(keys)
     order = np.argsort(key)
-    key, ref = key[order], ref[order]
+    key = key[order]
     cuts = np.searchsorted(key, np.arange(1, _BUCKETS, dtype=U) << U(64 - 9))
-    parts = [(b, k.tobytes(), r.tobytes()) for b, (k, r) in enumerate(zip(np.split(key, cuts), np.split(ref, cuts))) if len(k)]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), (pa.int32(), pa.binary(), pa.binary()))],
-                                      ["bucket", "keys", "refs"])
-
+    upper = key.view("<u2").reshape(-1, 4)[:, 1:]
+    columns = [np.split(c, cuts) for c in (upper, np.concatenate(refs)[order], np.concatenate(sure)[order])]
+    parts = [(b, *(c.tobytes() for c in row)) for b, row in enumerate(zip(*columns)) if len(row[0])]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), (pa.int32(), *[pa.binary()] * 3))],
+                                      ["bucket", "keys", "refs", "sure"])
 
-_KEY_ROWS = "bucket int, keys binary, refs binary"
 
+def _index(sets: Iterator[np.ndarray], limit: Threshold) -> Iterator[pa.RecordBatch]:
+    """Keys of all sets in both roles, of equal sets once per task.
 
-def _index(sets: Iterator[np.ndarray], limit: Threshold, leave_out: bool | None) -> Iterator[pa.RecordBatch]:
-    keys, refs, held, seen = [], [], 0, set()
+    With each key goes what ``segment_keys`` promises for its set.
+    """
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    count, seen = 0, set()
     for shingles in sets:
-        name = digest(shingles)
+        scrambled = mix(shingles)
+        name = digest(scrambled)
         if not len(shingles) or name in seen:
             continue
         seen.add(name)
         for role in (0, 1):
-            new = segment_keys(shingles, limit, role, leave_out)[0]
-            keys.append(new)
-            refs.append(np.full(len(new), name | role, U))
-            held += len(new)
-        if held > 4_000_000:
-            yield _bucketed(keys, refs)
-            keys, refs, held = [], [], 0
-    if held:
-        yield _bucketed(keys, refs)
+            new, sure = segment_keys(shingles, scrambled, limit, role)
+            held.append((new, np.full(len(new), name | role, U), np.full(len(new), min(max(sure, -1), 0x7FFF), np.int16)))
+            count += len(new)
+        if count > 4_000_000:
+            yield _bucketed(*zip(*held))
+            held, count = [], 0
+    if count:
+        yield _bucketed(*zip(*held))
+
 
+_SHARED = "kind string, a long, b long, n long, sure_a long, sure_b long"
 
-def pairs_of_bucket(key: np.ndarray, ref: np.ndarray, common: int) -> list[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
-    """What one bucket of keys tells: (kind, a, b, n) columns.
+
+def pairs_of_bucket(key: np.ndarray, ref: np.ndarray, sure: np.ndarray, common: int) -> Iterator[tuple]:
+    """What one bucket of keys tells, as columns of ``_SHARED``.
 
     ``pair``: sets a and b share n keys. ``common``: set a has key b, which over ``common`` sets
-    have; ``star``: such a set and one of the key's others, to be tried first.
+    have. ``star``: such a set and one of the key's others, to be tried first.
     """
     order = np.argsort(key)
-    key, ref = key[order], ref[order]
-    again = key[1:] == key[:-1]
-    shared = np.concatenate([[False], again]) | np.concatenate([again, [False]])
-    key, ref = key[shared], ref[shared]
-    order = np.lexsort((ref, key))
-    key, ref = key[order], ref[order]
-    first = np.concatenate([[True], (key[1:] != key[:-1]) | (ref[1:] != ref[:-1])])[:len(key)]
-    key, ref = key[first], ref[first]
+    again = key[order][1:] == key[order][:-1]
+    order = order[np.concatenate([[False], again]) | np.concatenate([again, [False]])]  # keys of one set tell nothing
+    order = order[np.lexsort((ref[order], key[order]))]
+    key, ref, sure = key[order], ref[order], sure[order].astype(np.int64)
     if not len(key):
-        return []
+        return
+    first = np.concatenate([[True], (key[1:] != key[:-1]) | (ref[1:] != ref[:-1])])
+    key, ref, sure = key[first], ref[first], sure[first]
     starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
     lengths = np.diff(np.append(starts, len(key)))
-    size = np.repeat(lengths, lengths)
-    few = size <= common
-    small_key, small_ref = key[few], ref[few]
-    a, b = [], []
+    few = np.repeat(lengths <= common, lengths)
+    small = np.flatnonzero(few)
+    pairs = [np.empty((0, 2), np.int64)]
     for step in range(1, common):
-        same = np.flatnonzero(small_key[step:] == small_key[:-step])
+        same = np.flatnonzero(key[small][step:] == key[small][:-step])
+        pairs.append(np.stack([small[same], small[same + step]], axis=1))
         if not len(same):
             break
-        x, y = small_ref[same], small_ref[same + step]
-        ok = ((x & y & U(1)) == 0) & (x >> U(1) != y >> U(1))  # two larger partners meet in their own band
-        a.append(np.minimum(x, y)[ok])
-        b.append(np.maximum(x, y)[ok])
-    out = []
-    if a and len(pair := np.stack([np.concatenate(a), np.concatenate(b)], axis=1)):
-        pair = pair[np.lexsort((pair[:, 1], pair[:, 0]))]
-        begin = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]).any(axis=1)]))
-        out.append(("pair", pair[begin, 0], pair[begin, 1], np.diff(np.append(begin, len(pair)))))
-    if not few.all():
-        key, ref = key[~few], ref[~few]
-        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        lengths = np.diff(np.append(starts, len(key)))
-        one = np.ones(len(key), np.int64)
-        out.append(("common", ref, key, one))
-        rank = mix((ref >> U(1)) + np.repeat(key[starts] & U(7), lengths))
-        lowest = np.repeat(np.minimum.reduceat(rank, starts), lengths)
-        leader = np.repeat(ref[rank == lowest][np.searchsorted(key[rank == lowest], key[starts])], lengths)
-        apart = leader >> U(1) != ref >> U(1)
-        star = np.unique(np.stack([np.minimum(leader, ref)[apart], np.maximum(leader, ref)[apart]], axis=1) & ~U(1), axis=0)
-        out.append(("star", star[:, 0], star[:, 1], np.ones(len(star), np.int64)))
-    return out
+    pair = np.concatenate(pairs)
+    x, y = ref[pair[:, 0]], ref[pair[:, 1]]  # ascending within a key
+    pair = pair[((x & y & U(1)) == 0) & (x >> U(1) != y >> U(1))]  # two larger partners meet in their own band
+    if len(pair):
+        pair = pair[np.lexsort((ref[pair[:, 1]], ref[pair[:, 0]]))]
+        both = ref[pair]
+        begin = np.flatnonzero(np.concatenate([[True], (both[1:] != both[:-1]).any(axis=1)]))
+        yield "pair", *both[begin].T, np.diff(np.append(begin, len(pair))), *sure[pair[begin]].T
+    if few.all():
+        return
+    key, ref, sure = key[~few], ref[~few], sure[~few]
+    starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    lengths = np.diff(np.append(starts, len(key)))
+    yield "common", ref, key, np.ones(len(key), np.int64), sure, sure
+    # One of eight orders for each key, so that a group's keys agree on few leaders.
+    rank = mix((ref >> U(1)) + np.repeat(key[starts] >> U(16) & U(7), lengths))
+    leads = np.flatnonzero(rank == np.repeat(np.minimum.reduceat(rank, starts), lengths))
+    leader = np.repeat(leads[np.searchsorted(leads, starts)], lengths)
+    star = np.stack([leader, np.arange(len(key))], axis=1)[ref[leader] >> U(1) != ref >> U(1)]
+    _, one = np.unique(ref[star], axis=0, return_index=True)
+    star = star[one]
+    yield "star", *ref[star].T, np.zeros(len(star), np.int64), *sure[star].T
 
 
 def _shared_keys(keys: DataFrame, common: int) -> DataFrame:
     """``pairs_of_bucket`` over all buckets; a task holds one bucket at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, key, ref = None, [], []
+        names = [c.split()[0] for c in _SHARED.split(", ")]
+        now, held = None, []
 
         def close() -> Iterator[pa.RecordBatch]:
-            for kind, a, b, n in pairs_of_bucket(np.concatenate(key), np.concatenate(ref), common) if key else ():
-                yield pa.RecordBatch.from_arrays([pa.array([kind] * len(a), pa.string()), pa.array(a.view(np.int64)),
-                                                  pa.array(b.view(np.int64)), pa.array(n, pa.int64())], ["kind", "a", "b", "n"])
+            if not held:
+                return
+            upper, ref, sure = (np.concatenate([np.frombuffer(row[c], kind) for row in held]) for c, kind in enumerate(_KEY_COLUMNS))
+            key = np.zeros((len(ref), 4), "<u2")
+            key[:, 1:] = upper.reshape(-1, 3)
+            for kind, *columns in pairs_of_bucket(key.view(U).ravel(), ref, sure, common):
+                yield pa.RecordBatch.from_arrays([pa.array([kind] * len(columns[0]), pa.string()),
+                                                  *(pa.array(np.ascontiguousarray(c).view(np.int64)) for c in columns)], names)
 
         for batch in batches:
-            for bucket, k, r in zip(*(c.to_pylist() for c in batch.columns)):
+            for bucket, *row in zip(*(c.to_pylist() for c in batch.columns)):
                 if bucket != now:
                     yield from close()
-                    now, key, ref = bucket, [], []
-                key.append(np.frombuffer(k, U))
-                ref.append(np.frombuffer(r, U))
+                    now, held = bucket, []
+                held.append(row)
         yield from close()
 
-    return (keys.repartition(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket").sortWithinPartitions("bucket")
-            .mapInArrow(run, "kind string, a long, b long, n long"))
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return keys.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(run, _SHARED)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, limit: Threshold) -> DataFrame:
@@ -237,62 +255,50 @@ class _Join:
     def __init__(self, docs: DataFrame, folder: str, limit: Threshold, common: int):
         self.spark, self.folder, self.limit, self.common = docs.sparkSession, folder, limit, common
         self.texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-        self.sets = self.links = self.parts = None
+        self.sets = self.parts = None
         self.rounds = 0
 
-    def stored(self, df: DataFrame, name: str) -> DataFrame:
-        return stored(df, f"{self.folder}/{name}")
-
     def measured(self) -> DataFrame:
-        """Every document's set: size, name, and for both roles what ``segment_keys`` tells of it."""
-        limit = self.limit
-
+        """Size and name of every document's set."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = []
-                for text in batch.column(1).to_pylist():
-                    s = shingle_set(text)
-                    rows.append((len(s), digest(s), *segment_keys(s, limit, 0, False)[1:], *segment_keys(s, limit, 1, False)[1:]))
-                yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in zip(*rows))],
-                                                 ["doc_id", "n_shingles", "name", "sure0", "bears0", "sure1", "bears1"])
+                rows = [(len(s), digest(mix(s))) for s in map(shingle_set, batch.column(1).to_pylist())]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in (zip(*rows) if rows else ([], [])))],
+                                                 ["doc_id", "n_shingles", "name"])
 
-        return self.texts.mapInArrow(run, "doc_id long, n_shingles long, name long, sure0 long, bears0 long, sure1 long, bears1 long")
+        return self.texts.mapInArrow(run, "doc_id long, n_shingles long, name long")
 
     def keys_of_texts(self) -> DataFrame:
         limit = self.limit
         return self.texts.mapInArrow(lambda batches: _index(
-            (shingle_set(t) for b in batches for t in b.column(1).to_pylist()), limit, None), _KEY_ROWS)
+            (shingle_set(t) for b in batches for t in b.column(1).to_pylist()), limit), _KEY_ROWS)
 
-    def keys_of_sets(self, chosen: DataFrame) -> DataFrame:
-        limit = self.limit
-        return self.sets.join(chosen, "name", "left_semi").select("shingles").mapInArrow(lambda batches: _index(
-            (np.frombuffer(s, U) for b in batches for s in b.column(0).to_pylist()), limit, True), _KEY_ROWS)
-
-    def sets_of(self, names: DataFrame) -> DataFrame:
+    def sets_of(self, names: DataFrame, docs: DataFrame) -> DataFrame:
         """``name`` and ``shingles`` of the named sets, once each.
 
-        A bit filter of fixed size keeps most other sets out of the shuffle; the join is exact.
+        One document of each is looked up. A bit filter of fixed size over document ids spares most
+        other texts the work; documents without id always pass, and the final join is exact.
         """
-        slot = F.expr(f"shiftrightunsigned(name, 1) & {(1 << _FILTER_BITS) - 1}")
-        words = (names.select(F.shiftright(slot, 5).alias("word"), F.expr(f"shiftleft(1L, int({'(shiftrightunsigned(name, 1) & 31)'}))").alias("bit"))
-                 .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
-        bits = np.zeros(1 << (_FILTER_BITS - 5), U)
-        bits[words.column(0).to_numpy()] = words.column(1).to_numpy().astype(U)
+        slots = 1 << _FILTER_BITS
+        words = (docs.join(names, "name", "left_semi").groupBy("name").agg(F.min("doc_id").alias("doc_id")).where("doc_id IS NOT NULL")
+                 .select(F.expr(f"pmod(doc_id, {slots}L)").alias("slot"))
+                 .groupBy(F.expr("shiftright(slot, 5)").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(slot & 31)))").alias("bits")).toArrow())
+        bits = np.zeros(slots >> 5, np.int64)
+        bits[words.column(0).to_numpy()] = words.column(1).to_numpy()
         shared = self.spark.sparkContext.broadcast(bits)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen: set[int] = set()
             for batch in batches:
-                rows = []
-                for text in batch.column(1).to_pylist():
-                    s = shingle_set(text)
-                    name = digest(s)
-                    at = (name >> 1) & ((1 << _FILTER_BITS) - 1)
-                    if name not in seen and int(shared.value[at >> 5]) >> (at & 31) & 1:
+                ids = batch.column(0)
+                slot = ids.fill_null(0).to_numpy() % slots
+                wanted = (shared.value[slot >> 5] >> (slot & 31) & 1).astype(bool) | ids.is_null().to_numpy(zero_copy_only=False)
+                rows = {}
+                for s in map(shingle_set, batch.column(1).filter(pa.array(wanted)).to_pylist()):
+                    if (name := digest(mix(s))) not in seen:
                         seen.add(name)
-                        rows.append((name, s.tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
-                                                 ["name", "shingles"])
+                        rows[name] = s.tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array(rows.keys(), pa.int64()), pa.array(rows.values(), pa.binary())], ["name", "shingles"])
 
         found = self.texts.mapInArrow(run, "name long, shingles binary")
         return found.join(names, "name", "left_semi").groupBy("name").agg(F.first("shingles").alias("shingles"))
@@ -305,39 +311,39 @@ class _Join:
             pairs = (pairs.join(of.select(F.col("node").alias("a"), F.col("component").alias("ca")), "a", "left")
                      .join(of.select(F.col("node").alias("b"), F.col("component").alias("cb")), "b", "left")
                      .where("coalesce(ca, a) <> coalesce(cb, b)").select("a", "b"))
-        new = _similar(pairs.select("a", "b").distinct(), self.sets, self.limit)
-        self.links = self.stored(new if self.links is None else self.links.unionAll(new), f"links-{self.rounds}")
-        self.parts = connected_components(self.links, f"{self.folder}/components-{self.rounds}")
+        new = stored(_similar(pairs.select("a", "b").distinct(), self.sets, self.limit), f"{self.folder}/links-{self.rounds}")
+        if self.parts is not None and new.isEmpty():
+            return
+        # A component is as well connected by links to its smallest member as by those that made it.
+        links = new if self.parts is None else new.unionAll(self.parts.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        self.parts = stored(connected_components(links, f"{self.folder}/components-{self.rounds}"), f"{self.folder}/parts-{self.rounds}")
 
     def run(self) -> DataFrame:
-        docs = self.stored(self.measured(), "documents")
-        known = docs.where("n_shingles > 0").groupBy("name").agg(*[F.first(c).alias(c) for c in ("sure0", "bears0", "sure1", "bears1")])
-        roles = self.stored(known.select(F.expr("stack(2, name, sure0, bears0, name + 1, sure1, bears1) AS (ref, sure, bears)")), "roles")
-
-        found = self.stored(_shared_keys(self.keys_of_texts(), self.common), "shared-keys")
-        hot = found.where("kind = 'common'").groupBy(F.col("a").alias("ref")).agg(F.count("*").alias("hot"))
-        sure = roles.join(hot, "ref", "left").select("ref", (F.col("sure") - F.coalesce("hot", F.lit(0))).alias("sure"), "hot")
-        pairs = (found.where("kind = 'pair'").groupBy("a", "b").agg(F.sum("n").alias("n"))
-                 .join(sure.select(F.col("ref").alias("a"), F.col("sure").alias("sa")), "a")
-                 .join(sure.select(F.col("ref").alias("b"), F.col("sure").alias("sb")), "b")
-                 .where("n >= sa AND n >= sb"))
+        docs = stored(self.measured(), f"{self.folder}/documents")
         plain = [F.expr("a & ~1L").alias("a"), F.expr("b & ~1L").alias("b")]
-        candidates = self.stored(pairs.select(*plain, "n").groupBy("a", "b").agg(F.max("n").alias("n"))
-                                 .unionAll(found.where("kind = 'star'").select("a", "b", F.lit(0).cast("long").alias("n")).distinct()), "candidates")
-        weak = self.stored(sure.where("hot IS NOT NULL AND sure <= 0").select(F.expr("ref & ~1L").alias("name")).distinct(), "weak")
+
+        found = stored(_shared_keys(self.keys_of_texts(), self.common), f"{self.folder}/shared-keys")
+        hot = stored(self._common(found), f"{self.folder}/common")
+        weak = hot.where("sure <= hot")
+        # Common keys are not counted for a pair, so each side surely shares that many fewer.
+        pairs = (found.where("kind = 'pair'").groupBy("a", "b").agg(F.sum("n").alias("n"), F.max("sure_a").alias("sure_a"), F.max("sure_b").alias("sure_b"))
+                 .join(hot.select(F.col("ref").alias("a"), F.col("hot").alias("hot_a")), "a", "left")
+                 .join(hot.select(F.col("ref").alias("b"), F.col("hot").alias("hot_b")), "b", "left")
+                 .where("n >= sure_a - coalesce(hot_a, 0) AND n >= sure_b - coalesce(hot_b, 0)"))
+        stars = (found.where("kind = 'star'").select("a", "b", "n").distinct().join(weak.select(F.col("ref").alias("a")), "a", "left_semi")
+                 .join(weak.select(F.col("ref").alias("b")), "b", "left_semi"))
+        candidates = stored(pairs.select("a", "b", "n").unionAll(stars.select("a", "b", "n")).select(*plain, "n").groupBy("a", "b").agg(F.max("n").alias("n")),
+                            f"{self.folder}/candidates")
+        weak = stored(weak.select(F.expr("ref & ~1L").alias("name")).distinct(), f"{self.folder}/weak")
         ends = candidates.select(F.explode(F.array("a", "b")).alias("name")).unionAll(weak).distinct()
-        self.sets = self.stored(self.sets_of(self.stored(ends, "ends")), "sets")
+        self.sets = stored(self.sets_of(stored(ends, f"{self.folder}/ends"), docs), f"{self.folder}/sets")
 
         # First each set's likeliest partner and the stars: these connect most groups.
         best = candidates.where("n > 0").groupBy("a").agg(F.max_by("b", "n").alias("b"))
         self.connect(best.unionAll(candidates.where("n = 0").select("a", "b")))
         self.connect(candidates)
 
-        again = self.stored(_shared_keys(self.keys_of_sets(weak), self.common), "weak-shared-keys")
-        self.connect(again.where("kind IN ('pair', 'star')").select(*plain))
-        hot = again.where("kind = 'common'").groupBy(F.col("a").alias("ref")).agg(F.count("*").alias("hot"))
-        weaker = hot.join(roles, "ref").where("bears - 2 * hot <= 0").select("ref")
-        self.connect(self._rest(again.where("kind = 'common'").select(F.col("a").alias("ref"), F.col("b").alias("key")).join(weaker, "ref")))
+        self.connect(self._rest(found, hot.where("sure <= hot")))
 
         groups = docs.where("n_shingles > 0").groupBy("name").agg(F.min("doc_id").alias("smallest")).join(
             self.parts.withColumnRenamed("node", "name"), "name", "left").select("name", "smallest", F.coalesce("component", "name").alias("component"))
@@ -346,21 +352,32 @@ class _Join:
         return docs.select("doc_id", "n_shingles", F.expr("IF(n_shingles > 0, name, NULL)").alias("name")).join(of, "name", "left").select(
             "doc_id", "n_shingles", F.expr("IF(n_shingles > 0, component_id, doc_id)").alias("component_id"))
 
-    def _rest(self, members: DataFrame) -> DataFrame:
-        """Pairs of sets with a common key that are not connected, for keys with several components.
+    @staticmethod
+    def _common(found: DataFrame) -> DataFrame:
+        """Sets with common keys: how many, and what their keys promise if none were common."""
+        return found.where("kind = 'common'").groupBy(F.col("a").alias("ref")).agg(F.count("*").alias("hot"), F.max("sure_a").alias("sure"))
+
+    def _rest(self, found: DataFrame, weak: DataFrame) -> DataFrame:
+        """Pairs of unconnected sets that may be similar but share common keys only.
 
-        Sets outside a key's largest component meet all others of that key.
+        Such sets share at least as many common keys as either surely has in common with a partner,
+        so of each set's common keys the rarest ones suffice: all but that number, and one more. For
+        each key, sets outside its largest component meet the others.
         """
-        members = self.stored(members.select(F.expr("ref & ~1L").alias("name"), "key").distinct().join(
-            self.parts.withColumnRenamed("node", "name"), "name", "left").select("name", "key", F.coalesce("component", "name").alias("part")), "rest")
+        members = stored(found.where("kind = 'common'").select(F.col("a").alias("ref"), F.col("b").alias("key")).join(weak, "ref")
+                         .withColumn("name", F.expr("ref & ~1L")).join(self.parts.withColumnRenamed("node", "name"), "name", "left")
+                         .select("ref", "name", "key", "hot", "sure", F.coalesce("component", "name").alias("part")), f"{self.folder}/rest")
         sizes = members.groupBy("key", "part").agg(F.count("*").alias("n"))
-        main = sizes.groupBy("key").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-        others = members.join(main, "key").where("part <> main").select("key", F.col("name").alias("a"), F.col("part").alias("pa"))
-        return others.join(members.select("key", F.col("name").alias("b"), F.col("part").alias("pb")), "key").where(
-            "pa <> pb").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        main = sizes.groupBy("key").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.sum("n").alias("size"),
+                                        F.count("*").alias("parts")).where("parts > 1")
+        rarest = F.row_number().over(Window.partitionBy("ref").orderBy("size", "key"))
+        others = members.join(main, "key").withColumn("rank", rarest).where("(sure <= 0 OR rank <= hot - sure + 1) AND part <> main")
+        return others.select("key", F.col("name").alias("a"), F.col("part").alias("pa")).join(
+            members.select("key", F.col("name").alias("b"), F.col("part").alias("pb")), "key").where("pa <> pb").select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def similar_groups(docs: DataFrame, folder: str, percent: int = 75, common: int = 24) -> DataFrame:
+def similar_groups(docs: DataFrame, folder: str, percent: int = 75, common: int = 12) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
     Documents are linked if their sets of 5-word shingles have a Jaccard similarity of

@@ -42,9 +42,14 @@ BANDS, ROWS = 8, 2
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
-def plain_words(text: bytes | None) -> list[bytes]:
-    """Words in lower case; punctuation separates them."""
-    return (text or b"").translate(_PLAIN).split()
+def plain(text: bytes | None) -> bytes:
+    """The text in lower case (A-Z), with spaces for punctuation."""
+    return (text or b"").translate(_PLAIN)
+
+
+def plain_shingles(text: bytes | None) -> np.ndarray:
+    """Hashes of the plain text's 5-word shingles, in order."""
+    return window_hashes(word_hashes(plain(text))[0], SHINGLE)
 
 
 def band_keys(shingles: np.ndarray, width: int) -> np.ndarray:
@@ -64,7 +69,7 @@ class Templates:
 
     def __init__(self, notices: list[tuple[str, str]]):
         self.names = [name for name, _ in notices]
-        self.shingles = [window_hashes(word_hashes(plain_words(text.encode())), SHINGLE) for _, text in notices]
+        self.shingles = [plain_shingles(text.encode()) for _, text in notices]
         self.keys: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for width in WIDTHS:
             parts = [(band_keys(s, width), t) for t, s in enumerate(self.shingles)
@@ -108,7 +113,7 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             rows = []
             for k in range(0, len(texts), 64):  # some texts at a time, end to end
-                parts = [window_hashes(word_hashes(plain_words(t)), SHINGLE) for t in texts[k:k + 64]]
+                parts = [plain_shingles(t) for t in texts[k:k + 64]]
                 ends = np.cumsum([len(p) for p in parts])
                 joined = np.concatenate(parts)
                 best: dict[tuple[int, str], tuple[float, int]] = {}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.words import window_hashes, word_hashes
+from meterline.llm.words import distinct, window_hashes, word_hashes
 
 #: Whole numbers of a text, in the order that ``count_text`` gives them.
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -24,6 +25,10 @@ _DIGITS = b"0123456789"
 REPEAT_WINDOW = 8
 
 
+def _bytes_of(text: bytes, which: bytes) -> int:
+    return len(text) - len(text.translate(None, which))
+
+
 def repeated_words(hashes: np.ndarray, size: int = REPEAT_WINDOW) -> int:
     """Words that lie in a window of ``size`` words found twice or more, first finds included."""
     windows = window_hashes(hashes, size)
@@ -41,21 +46,19 @@ def repeated_words(hashes: np.ndarray, size: int = REPEAT_WINDOW) -> int:
 def count_text(text: bytes | None) -> tuple:
     """The values of ``COUNTS`` and ``RATES`` for one text; all are defined for an empty one."""
     text = text or b""
-    words = text.split()
-    n = len(words)
-    joined = b"".join(words)
-    chars = len(joined.translate(None, _CONTINUATION))
-    symbols = len(text) - len(text.translate(None, _SYMBOLS))
+    hashes, lengths = word_hashes(text)
+    n, size = len(hashes), int(lengths.sum())
+    chars = size - _bytes_of(text, _CONTINUATION)
+    symbols = _bytes_of(text, _SYMBOLS)
     lines = [line for line in text.split(b"\n") if line.strip()]
     dup_lines = len(lines) - len(set(lines))
-    repeats = repeated_words(word_hashes(words))
+    repeats = repeated_words(hashes)
     per_word, per_char = 1 / max(n, 1), 1 / max(chars, 1)
     return (n, chars, symbols, dup_lines, repeats,
-            np.log1p(n), chars * per_word, symbols * per_word, repeats * per_word,
-            dup_lines / max(len(lines), 1), (len(joined) - len(joined.translate(None, _UPPER))) * per_char,
-            text.count(b"!") * per_word, text.count(b"|") * per_word,
-            (len(joined) - len(joined.translate(None, _DIGITS))) * per_char, text.count(b".") * per_word,
-            text.count(b",") * per_word, len(set(words)) * per_word, sum(len(w) < 4 for w in words) * per_word)
+            math.log1p(n), chars * per_word, symbols * per_word, repeats * per_word, dup_lines / max(len(lines), 1),
+            _bytes_of(text, _UPPER) * per_char, text.count(b"!") * per_word, text.count(b"|") * per_word,
+            _bytes_of(text, _DIGITS) * per_char, text.count(b".") * per_word, text.count(b",") * per_word,
+            len(distinct(hashes)) * per_word, int(np.count_nonzero(lengths < 4)) * per_word)
 
 
 def count_texts(texts: Iterable[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
