@@ -139,17 +139,6 @@ def base_code(c: Column | str) -> Column:
     return F.when(n.isNotNull(), F.concat(prefix, digits))
 
 
-def base_code_python(base_num: str | None) -> str | None:
-    """The same encoding in plain Python, for use as a row function."""
-    if base_num is None:
-        return None
-    try:
-        n = int(base_num[1:].strip())
-    except ValueError:
-        return None
-    return f"{'s' if n % 7 == 0 else 'e'}/{n:03x}"
-
-
 def ratio(num: Column | str, den: Column | str) -> Column:
     """Floating-point quotient; NULL when the denominator is 0 or NULL."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))

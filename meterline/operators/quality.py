@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.functions import epoch_micros, ratio
-from meterline.operators.transforms import checked_broadcast
 
 RESULT_SCHEMA = "target string, column_name string, failures bigint, status string"
 
@@ -89,7 +88,7 @@ def check_relationships(df: DataFrame, target: str, col: str, parent: DataFrame,
     child = df.select(F.col(col).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
     # Count per key first so the anti join sees each distinct key once.
     per_key = child.groupBy("__parent_key").agg(F.count(F.lit(1)).alias("n"))
-    orphans = per_key.join(checked_broadcast(keys), "__parent_key", "left_anti")
+    orphans = per_key.join(keys, "__parent_key", "left_anti")
     return _unpivot(orphans.agg(F.sum("n").alias("f0")), target, [col])
 
 

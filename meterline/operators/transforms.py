@@ -12,16 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are broadcast; larger ones fall back to a shuffled join.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it: a lookup that grew stays a shuffle join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lowercase_columns(df: DataFrame) -> DataFrame:
     """The frame with every column name lower-cased."""
     return df.toDF(*[c.lower() for c in df.columns])
@@ -44,10 +34,11 @@ def lookup(df: DataFrame, dim: DataFrame, left_key: Column, right_key: str,
     """Left join a small lookup on an expression, adding ``columns`` computed from it.
 
     ``columns`` maps output names to expressions over the lookup's columns (use ``F.col``).
+    Spark broadcasts the lookup if it is below its byte threshold.
     """
     key = "__lookup_key"
     d = dim.select(F.col(right_key).alias(key), *[e.alias(n) for n, e in columns.items()])
-    out = df.withColumn(key, left_key).join(checked_broadcast(d), key, how)
+    out = df.withColumn(key, left_key).join(d, key, how)
     return out.drop(key)
 
 

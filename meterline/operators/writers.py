@@ -15,10 +15,11 @@ A stored table is a folder of Parquet files, optionally partitioned by one colum
 Rows that depend on the table being rewritten are first written to a staging folder beside it,
 then copied over the affected partitions with Spark's dynamic partition overwrite; only those
 partitions are rewritten, so the cost follows the batch, not the table. The staging folder is
-made by the same call and removed at its end. A single writer per table is assumed; the
-swap is not atomic across partitions, but every step is safe to repeat.
+made by the same call and removed once the rows are in place. If the copy fails, the staging
+folder stays, and the next read of the table finishes the copy from it, so the rows are never lost.
+A single writer per table is assumed.
 
-Before writing, rows are rebalanced on the partition column: each table partition goes to one
+Before a partitioned write, rows are rebalanced on the partition column: each table partition goes to one
 shuffle partition, and adaptive execution splits a hot one over several tasks, so no task writes
 an outsized share whatever the skew.
 """
@@ -36,11 +37,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.functions import in_window
-from meterline.operators.transforms import checked_broadcast
 
-# Partition values a single call may touch; above this the call is refused rather than
-# collecting an unbounded list of values to the driver.
-MAX_PARTITIONS_PER_CALL = 100_000
+# How Spark names partition folders: NULL and empty text have a name of their own, and these
+# characters and control characters are written as % and two hexadecimal digits.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+ESCAPED = set("\"#%'*/:=?\\{[]^\x7f")
 
 
 class DuplicateKeyError(ValueError):
@@ -69,26 +70,60 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
-    """True when the folder exists and holds at least one Parquet file (at any depth)."""
+    """True when the folder holds at least one Parquet file; files of unfinished writes do not count."""
     if not path_exists(spark, path):
         return False
     p, fs = _hadoop_path(spark, path)
+    depth = len(fs.makeQualified(p).toString().rstrip("/")) + 1
     it = fs.listFiles(p, True)
     while it.hasNext():
-        name = it.next().getPath().getName()
-        if name.endswith(".parquet"):
+        parts = it.next().getPath().toString()[depth:].split("/")
+        if parts[-1].endswith(".parquet") and not any(x.startswith(("_", ".")) for x in parts):
             return True
     return False
 
 
-def _staging_path(path: str) -> str:
+def _staging_prefix(path: str) -> tuple[str, str]:
     parent, _, name = path.rstrip("/").rpartition("/")
-    return f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
+    return parent, f"_staging-{name}-"
+
+
+def _staging_path(path: str) -> str:
+    parent, prefix = _staging_prefix(path)
+    return f"{parent}/{prefix}{uuid.uuid4().hex[:12]}"
+
+
+def _unfinished_copies(spark: SparkSession, path: str) -> list[str]:
+    """Staging folders of the table whose copy began but did not end."""
+    parent, prefix = _staging_prefix(path)
+    p, fs = _hadoop_path(spark, parent)
+    found = [st.getPath().toString() for st in (fs.listStatus(p) if fs.exists(p) else ()) if st.getPath().getName().startswith(prefix)]
+    return [f for f in found if path_exists(spark, f"{f}/{COPYING}") and not path_exists(spark, f"{f}/{APPLIED}")]
+
+
+def _finish_copy(spark: SparkSession, path: str) -> None:
+    """Put in place what an earlier call had staged completely but failed to copy.
+
+    The leftover folder is marked as applied; it is not removed, since another run made it.
+    """
+    for staging in _unfinished_copies(spark, path):
+        p, fs = _hadoop_path(spark, staging)
+        columns = [st.getPath().getName().partition("=")[0] for st in fs.listStatus(p) if "=" in st.getPath().getName()]
+        _write(spark.read.parquet(staging), path, columns[0] if columns else None, "overwrite",
+               {"partitionOverwriteMode": "dynamic" if columns else "static"})
+        _mark(spark, staging, APPLIED)
+
+
+def _mark(spark: SparkSession, folder: str, name: str) -> None:
+    p, fs = _hadoop_path(spark, f"{folder}/{name}")
+    fs.create(p).close()
 
 
 # --- reading and plain writes ------------------------------------------------------------
 
 SCHEMA_DIR = "_table_schema"
+# Marks in a staging folder: its rows are complete and being copied; they are in place.
+COPYING, APPLIED = "_copying", "_applied"
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
@@ -97,6 +132,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     A table whose schema a merge widened carries that schema beside its files; it is read under
     it, so columns added later read NULL in older files without a footer-merging pass.
     """
+    _finish_copy(spark, path)
     if not has_data(spark, path):
         return None
     if path_exists(spark, f"{path}/{SCHEMA_DIR}"):
@@ -110,10 +146,6 @@ def _record_schema(spark: SparkSession, path: str, schema: T.StructType) -> None
     save_schema(spark, schema, f"{path}/{SCHEMA_DIR}")
 
 
-def _rebalanced(df: DataFrame, partition_col: str | None) -> DataFrame:
-    return df.hint("rebalance", partition_col) if partition_col else df.hint("rebalance")
-
-
 @contextmanager
 def _spread_over_tasks(spark: SparkSession):
     """Keep a partitioned write's shuffle partitions apart.
@@ -132,7 +164,7 @@ def _spread_over_tasks(spark: SparkSession):
 
 def _write(df: DataFrame, path: str, partition_col: str | None, mode: str, options: dict | None = None,
            sort_cols: Sequence[str] = ()) -> None:
-    frame = _rebalanced(df, partition_col)
+    frame = df.hint("rebalance", partition_col) if partition_col else df
     if sort_cols:
         frame = frame.sortWithinPartitions(*([partition_col] if partition_col else []), *sort_cols)
     w = frame.write.mode(mode).options(**(options or {}))
@@ -154,10 +186,13 @@ def overwrite(df: DataFrame, path: str, partition_col: str | None = None) -> Non
     ``df`` must not read from ``path``; use ``rewrite`` for that.
     """
     _write(df, path, partition_col, "overwrite", {"partitionOverwriteMode": "static"})
+    for staging in _unfinished_copies(df.sparkSession, path):
+        _mark(df.sparkSession, staging, APPLIED)  # a full replacement outdates them
 
 
 def append(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Insert only; nothing stored is read or changed."""
+    _finish_copy(df.sparkSession, path)
     _write(df, path, partition_col, "append")
 
 
@@ -179,19 +214,37 @@ def partition_cluster_write(df: DataFrame, partition_col: str, cluster_cols: Seq
 def rewrite(spark: SparkSession, df: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Replace the whole table with rows that may be computed from it (staged first)."""
     staging = _staging_path(path)
-    try:
+    with _removed_unless_copying(spark, staging):
         write_new(df, staging, partition_col)
-        overwrite(spark.read.parquet(staging), path, partition_col)
-    finally:
-        _remove_own(spark, staging)
+        _mark(spark, staging, COPYING)
+        overwrite(spark.read.schema(df.schema).parquet(staging), path, partition_col)
 
 
-def _partition_dir(path: str, col: str, value) -> str:
+@contextmanager
+def _removed_unless_copying(spark: SparkSession, staging: str):
+    """Remove the staging folder afterwards, unless the copy from it has begun and failed."""
+    try:
+        yield
+    except BaseException:
+        if not path_exists(spark, f"{staging}/{COPYING}"):
+            _remove_own(spark, staging)
+        raise
+    _remove_own(spark, staging)
+
+
+def partition_folder(col: str, value) -> str:
+    """The name of the folder that holds a partition value, as Spark writes it."""
     if isinstance(value, datetime.datetime):
         value = value.isoformat(sep=" ")
-    elif isinstance(value, datetime.date):
-        value = value.isoformat()
-    return f"{path}/{col}={value}"
+    text = "" if value is None else str(value)
+    return f"{col}=" + ("".join(f"%{ord(c):02X}" if c in ESCAPED or c < " " else c for c in text) or NULL_PARTITION)
+
+
+def _in_partitions(col: str, values: Iterable) -> Column:
+    """True for rows of the listed partitions, NULL among them."""
+    values = list(values)
+    known = F.coalesce(F.col(col).isin([v for v in values if v is not None]), F.lit(False))
+    return known | F.col(col).isNull() if None in values else known
 
 
 def _stored_partition_dirs(spark: SparkSession, path: str, col: str) -> set[str]:
@@ -204,26 +257,22 @@ def _stored_partition_dirs(spark: SparkSession, path: str, col: str) -> set[str]
 
 
 def _values(df: DataFrame, col: str) -> list:
-    rows = df.select(col).distinct().limit(MAX_PARTITIONS_PER_CALL + 1).collect()
-    if len(rows) > MAX_PARTITIONS_PER_CALL:
-        raise ValueError(f"more than {MAX_PARTITIONS_PER_CALL} partitions of {col} in one call")
-    return [r[0] for r in rows]
+    return [r[0] for r in df.select(col).distinct().collect()]
 
 
-def _write_observing(rows: DataFrame, path: str, partition_col: str, mode: str) -> set:
-    """Write partitioned rows and return the partition values written, gathered by the write itself."""
+def _write_observing(rows: DataFrame, path: str, partition_col: str, mode: str) -> set[str]:
+    """Write partitioned rows and return the names of the folders written, gathered by the write itself."""
     from pyspark.sql import Observation
     obs = Observation(f"partitions-{uuid.uuid4().hex[:8]}")
-    observed = rows.observe(obs, F.collect_set(F.col(partition_col)).alias("parts"))
-    _write(observed, path, partition_col, mode, {"partitionOverwriteMode": "dynamic"} if mode == "overwrite" else None)
+    value = F.coalesce(F.col(partition_col).cast("string"), F.lit(""))
+    _write(rows.observe(obs, F.collect_set(value).alias("parts")), path, partition_col, mode,
+           {"partitionOverwriteMode": "dynamic"} if mode == "overwrite" else None)
     try:
         parts = obs.get.get("parts") or []
     except Exception:
         # Spark reports no metrics when the input plan is empty and no task ran.
         parts = _values(rows, partition_col)
-    if len(parts) > MAX_PARTITIONS_PER_CALL:
-        raise ValueError(f"more than {MAX_PARTITIONS_PER_CALL} partitions of {partition_col} in one call")
-    return set(parts)
+    return {partition_folder(partition_col, v) for v in parts}
 
 
 def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str,
@@ -234,26 +283,22 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partitio
     those present in ``rows``. When ``rows`` reads the table itself (``reads_target``) it is
     staged first; otherwise it is written straight over the partitions, in one pass.
     """
+    _finish_copy(spark, path)
     stored = _stored_partition_dirs(spark, path, partition_col)
-    staging = _staging_path(path) if reads_target else None
-    try:
-        if staging is not None:
+    if reads_target:
+        staging = _staging_path(path)
+        with _removed_unless_copying(spark, staging):
             present = _write_observing(rows, staging, partition_col, "errorifexists")
             if present:
-                staged = spark.read.parquet(staging)
-                staged = staged.withColumn(partition_col, F.col(partition_col).cast(rows.schema[partition_col].dataType))
-                _write_observing(staged.select(*rows.columns), path, partition_col, "overwrite")
-        else:
-            present = _write_observing(rows, path, partition_col, "overwrite")
-        wanted = set(partitions) if partitions is not None else present
-        empty_schema = T.StructType([f for f in rows.schema.fields if f.name != partition_col])
-        for value in sorted(wanted - present, key=str):
-            target = _partition_dir(path, partition_col, value)
-            if target.rpartition("/")[2] in stored:
-                spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(target)
-    finally:
-        if staging is not None:
-            _remove_own(spark, staging)
+                _mark(spark, staging, COPYING)
+                staged = spark.read.schema(rows.schema).parquet(staging)
+                _write(staged, path, partition_col, "overwrite", {"partitionOverwriteMode": "dynamic"})
+    else:
+        present = _write_observing(rows, path, partition_col, "overwrite")
+    wanted = {partition_folder(partition_col, v) for v in partitions} if partitions is not None else present
+    empty_schema = T.StructType([f for f in rows.schema.fields if f.name != partition_col])
+    for folder in sorted((wanted - present) & stored):
+        spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 # --- keyed strategies -------------------------------------------------------------------
@@ -261,11 +306,10 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partitio
 def _key_join(left: DataFrame, keys_df: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Semi or anti join of ``left`` with the distinct key tuples of ``keys_df`` (NULL equals NULL).
 
-    The distinct keys are broadcast when their count allows, so a key shared by a large share
-    of the stored rows (a date, say) does not send all those rows to one task; beyond the bound
-    the join is shuffled and adaptive execution splits skewed partitions.
+    Spark broadcasts the distinct keys when their bytes allow; else the join is shuffled and
+    adaptive execution splits skewed partitions.
     """
-    k = checked_broadcast(keys_df.select(*[F.col(c).alias(f"__k_{c}") for c in keys]).distinct())
+    k = keys_df.select(*[F.col(c).alias(f"__k_{c}") for c in keys]).distinct()
     cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(k[f"__k_{c}"]) for c in keys])
     return left.join(k, cond, how)
 
@@ -303,7 +347,7 @@ def _replace_keys(spark: SparkSession, batch: DataFrame, path: str, keys: Sequen
         rewrite(spark, merged, path)
         return
     parts = _affected_partitions(target, batch, keys, partition_col)
-    scope = target.where(F.col(partition_col).isin(parts)) if parts else target.limit(0)
+    scope = target.where(_in_partitions(partition_col, parts))
     merged = _null_safe_anti(scope, batch, keys).unionByName(batch, allowMissingColumns=True)
     widened = [c for c in batch.columns if c not in target.columns]
     replace_partitions(spark, merged, path, partition_col, parts)
@@ -367,7 +411,7 @@ def replace_window(spark: SparkSession, batch: DataFrame, path: str, ts_col: str
         # A whole-day window owns its partitions outright: nothing stored in them is kept.
         replace_partitions(spark, new, path, partition_col, days, reads_target=False)
         return
-    kept = target.where(F.col(partition_col).isin(days) & ~in_window(ts_col, start, end))
+    kept = target.where(_in_partitions(partition_col, days) & ~in_window(ts_col, start, end))
     replace_partitions(spark, kept.unionByName(new, allowMissingColumns=True), path, partition_col, days)
 
 

@@ -94,9 +94,15 @@ class RunResult:
 
 
 def stored_window(spark: SparkSession, path: str, ts_col: str, start, end) -> DataFrame | None:
-    """Stored rows of [start, end) on ``ts_col``, or None when nothing is stored."""
+    """Stored rows of [start, end) on ``ts_col``, or None when nothing is stored.
+
+    Tables are partitioned by ``pickup_date``; the same range on it keeps other days unread.
+    """
     t = w.read_table(spark, path)
-    return None if t is None else t.where(in_window(ts_col, start, end))
+    if t is None:
+        return None
+    days = F.col("pickup_date").between(*(F.lit(str(d)[:10]).cast("date") for d in (start, end)))
+    return t.where(in_window(ts_col, start, end) & days)
 
 
 def interval_run(spark: SparkSession, landed: DataFrame, payments: DataFrame, staging_path: str,

@@ -30,7 +30,7 @@ from meterline.functions import (
     truncate_month,
     vendor_name,
 )
-from meterline.operators.transforms import checked_broadcast, dedup_keep_first, lookup, unpivot_roles
+from meterline.operators.transforms import dedup_keep_first, lookup, unpivot_roles
 
 # The eight money columns of a trip, in report order.
 MONEY_COLUMNS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
@@ -247,7 +247,7 @@ def annual_zone_revenue(monthly: DataFrame, zones_dim: DataFrame, year: int, ser
            .groupBy("pickup_zone")
            .agg(F.sum("revenue_monthly_total_amount").cast(T.DecimalType(38, 3)).alias("annual_revenue")))
     zone_names = zones_dim.where(F.col("zone").isin(names)).select(F.col("zone")).distinct()
-    out = rev.join(checked_broadcast(zone_names), rev.pickup_zone == zone_names.zone, "inner")
+    out = rev.join(zone_names, rev.pickup_zone == zone_names.zone, "inner")
     return out.select("pickup_zone", "zone", "annual_revenue").orderBy(F.col("annual_revenue").desc())
 
 
@@ -260,7 +260,7 @@ def monthly_trip_total(monthly: DataFrame, month: str, service: str) -> DataFram
 
 def zone_name_join_revenue(monthly: DataFrame, zones_dim: DataFrame) -> DataFrame:
     """Monthly revenue joined to zones by exact name; names held by several ids repeat the revenue."""
-    z = checked_broadcast(zones_dim.select("location_id", F.col("zone")))
+    z = zones_dim.select("location_id", F.col("zone"))
     j = monthly.join(z, monthly.pickup_zone == z.zone, "inner")
     return j.select("pickup_zone", "location_id", "revenue_month", "service_type",
                     "revenue_monthly_total_amount")
@@ -273,7 +273,7 @@ def orphan_zone_trips(fact: DataFrame, zones_dim: DataFrame) -> DataFrame:
     # Aggregate first: the anti join then sees one row per (service, role, id), not one per trip.
     counted = (roles.where(F.col("location_id").isNotNull())
                .groupBy("service_type", "role", "location_id").agg(F.count(F.lit(1)).alias("trips")))
-    ids = checked_broadcast(zones_dim.select("location_id"))
+    ids = zones_dim.select("location_id")
     return counted.join(ids, "location_id", "left_anti").select("service_type", "role", "location_id", "trips")
 
 

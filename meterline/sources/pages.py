@@ -73,12 +73,20 @@ def _fetcher(source: PagedSource):
     return run
 
 
+def _without_leading_space(body: F.Column) -> F.Column:
+    return F.regexp_replace(body, r"^\s+", "")
+
+
 def record_count(body) -> F.Column:
-    """Array elements or object keys in a JSON body; 0 for an empty body or a missing page."""
-    b = F.ltrim(body)
+    """Array elements or object keys in a JSON body; 0 for an empty body or a missing page.
+
+    Other text stops the read: a page that cannot be read is not the end of its feed.
+    """
+    b = _without_leading_space(body)
     n = (F.when(b.startswith("["), F.size(F.from_json(body, "array<string>")))
          .when(b.startswith("{"), F.size(F.from_json(body, "map<string,string>"))))
-    return F.coalesce(F.greatest(n, F.lit(0)), F.lit(0)).cast("int")
+    unreadable = F.raise_error(F.concat(F.lit("not a JSON array or object: "), F.substring(b, 1, 80))).cast("int")
+    return F.when(F.coalesce(b, F.lit("")) == "", F.lit(0)).when(n >= 0, n).otherwise(unreadable)
 
 
 def read_pages(spark: SparkSession, source: PagedSource, feeds: Sequence[str], store: str,
@@ -116,7 +124,7 @@ def select_records(pages: DataFrame, body_col: str = "body",
     ``record`` is the JSON text of the element or value. Empty bodies give no rows.
     """
     body = F.col(body_col)
-    b = F.ltrim(body)
+    b = _without_leading_space(body)
     arrays = (pages.where(b.startswith("["))
               .select(*keep, F.posexplode(F.from_json(body, "array<variant>")).alias("position", "v"))
               .select(*keep, F.col("position").cast("int"), F.lit(None).cast("string").alias("record_key"),

@@ -36,6 +36,14 @@ def sf0001() -> str:
     return str(data_root() / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Tables with NULLs and repeated rows and keys, where the data folder has them."""
+    if not (data_root() / "odd").exists():
+        pytest.skip("no folder of odd rows")
+    return str(data_root() / "odd")
+
+
 @pytest.fixture
 def scratch(spark) -> str:
     """A fresh folder under the session's shared root for one test."""

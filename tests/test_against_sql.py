@@ -55,9 +55,5 @@ def test_matches_expected_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["trip_fact", "clean_trips", "daily_trip_report", "monthly_zone_revenue"])
-def test_matches_expected_sql_on_odd_rows(spark, name):
-    from conftest import data_root
-    if not (data_root() / "odd").exists():
-        pytest.skip("no folder of odd rows")
-    odd = str(data_root() / "odd")
+def test_matches_expected_sql_on_odd_rows(spark, odd, name):
     assert compare(CASES[name](spark, odd), odd, expected_sql(name)) == []

@@ -7,7 +7,6 @@ import datetime as dt
 import pytest
 from meterline.functions import (
     base_code,
-    base_code_python,
     composite_key,
     date_between,
     duration_minutes,
@@ -79,19 +78,18 @@ def test_epoch_micros_keeps_fractions(spark):
     assert r.us == int((t - ts("1970-01-01")).total_seconds() * 1_000_000)
 
 
-def test_base_code_matches_the_python_rule(spark):
+def test_base_code(spark):
     values = ["B02884", "B00010", "B04660", "b13579", " B13579 ", "B1357 ", None, "Bxyz", "B"]
     df = spark.createDataFrame([(v,) for v in values], "b string")
     got = [r.c for r in df.select(base_code("b").alias("c")).collect()]
-    assert got == [base_code_python(v) for v in values]
-    assert got[:3] == ["s/b44", "e/00a", "e/1234"]
+    assert got == ["s/b44", "e/00a", "e/1234", "e/350b", None, "e/54d", None, None, None]
 
 
-def test_scalar_udf_agrees_with_the_column_expression(spark):
-    udf = scalar_udf(base_code_python, "string")
+def test_scalar_udf_applies_a_row_function(spark):
+    udf = scalar_udf(lambda b: b and b[1:], "string")
     df = spark.createDataFrame([("B02884",), ("B00010",), (None,)], "b string")
-    rows = df.select(udf("b").alias("u"), base_code("b").alias("c")).collect()
-    assert all(r.u == r.c for r in rows)
+    rows = df.select(udf("b").alias("u")).collect()
+    assert [r.u for r in rows] == ["02884", "00010", None]
 
 
 def test_vendor_names_and_unknown_codes(spark):

@@ -18,10 +18,10 @@ def test_distinct_estimate_is_within_two_percent(spark, sf001):
 
 
 def test_base_codes_count_each_stored_text(spark, sf001):
-    from meterline.functions import base_code_python
     got = {r.dispatching_base_num: (r.base_code, r.trips) for r in jr.fhv_base_codes(spark, sf001).collect()}
     _, rows = duck_rows(sf001, "SELECT dispatching_base_num, count(*) FROM fhv_trips GROUP BY 1")
-    assert got == {b: (base_code_python(b), n) for b, n in rows}
+    assert {b: n for b, (_, n) in got.items()} == dict(rows)
+    assert got["B13579"][0] == got["b13579"][0] == "e/350b"
 
 
 def test_landing_contract_lists_every_difference(spark, sf001):

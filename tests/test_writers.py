@@ -111,3 +111,35 @@ def test_write_new_fails_if_the_folder_exists(spark, scratch):
 def test_day_partitions_cover_partial_days():
     assert w.day_partitions("2019-01-01 12:00:00", "2019-01-03 00:00:00") == [dt.date(2019, 1, 1), dt.date(2019, 1, 2)]
     assert w.day_partitions("2019-01-01", "2019-01-01") == []
+
+
+def test_a_merge_that_fails_while_copying_loses_no_rows(spark, scratch, monkeypatch):
+    path = f"{scratch}/t"
+    w.write_new(spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string"), path)
+    batch = spark.createDataFrame([(2, "c"), (3, "d")], "id int, v string")
+
+    def broken(df, target, partition_col=None):
+        """Removes the old files, as an overwrite does first, and then fails in a task."""
+        df.select(F.raise_error(F.lit("lost")).cast("int").alias("id")).write.mode("overwrite").parquet(target)
+
+    with monkeypatch.context() as m:
+        m.setattr(w, "overwrite", broken)
+        with pytest.raises(Exception, match="lost"):
+            w.merge_upsert(spark, batch, path, ["id"])
+    assert sorted(map(tuple, w.read_table(spark, path).collect())) == [(1, "a"), (2, "c"), (3, "d")]
+    w.merge_upsert(spark, spark.createDataFrame([(1, "z")], "id int, v string"), path, ["id"])
+    assert sorted(map(tuple, w.read_table(spark, path).collect())) == [(1, "z"), (2, "c"), (3, "d")]
+
+
+def test_merge_with_null_and_special_partition_values(spark, scratch):
+    path, schema = f"{scratch}/t", "id int, v string, part string"
+    w.write_new(spark.createDataFrame([(1, "a", None), (2, "b", None), (3, "c", "x:1"), (4, "d", "01")], schema), path, "part")
+    w.merge_upsert(spark, spark.createDataFrame([(1, "n", None), (3, "m", "y")], schema), path, ["id"], "part")
+    rows = w.read_table(spark, path).select("id", "v", F.col("part").cast("string")).collect()
+    assert sorted((tuple(r) for r in rows), key=str) == [(1, "n", None), (2, "b", None), (3, "m", "y"), (4, "d", "01")]
+
+
+def test_files_of_an_unfinished_first_write_are_no_table(spark, scratch):
+    path = f"{scratch}/t"
+    spark.range(3).write.parquet(f"{path}/_temporary/0/part")
+    assert w.read_table(spark, path) is None
