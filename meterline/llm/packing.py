@@ -86,7 +86,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | Path, end_id: int = 1, capa
     groups of about ``group_tokens`` tokens, by best fit with the longest first: there is no
     shuffle, memory is bounded, and a group leaves at most a few windows partly filled. A task's
     sequence numbers start at its partition's own range, so they are unique and, after a lost
-    executor, consistent. ``ids`` are little-endian, 2 bytes each for vocabularies of up to 65,535.
+    executor, consistent. ``ids`` are little-endian, 4 bytes each.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
@@ -101,9 +101,11 @@ def pack_documents(docs: DataFrame, tokenizer: str | Path, end_id: int = 1, capa
             nonlocal first, held
             doc, start, total, ids = zip(*rows)
             lengths = np.array([len(i) // size for i in ids], np.int64)
+            wide = [np.frombuffer(i, encoder.dtype).astype("<u4").tobytes() for i in ids]
             window, offset, count = best_fit_decreasing(lengths, capacity)
             columns = [pa.array(doc, pa.int64()), pa.array(start, pa.int64()), pa.array(lengths),
-                       pa.array(total, pa.int64()), pa.array(window + first), pa.array(offset), pa.array(ids, pa.binary())]
+                       pa.array(total, pa.int64()), pa.array(window + first), pa.array(offset),
+                       pa.array(wide, pa.binary())]
             whole = pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in PIECES.split(", ")])
             first, held = first + count, 0
             rows.clear()
@@ -126,13 +128,13 @@ def pack_documents(docs: DataFrame, tokenizer: str | Path, end_id: int = 1, capa
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES)
 
 
-def fill_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0, id_bytes: int = 2) -> DataFrame:
+def fill_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
     """Whole sequences for training: ``sequence_id``, ``n_tokens`` and ``ids`` padded to ``capacity``.
 
     A sequence holds at most ``capacity`` tokens, so its group is small however skewed the documents are.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate(parts, F.lit(b""), lambda a, x: F.concat(a, x["ids"]))
-    pad = pad_id.to_bytes(id_bytes, "little")
+    pad = pad_id.to_bytes(4, "little")
     return (pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), joined.alias("ids"))
-            .withColumn("ids", F.rpad("ids", capacity * id_bytes, F.lit(pad))))
+            .withColumn("ids", F.rpad("ids", 4 * capacity, F.lit(pad))))

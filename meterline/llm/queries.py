@@ -81,9 +81,7 @@ def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None)
 def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Every piece of every document with its place in a sequence of 2048 tokens and its checksum."""
     pieces = pack_documents(table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json", tokenizers))
-    # Two-byte ids become the four-byte ones that the checksum is over.
-    wide = F.unhex(F.regexp_replace(F.hex("ids"), "(....)", "$10000"))
-    return pieces.select("doc_id", "start", "length", F.crc32(wide).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
