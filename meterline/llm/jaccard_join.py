@@ -32,6 +32,7 @@ from meterline.llm.words import U, mix, shingle_set
 
 _BUCKETS = 512
 _FILTER_BITS = 23
+_BROADCAST_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -244,8 +245,12 @@ def _similar(pairs: DataFrame, sets: DataFrame, limit: Threshold) -> DataFrame:
                 keep.append(100 * same >= limit.percent * (len(both) - same))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("name").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("name").alias("b"), F.col("shingles").alias("y"))
+    # Few sets can have many pairs. Below a checked size they go to every executor once, instead
+    # of being shuffled with each pair.
+    size = sets.agg(F.coalesce(F.sum(F.length("shingles") + 64), F.lit(0))).first()[0]
+    held = F.broadcast(sets) if size <= _BROADCAST_BYTES else sets
+    left = held.select(F.col("name").alias("a"), F.col("shingles").alias("x"))
+    right = held.select(F.col("name").alias("b"), F.col("shingles").alias("y"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
@@ -303,15 +308,19 @@ class _Join:
         found = self.texts.mapInArrow(run, "name long, shingles binary")
         return found.join(names, "name", "left_semi").groupBy("name").agg(F.first("shingles").alias("shingles"))
 
-    def connect(self, pairs: DataFrame) -> None:
-        """Verify pairs whose ends are not connected yet, and connect those that are similar."""
+    def connect(self, pairs: DataFrame, among: DataFrame | None = None) -> None:
+        """Verify pairs whose ends are not connected yet, and connect those that are similar.
+
+        ``among`` names the sets that the pairs are from, if they are not from all.
+        """
         self.rounds += 1
         if self.parts is not None:
             of = self.parts.select(F.col("node"), "component")
             pairs = (pairs.join(of.select(F.col("node").alias("a"), F.col("component").alias("ca")), "a", "left")
                      .join(of.select(F.col("node").alias("b"), F.col("component").alias("cb")), "b", "left")
                      .where("coalesce(ca, a) <> coalesce(cb, b)").select("a", "b"))
-        new = stored(_similar(pairs.select("a", "b").distinct(), self.sets, self.limit), f"{self.folder}/links-{self.rounds}")
+        sets = self.sets if among is None else stored(self.sets.join(among, "name", "left_semi"), f"{self.folder}/sets-{self.rounds}")
+        new = stored(_similar(pairs.select("a", "b").distinct(), sets, self.limit), f"{self.folder}/links-{self.rounds}")
         if self.parts is not None and new.isEmpty():
             return
         # A component is as well connected by links to its smallest member as by those that made it.
@@ -343,7 +352,7 @@ class _Join:
         self.connect(best.unionAll(candidates.where("n = 0").select("a", "b")))
         self.connect(candidates)
 
-        self.connect(self._rest(found, hot.where("sure <= hot")))
+        self.connect(self._rest(found, hot.where("sure <= hot")), among=weak)
 
         groups = docs.where("n_shingles > 0").groupBy("name").agg(F.min("doc_id").alias("smallest")).join(
             self.parts.withColumnRenamed("node", "name"), "name", "left").select("name", "smallest", F.coalesce("component", "name").alias("component"))
