@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import uuid
 from pathlib import Path
@@ -43,6 +44,40 @@ def test_line_scan_numbers_lines_and_keeps_an_empty_last_line(spark, tmp_path):
     assert all(r.file_path.startswith("raw/fhv/") for r in lines)
 
 
+def test_line_numbers_hold_across_splits_and_for_gzip_files(spark, tmp_path):
+    texts = {f"raw/fhv/2019/0{m}/same_name": "".join(f"line {i} of {m}\r\n" for i in range(1, 400 * m)) for m in (1, 2)}
+    root = write_files(tmp_path, {f"{name}.csv": text for name, text in texts.items()})
+    zipped = tmp_path / "raw/fhv/2019/03/same_name.csv.gz"
+    zipped.parent.mkdir(parents=True)
+    zipped.write_bytes(gzip.compress(b"line 1 of 3\nline 2 of 3"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = jf.csv_lines(spark, root)
+        assert rows.rdd.getNumPartitions() > 5
+        found = sorted((r.file_path[14], r.line_number, r.line) for r in rows.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == sorted((str(m), i, f"line {i} of {m}") for m, n in ((1, 399), (2, 799), (3, 2)) for i in range(1, n + 1))
+
+
+def test_services_with_one_header_and_padded_numbers(spark, tmp_path):
+    root = write_files(tmp_path, {"raw/fhv/2019/01/x.csv": "id,note\n 92, a \n", "raw/green/2019/01/x.csv": "id,note\n7,b\n"})
+    schemas = d.inferred_schemas(jf.csv_lines(spark, root))
+    assert set(schemas) == {"fhv", "green"} and schemas["fhv"]["id"].dataType == T.IntegerType()
+    row = jf.union_drifting_files(spark, root).first()
+    assert (row.id, row.note) == (92, " a ")
+
+
+def test_raw_tables_follow_the_files_that_are_there(spark, tmp_path, scratch):
+    """Equal file names in two months are two files; a rerun without a file drops its rows."""
+    two = {"raw/fhv/2019/01/x.csv": "id\n1\n", "raw/fhv/2019/02/x.csv": "id\n2\n3\n"}
+    root = write_files(tmp_path / "first", {**two, "raw/fhv/2019/03/gone.csv": "id\n4\n"})
+    assert [tuple(r) for r in jf.load_raw_service_tables(spark, root, scratch).collect()] == [("fhv", 3, 4)]
+    later = write_files(tmp_path / "later", two)
+    assert [tuple(r) for r in jf.load_raw_service_tables(spark, later, scratch).collect()] == [("fhv", 2, 3)]
+
+
 def test_types_widen_across_files_and_unfilled_columns_are_text(spark, tmp_path):
     root = write_files(tmp_path, FHV_FILES)
     types = {r.column_name: r.type_name for r in d.infer_types(jf.csv_lines(spark, root)).collect()}
@@ -72,6 +107,7 @@ def test_pinned_schema_reads_unparseable_fields_as_null(spark, tmp_path):
 
 def test_month_range_reports_missing_months(spark, tmp_path):
     root = write_files(tmp_path, {"raw/yellow/2019/01/yellow_tripdata_2019-01_000.csv": "a,b\n1,2\n3,4\n"})
+    (tmp_path / "raw/yellow/2019/02").mkdir()
     out = {r.month.month: (r.files, r.data_rows, r.status)
            for r in jf.scan_month_range(spark, root, ["yellow"], "2019-01-15", "2019-02-10").collect()}
     assert out == {1: (1, 2, "present"), 2: (0, 0, "missing")}
