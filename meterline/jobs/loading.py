@@ -27,10 +27,14 @@ def ingest_trip_months(spark: SparkSession, root: str, services: Sequence[str] =
 
 
 def load_missing_months(spark: SparkSession, root: str, service: str | None = None, year: int | None = None,
-                        month: int | None = None) -> DataFrame:
-    """Requested (service, year, month) slices, each 'existing' if its trip table holds that month."""
+                        month: int | None = None, store: str | None = None, force: bool = False) -> DataFrame:
+    """Load the requested (service, year, month) slices that ``store`` lacks, or all with ``force``.
+
+    Returns every requested slice, 'existing' if its trip table holds that month, else 'new'.
+    """
     requested = ld.expand_slices(read_named(spark, root, "trip_slices"), service, year, month)
     tables = {s.name: (read_named(spark, root, s.table), s.pickup) for s in SERVICES.values()}
+    ld.load_missing_slices(spark, requested, tables, store or fresh_location(spark, "trip-slices"), force)
     return ld.slice_status(requested, ld.loaded_months(tables))
 
 

@@ -118,30 +118,32 @@ def load_missing_slices(spark: SparkSession, requested: DataFrame, sources: dict
                         target: str, force: bool = False) -> DataFrame:
     """Load into ``target`` (partitioned by taxi_type, year, month) only the slices it lacks.
 
-    With ``force`` the requested slices are reloaded even if present. A rerun after an
-    interruption loads only what is still missing. Returns the slices loaded.
+    With ``force`` the requested slices are reloaded even if present, and those whose source has
+    no rows any more are emptied. A rerun after an interruption loads only what is still missing.
+    Every load stores the columns of all ``sources``, whichever services it is for. Returns the
+    slices loaded.
     """
+    keys = ["taxi_type", "year", "month"]
     stored = w.read_table(spark, target)
-    have = (stored.select("taxi_type", "year", "month").distinct() if stored is not None
+    have = (stored.select(keys).distinct() if stored is not None
             else spark.createDataFrame([], "taxi_type string, year int, month int"))
-    todo = requested if force else requested.join(have, ["taxi_type", "year", "month"], "left_anti")
-    wanted = todo.collect()
+    wanted = (requested if force else requested.join(have, keys, "left_anti")).select(keys).collect()
+    todo = spark.createDataFrame(wanted, requested.select(keys).schema)
     if not wanted:
         return todo
-    keys = {(r.taxi_type, r.year, r.month) for r in wanted}
+    emptied = todo.join(have, keys, "left_semi").join(loaded_months(sources), keys, "left_anti").collect() if force else []
     parts = []
     for service, (df, col) in sources.items():
-        mine = [(y, m) for (s, y, m) in keys if s == service]
-        if not mine:
-            continue
-        months = spark.createDataFrame(mine, "year int, month int")
+        months = todo.where(F.col("taxi_type") == service).select("year", "month")
         rows = df.withColumn("year", F.year(col)).withColumn("month", F.month(col)).join(
             F.broadcast(months), ["year", "month"], "left_semi")
         parts.append(rows.withColumn("taxi_type", F.lit(service)))
-    if parts:
-        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("taxi_type", "year", "month").parquet(target))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    (rows.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*keys).parquet(target))
+    for r in emptied:
+        folder = "/".join(w.partition_folder(k, r[k]) for k in keys)
+        spark.createDataFrame([], rows.drop(*keys).schema).write.mode("overwrite").parquet(f"{target}/{folder}")
     return todo
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from meterline.jobs import loading as jl
 from meterline.operators import writers as w
 from meterline.plans import loading as ld
 from meterline.sources.files import load_seed, read_named
@@ -54,6 +55,25 @@ def test_only_missing_slices_load_and_force_reloads(spark, sf0001, scratch):
     assert stored.count() == want.count()
 
 
+def test_reloading_empties_slices_without_rows(spark, sf0001, scratch):
+    yellow = read_named(spark, sf0001, "yellow_trips")
+    wanted = plan(spark, [(["yellow"], [2019], [1, 2])])
+    ld.load_missing_slices(spark, wanted, {"yellow": (yellow, "tpep_pickup_datetime")}, scratch)
+    without = {"yellow": (yellow.where(F.month("tpep_pickup_datetime") != 2), "tpep_pickup_datetime")}
+    ld.load_missing_slices(spark, wanted, without, scratch, force=True)
+    assert [r.month for r in w.read_table(spark, scratch).select("month").distinct().collect()] == [1]
+
+
+def test_missing_months_are_stored_with_all_columns(spark, sf0001, scratch):
+    for service in ("fhv", "yellow"):
+        jl.load_missing_months(spark, sf0001, service=service, year=2019, store=scratch)
+    asked = {(r.taxi_type, r.month) for r in ld.expand_slices(read_named(spark, sf0001, "trip_slices"), year=2019).collect()}
+    yellow = read_named(spark, sf0001, "yellow_trips").where(F.year("tpep_pickup_datetime") == 2019)
+    want = yellow.where(F.month("tpep_pickup_datetime").isin([m for s, m in asked if s == "yellow"]))
+    got = w.read_table(spark, scratch).where("taxi_type = 'yellow'")
+    assert want.count() > 0 and got.select(yellow.columns).exceptAll(want).isEmpty() and got.count() == want.count()
+
+
 def test_extract_takes_every_touched_month_and_reports_empty_ones(spark, sf0001, scratch):
     yellow = read_named(spark, sf0001, "yellow_trips")
     green = read_named(spark, sf0001, "green_trips")
