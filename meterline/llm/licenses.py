@@ -10,6 +10,7 @@ values miss that with a chance of (1 - (7/9)**2)**8, under 0.1 %.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,12 @@ NOTICES = [
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    *[(name, text.format(gnu, version)) for name, gnu, version in [
+        ("GPL-2.0", "GNU", "2"), ("LGPL-2.0", "GNU Library", "2"), ("LGPL-2.1", "GNU Lesser", "2.1"),
+        ("LGPL-3.0", "GNU Lesser", "3"), ("AGPL-3.0", "GNU Affero", "3")] for text in [
+        "licensed under the {} General Public License, version {}",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the {} "
+        "General Public License as published by the Free Software Foundation, either version {} of the License"]],
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -39,6 +46,8 @@ NOTICES = [
 SHINGLE = 5
 WIDTHS = (16, 4, 1)
 BANDS, ROWS = 8, 2
+_FAMILY = re.compile(rb"\b(affero|lesser|library) general\b")
+_VERSION = re.compile(rb"\b(?:version|license|v) ?([0-9]+)\b")
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -47,6 +56,17 @@ def plain(text: bytes | None) -> bytes:
     return (text or b"").translate(_PLAIN)
 
 
+def telling_words(words: bytes) -> tuple[set[bytes], set[bytes]]:
+    """What tells licenses with nearly the same notice apart: names before "General", and main version numbers."""
+    return set(_FAMILY.findall(words)), set(_VERSION.findall(words))
+
+
+def same_license(notice: bytes, match: bytes) -> bool:
+    """True if the match has the notice's telling words; both are plain text."""
+    (family, versions), (found, others) = telling_words(notice), telling_words(match)
+    return family == found and versions <= others
+
+
 def plain_shingles(text: bytes | None) -> np.ndarray:
     """Hashes of the plain text's 5-word shingles, in order."""
     return window_hashes(word_hashes(plain(text))[0], SHINGLE)
@@ -70,6 +90,7 @@ class Templates:
     def __init__(self, notices: list[tuple[str, str]]):
         self.names = [name for name, _ in notices]
         self.shingles = [plain_shingles(text.encode()) for _, text in notices]
+        self.plain = [b" ".join(plain(text.encode()).split()) for _, text in notices]
         self.keys: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for width in WIDTHS:
             parts = [(band_keys(s, width), t) for t, s in enumerate(self.shingles)
@@ -79,6 +100,19 @@ class Templates:
             order = np.argsort(keys)
             self.keys[width] = keys[order], owner[order]
 
+    def agrees(self, t: int, shingles: np.ndarray, words: list[bytes]) -> bool:
+        """True if a place in the stretch that is most like template ``t`` also has its telling words."""
+        size = len(self.shingles[t])
+        hits = np.isin(shingles, self.shingles[t])
+        sums = np.concatenate([[0], np.cumsum(hits), np.full(size - 1, hits.sum())])
+        counts = sums[size:] - sums[:-size]
+        for start in np.flatnonzero(counts == counts.max()):
+            own = start + np.flatnonzero(hits[start:start + size])
+            # A version after a changed word is in no common shingle, so as many words more are looked at.
+            if same_license(self.plain[t], b" ".join(words[own[0]:own[-1] + 2 * SHINGLE - 1])):
+                return True
+        return False
+
     def search(self, shingles: np.ndarray) -> set[tuple[int, int]]:
         """(window start, template) of every window that shares a band with a template."""
         found: set[tuple[int, int]] = set()
@@ -101,7 +135,8 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     """One row per document and license found in it.
 
     ``containment`` is the share of the notice's 5-word shingles found within a stretch of three
-    times its length, ``first_word`` the place of the first such stretch. Texts that are null or
+    times its length, ``first_word`` the place of the first such stretch. The notice's version and
+    the kind of General Public License must be the same too. Texts that are null or
     hold no notice give no row; repeated documents give repeated rows. ``notices`` must be few
     enough to be held by every task; each needs five words or more.
     """
@@ -124,7 +159,8 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
                         low, high = max(begin, at - size), min(int(ends[d]), at + 2 * size)
                         share = float(np.isin(templates.shingles[t], joined[low:high]).mean())
                         now = best.get((d, templates.names[t]), (0.0, 0))
-                        if share >= min_share and share > now[0]:
+                        if share >= min_share and share > now[0] and templates.agrees(
+                                t, joined[low:high], plain(texts[k + d]).split()[low - begin:high - begin + 2 * SHINGLE]):
                             best[d, templates.names[t]] = share, max(0, at - begin)
                 rows += [(ids[k + d], name, share, at) for (d, name), (share, at) in sorted(best.items())]
             yield pa.RecordBatch.from_arrays(
