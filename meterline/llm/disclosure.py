@@ -1,8 +1,8 @@
 """Remove personal data from texts, and the terms that give away whom it belongs to.
 
 Identifiers (e-mail and IP addresses, card and phone numbers) are found by pattern. Replacing them
-is not enough if a word near them occurs with one owner only. So the corpus tells how much each
-term near an identifier reveals of it: the pointwise mutual information of the two, as a share of
+is not enough if a word in their texts occurs with one owner only. So the corpus tells how much each
+term in an identifier's texts reveals of it: the pointwise mutual information of the two, as a share of
 the identifier's whole information. Terms over one threshold are generalised to a placeholder,
 terms over a higher one are removed, in every text that mentions the identifier.
 
@@ -87,10 +87,11 @@ def with_identifiers(texts: DataFrame) -> DataFrame:
 
 
 def revealing_terms(found: DataFrame, texts: DataFrame, folder: str, min_contexts: int, reach: int, generalise_at: float) -> DataFrame:
-    """``entity``, ``term`` and ``share``: how much of an identifier's information a term near it holds.
+    """``entity``, ``term`` and ``share``: how much of an identifier's information a term in its texts holds.
 
-    A pair counts if it occurs in ``min_contexts`` different surroundings, so that copies of one
-    passage prove nothing. Frequencies are those of whole documents in the corpus.
+    Frequencies are numbers of different whole texts. A pair counts if the identifier has
+    ``min_contexts`` different surroundings in texts with the term, one a text, or that many with
+    the term in them. So copies of one passage prove nothing.
     """
     around = F.concat_ws(" ", F.substring(F.col("text"), F.greatest(F.col("span.start") - reach + 1, F.lit(1)), F.least(F.col("span.start"), F.lit(reach))),
                          F.substring(F.col("text"), F.col("span.end") + 1, F.lit(reach)))
@@ -98,16 +99,23 @@ def revealing_terms(found: DataFrame, texts: DataFrame, folder: str, min_context
         "text_key", F.lower(F.regexp_replace(F.expr("substring(text, span.start + 1, span.end - span.start)"), r"[\x20().-]", "")).alias("entity"),
         around.alias("around")), f"{folder}/mentions")
     known = mentions.groupBy("entity").agg(F.count_distinct(F.xxhash64("around")).alias("contexts"), F.count_distinct("text_key").alias("n_entity")).where(
-        F.col("contexts") >= min_contexts)
-    terms = mentions.join(known, "entity").select("entity", "n_entity", "text_key", F.xxhash64("around").alias("context"),
-                                                  F.explode(F.array_distinct(F.split("around", _SPACE))).alias("term")).where("length(term) > 2")
-    pairs = stored(terms.groupBy("entity", "n_entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("text_key").alias("n_both"))
-                   .where(F.col("contexts") >= min_contexts), f"{folder}/pairs")
+        F.col("contexts") >= min_contexts).drop("contexts")
+    near = mentions.join(known, "entity").select("entity", F.xxhash64("around").alias("context"), F.explode(F.array_distinct(F.split("around", _SPACE))).alias("term"))
+    near = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("near")).where(F.col("near") >= min_contexts)
+
+    owners = stored(mentions.join(known, "entity").groupBy("text_key", "entity", "n_entity").agg(F.min(F.xxhash64("around")).alias("context")), f"{folder}/owners")
+    owned = texts.join(broadcast_if_small(owners.select("text_key").distinct()), "text_key", "left_semi").dropDuplicates(["text_key"])
+    terms = owned.join(owners, "text_key").select("entity", "n_entity", "context", F.explode(F.array_distinct(F.split("text", _SPACE))).alias("term")).where("length(term) > 2")
+    pairs = terms.groupBy("entity", "n_entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count("*").alias("n_both"))
+    pairs = stored(pairs.join(near, ["entity", "term"], "left").where(F.greatest("contexts", "near") >= min_contexts), f"{folder}/pairs")
+
     wanted = stored(pairs.select("term").distinct(), f"{folder}/terms")
-    words = texts.select(F.explode(F.array_distinct(F.split("text", _SPACE))).alias("term"))
-    frequencies = words.join(broadcast_if_small(wanted), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    total = F.lit(float(texts.count()))
-    # A term's documents are counted as rows and an identifier's as different texts, so a share is never overstated.
+    copies = stored(texts.groupBy("text_key").agg(F.count("*").alias("copies")), f"{folder}/copies")
+    # Each of a text's copies counts as its part of one text.
+    weighted = texts.join(broadcast_if_small(copies.where("copies > 1")), "text_key", "left").select("text", (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+    words = weighted.select("part", F.explode(F.array_distinct(F.split("text", _SPACE))).alias("term"))
+    frequencies = words.join(broadcast_if_small(wanted), "term", "left_semi").groupBy("term").agg(F.round(F.sum("part")).alias("n_term"))
+    total = F.lit(float(copies.count()))
     information = F.ln(F.greatest(total / F.col("n_entity"), F.lit(1.0 + 1e-9)))
     share = F.ln(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term"))) / information
     return pairs.join(frequencies, "term").select("entity", "term", share.alias("share")).where(F.col("share") >= generalise_at)
@@ -143,8 +151,8 @@ def sanitise(docs: DataFrame, folder: str, min_contexts: int = 3, reach: int = 8
     """
     columns = [F.col(c) for c in docs.columns]
     key = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit("second"), F.col("text")).alias("b"))
-    texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    found = with_identifiers(texts).withColumn("text_key", key)
+    texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("text_key", key)
+    found = with_identifiers(texts)
     terms = stored(revealing_terms(found, texts, folder, min_contexts, reach, generalise_at), f"{folder}/revealing")
     mentions = docs.sparkSession.read.parquet(f"{folder}/mentions")
     quoted = F.concat(F.lit(r"\Q"), F.regexp_replace("term", r"\\E", r"\\E\\\\E\\Q"), F.lit(r"\E"))
