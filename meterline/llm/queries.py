@@ -17,9 +17,12 @@ from meterline.llm.jaccard_join import similar_groups
 from meterline.llm.language import fit_languages, identify_languages
 from meterline.llm.licenses import scan_licenses
 from meterline.llm.packing import pack_documents
+from meterline.llm.phrases import find_phrases
 from meterline.llm.quality_rules import fit_quality_trees, judge_documents
 from meterline.llm.rule_ensemble import fit_rule_ensemble, score_documents
+from meterline.llm.similar_vectors import similar_vectors
 from meterline.llm.token_files import read_token_files, write_token_files
+from meterline.llm.vector_codes import compress_vectors
 from meterline.session import fresh_location
 
 
@@ -106,3 +109,18 @@ def web_archives(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses whose notices occur in documents."""
     return scan_licenses(table(spark, folder, "documents"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen-byte code and error of every usable vector."""
+    return compress_vectors(table(spark, folder, "embeddings"), fresh_location(spark, "vector-codes"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of near copies and their group for every vector."""
+    return similar_vectors(table(spark, folder, "embeddings"), fresh_location(spark, "similar-vectors"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 firmest phrases of every language with their counts."""
+    return find_phrases(table(spark, folder, "documents"), fresh_location(spark, "phrases"))
