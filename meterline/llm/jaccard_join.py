@@ -30,7 +30,7 @@ from meterline.llm.components import connected_components
 from meterline.llm.storage import broadcast_if_small, stored
 from meterline.llm.words import U, mix, shingle_set
 
-_BUCKETS = 512
+_HELD_KEYS = 1_000_000  # in a worker, before they are sent
 _FILTER_BITS = 23
 _BROADCAST_BYTES = 32 << 20
 
@@ -113,7 +113,7 @@ _KEY_ROWS = "bucket int, keys binary, refs binary, sure binary"
 _KEY_COLUMNS = ("<u2", "<u8", "<i2")
 
 
-def _bucketed(keys: list[np.ndarray], refs: list[np.ndarray], sure: list[np.ndarray]) -> pa.RecordBatch:
+def _bucketed(buckets: int, keys: list[np.ndarray], refs: list[np.ndarray], sure: list[np.ndarray]) -> pa.RecordBatch:
     """Keys, their sets' names and sure counts in few rows, one for each bucket of keys.
 
     The upper 48 bits of a key are sent: two keys that differ below only cost a comparison.
@@ -121,7 +121,7 @@ def _bucketed(keys: list[np.ndarray], refs: list[np.ndarray], sure: list[np.ndar
     key = np.concatenate(keys)
     order = np.argsort(key)
     key = key[order]
-    cuts = np.searchsorted(key, np.arange(1, _BUCKETS, dtype=U) << U(64 - 9))
+    cuts = np.searchsorted(key, np.arange(1, buckets, dtype=U) * U(2 ** 64 // buckets))
     upper = key.view("<u2").reshape(-1, 4)[:, 1:]
     columns = [np.split(c, cuts) for c in (upper, np.concatenate(refs)[order], np.concatenate(sure)[order])]
     parts = [(b, *(c.tobytes() for c in row)) for b, row in enumerate(zip(*columns)) if len(row[0])]
@@ -129,7 +129,7 @@ def _bucketed(keys: list[np.ndarray], refs: list[np.ndarray], sure: list[np.ndar
                                       ["bucket", "keys", "refs", "sure"])
 
 
-def _index(sets: Iterator[np.ndarray], limit: Threshold) -> Iterator[pa.RecordBatch]:
+def _index(sets: Iterator[np.ndarray], limit: Threshold, buckets: int) -> Iterator[pa.RecordBatch]:
     """Keys of all sets in both roles, of equal sets once per task.
 
     With each key goes what ``segment_keys`` promises for its set.
@@ -146,11 +146,11 @@ def _index(sets: Iterator[np.ndarray], limit: Threshold) -> Iterator[pa.RecordBa
             new, sure = segment_keys(shingles, scrambled, limit, role)
             held.append((new, np.full(len(new), name | role, U), np.full(len(new), min(max(sure, -1), 0x7FFF), np.int16)))
             count += len(new)
-        if count > 4_000_000:
-            yield _bucketed(*zip(*held))
+        if count > _HELD_KEYS:
+            yield _bucketed(buckets, *zip(*held))
             held, count = [], 0
     if count:
-        yield _bucketed(*zip(*held))
+        yield _bucketed(buckets, *zip(*held))
 
 
 _SHARED = "kind string, a long, b long, n long, sure_a long, sure_b long"
@@ -275,8 +275,10 @@ class _Join:
 
     def keys_of_texts(self) -> DataFrame:
         limit = self.limit
+        # With the shuffle's partitions, buckets get more, not larger, as the corpus grows.
+        buckets = 8 * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return self.texts.mapInArrow(lambda batches: _index(
-            (shingle_set(t) for b in batches for t in b.column(1).to_pylist()), limit), _KEY_ROWS)
+            (shingle_set(t) for b in batches for t in b.column(1).to_pylist()), limit, buckets), _KEY_ROWS)
 
     def sets_of(self, names: DataFrame, docs: DataFrame) -> DataFrame:
         """``name`` and ``shingles`` of the named sets, once each.
