@@ -1,7 +1,15 @@
-"""Stored Parquet tables and the write strategies that keep them current.
+"""Stored tables of Parquet files and the write strategies that keep them current.
 
-A stored table is a folder of Parquet files, optionally partitioned by one column
-(``<path>/<col>=<value>/``). Strategies:
+A stored table is a folder of writes and of versions::
+
+    <path>/_write=<id>/[<col>=<value>/]part-*.parquet    rows, never changed once written
+    <path>/_versions/<number>                            which of them make up one version
+
+Every strategy writes its rows first and then publishes a new version by renaming one small file.
+A reader takes the newest version, or an earlier one by number, and never writes: whatever runs
+meanwhile, it sees one whole version. A write that fails leaves the table as it was. Partitions that
+a write doesn't touch are carried over by name, not copied. Files of earlier versions stay until
+whoever keeps the store removes them.
 
 - ``write_new``          create; fails if the folder exists
 - ``overwrite``          replace the whole table (full refresh)
@@ -12,12 +20,7 @@ A stored table is a folder of Parquet files, optionally partitioned by one colum
 - ``replace_window``     drop a time window and insert the batch; rows outside it stay
 - ``high_water_rows``    source rows strictly later than the target's newest
 
-Rows that depend on the table being rewritten are first written to a staging folder beside it,
-then copied over the affected partitions with Spark's dynamic partition overwrite; only those
-partitions are rewritten, so the cost follows the batch, not the table. The staging folder is
-made by the same call and removed once the rows are in place. If the copy fails, the staging
-folder stays, and the next read of the table finishes the copy from it, so the rows are never lost.
-A single writer per table is assumed.
+A single writer per table is assumed; a second one that publishes the same version fails.
 
 Before a partitioned write, rows are rebalanced on the partition column: each table partition goes to one
 shuffle partition, and adaptive execution splits a hot one over several tasks, so no task writes
@@ -27,9 +30,11 @@ an outsized share whatever the skew.
 from __future__ import annotations
 
 import datetime
+import json
 import uuid
-from contextlib import contextmanager
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +48,8 @@ from meterline.functions import in_window
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 ESCAPED = set("\"#%'*/:=?\\{[]^\x7f")
 
+WRITE, VERSIONS = "_write", "_versions"
+
 
 class DuplicateKeyError(ValueError):
     """A merge batch holds the same key more than once."""
@@ -62,15 +69,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module created earlier in the same call."""
+def _children(spark: SparkSession, path: str) -> list[str]:
     p, fs = _hadoop_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
-    """True when the folder holds at least one Parquet file; files of unfinished writes do not count."""
+    """True for a stored table, or a folder with at least one Parquet file; unfinished writes do not count."""
+    if versions(spark, path):
+        return True
     if not path_exists(spark, path):
         return False
     p, fs = _hadoop_path(spark, path)
@@ -83,68 +90,74 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def _staging_prefix(path: str) -> tuple[str, str]:
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return parent, f"_staging-{name}-"
+# --- versions ----------------------------------------------------------------------------
 
+@dataclass
+class Version:
+    """What one version of a table consists of.
 
-def _staging_path(path: str) -> str:
-    parent, prefix = _staging_prefix(path)
-    return f"{parent}/{prefix}{uuid.uuid4().hex[:12]}"
-
+    ``writes`` maps the id of a write to the names of its partition folders that count, or to None
+    if all of it does.
+    """
 
-def _unfinished_copies(spark: SparkSession, path: str) -> list[str]:
-    """Staging folders of the table whose copy began but did not end."""
-    parent, prefix = _staging_prefix(path)
-    p, fs = _hadoop_path(spark, parent)
-    found = [st.getPath().toString() for st in (fs.listStatus(p) if fs.exists(p) else ()) if st.getPath().getName().startswith(prefix)]
-    return [f for f in found if path_exists(spark, f"{f}/{COPYING}") and not path_exists(spark, f"{f}/{APPLIED}")]
+    schema: T.StructType
+    partition_col: str | None
+    writes: dict[str, list[str] | None] = field(default_factory=dict)
 
 
-def _finish_copy(spark: SparkSession, path: str) -> None:
-    """Put in place what an earlier call had staged completely but failed to copy.
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the table's versions, oldest first."""
+    return sorted(int(name) for name in _children(spark, f"{path}/{VERSIONS}") if name.isdigit())
 
-    The leftover folder is marked as applied; it is not removed, since another run made it.
-    """
-    for staging in _unfinished_copies(spark, path):
-        p, fs = _hadoop_path(spark, staging)
-        columns = [st.getPath().getName().partition("=")[0] for st in fs.listStatus(p) if "=" in st.getPath().getName()]
-        _write(spark.read.parquet(staging), path, columns[0] if columns else None, "overwrite",
-               {"partitionOverwriteMode": "dynamic" if columns else "static"})
-        _mark(spark, staging, APPLIED)
 
+def load_version(spark: SparkSession, path: str, number: int) -> Version:
+    """The description of one version."""
+    p, fs = _hadoop_path(spark, f"{path}/{VERSIONS}/{number:010d}")
+    stream = fs.open(p)
+    try:
+        found = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+    return Version(T.StructType.fromJson(found["schema"]), found["partition_col"], found["writes"])
 
-def _mark(spark: SparkSession, folder: str, name: str) -> None:
-    p, fs = _hadoop_path(spark, f"{folder}/{name}")
-    fs.create(p).close()
 
+def _newest(spark: SparkSession, path: str) -> tuple[int, Version | None]:
+    known = versions(spark, path)
+    return (known[-1], load_version(spark, path, known[-1])) if known else (0, None)
 
-# --- reading and plain writes ------------------------------------------------------------
 
-SCHEMA_DIR = "_table_schema"
-# Marks in a staging folder: its rows are complete and being copied; they are in place.
-COPYING, APPLIED = "_copying", "_applied"
+def _publish(spark: SparkSession, path: str, number: int, version: Version) -> None:
+    """Make ``version`` the table's newest, by one rename."""
+    text = json.dumps({"schema": version.schema.jsonValue(), "partition_col": version.partition_col, "writes": version.writes})
+    draft, fs = _hadoop_path(spark, f"{path}/{VERSIONS}/_{uuid.uuid4().hex}")
+    stream = fs.create(draft)
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+    target, _ = _hadoop_path(spark, f"{path}/{VERSIONS}/{number:010d}")
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise FileExistsError(f"version {number} of {path} has been published by another writer")
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table, or None if nothing is stored yet.
+def read_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame | None:
+    """The stored table, or None if nothing is stored yet; ``version`` asks for an earlier state.
 
-    A table whose schema a merge widened carries that schema beside its files; it is read under
-    it, so columns added later read NULL in older files without a footer-merging pass.
+    Columns that were added later read NULL in older files. A plain folder of Parquet files is read
+    as it is.
     """
-    _finish_copy(spark, path)
-    if not has_data(spark, path):
-        return None
-    if path_exists(spark, f"{path}/{SCHEMA_DIR}"):
-        from meterline.sources.files import load_schema
-        return spark.read.schema(load_schema(spark, f"{path}/{SCHEMA_DIR}")).parquet(path)
-    return spark.read.parquet(path)
-
+    if version is None:
+        _, found = _newest(spark, path)
+        if found is None:
+            return spark.read.parquet(path) if has_data(spark, path) else None
+    else:
+        found = load_version(spark, path, version)
+    folders = [f"{path}/{WRITE}={i}" + (f"/{name}" if name else "") for i, names in found.writes.items() for name in (names if names is not None else [""])]
+    if not folders:
+        return spark.createDataFrame([], found.schema)
+    schema = T.StructType([*found.schema.fields, T.StructField(WRITE, T.StringType())])
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).drop(WRITE)
 
-def _record_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    from meterline.sources.files import save_schema
-    save_schema(spark, schema, f"{path}/{SCHEMA_DIR}")
 
+# --- writes ------------------------------------------------------------------------------
 
 @contextmanager
 def _spread_over_tasks(spark: SparkSession):
@@ -175,25 +188,63 @@ def _write(df: DataFrame, path: str, partition_col: str | None, mode: str, optio
         w.partitionBy(partition_col).parquet(path)
 
 
+def _add_write(df: DataFrame, path: str, partition_col: str | None) -> tuple[str, list[str]]:
+    """Write rows beside those stored; returns the write's id and its partition folders."""
+    spark, name = df.sparkSession, uuid.uuid4().hex[:16]
+    folder = f"{path}/{WRITE}={name}"
+    try:
+        _write(df, folder, partition_col, "errorifexists")
+    except BaseException:
+        p, fs = _hadoop_path(spark, folder)
+        fs.delete(p, True)
+        raise
+    return name, [x for x in _children(spark, folder) if x.startswith(f"{partition_col}=")] if partition_col else []
+
+
+def _widened(old: T.StructType | None, new: T.StructType, partition_col: str | None) -> T.StructType:
+    """Columns of both, the partition column last."""
+    fields = {f.name: f for f in [*new.fields, *(old.fields if old else [])]}  # a stored column keeps its type
+    order = list(dict.fromkeys([*(old.names if old else []), *new.names]))
+    ordered = [fields[n] for n in order if n != partition_col] + ([fields[partition_col]] if partition_col else [])
+    return T.StructType([T.StructField(f.name, f.dataType) for f in ordered])
+
+
 def write_new(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Create the table; fails if the folder already exists."""
-    _write(df, path, partition_col, "errorifexists")
+    if path_exists(df.sparkSession, path):
+        raise FileExistsError(f"{path} exists")
+    overwrite(df, path, partition_col)
 
 
 def overwrite(df: DataFrame, path: str, partition_col: str | None = None) -> None:
-    """Replace the whole table with ``df``: stored rows, columns and partitions are discarded.
+    """Replace the whole table with ``df``, which may read from it: stored rows, columns and partitions are discarded."""
+    name, _ = _add_write(df, path, partition_col)
+    known = versions(df.sparkSession, path)
+    _publish(df.sparkSession, path, (known or [0])[-1] + 1, Version(_widened(None, df.schema, partition_col), partition_col, {name: None}))
+
+
+def _stored(spark: SparkSession, path: str, partition_col: str | None) -> tuple[int, Version | None]:
+    """The newest version to build on; a plain folder of Parquet files becomes a stored table first."""
+    number, version = _newest(spark, path)
+    if version is None and has_data(spark, path):
+        overwrite(spark.read.parquet(path), path, partition_col)
+        return _newest(spark, path)
+    return number, version
 
-    ``df`` must not read from ``path``; use ``rewrite`` for that.
-    """
-    _write(df, path, partition_col, "overwrite", {"partitionOverwriteMode": "static"})
-    for staging in _unfinished_copies(df.sparkSession, path):
-        _mark(df.sparkSession, staging, APPLIED)  # a full replacement outdates them
 
+def append(df: DataFrame, path: str, partition_col: str | None = None) -> str:
+    """Insert only; nothing stored is read or changed. Returns an id by which ``read_write`` finds these rows."""
+    spark = df.sparkSession
+    number, old = _stored(spark, path, partition_col)
+    name, _ = _add_write(df, path, partition_col)
+    schema = _widened(old.schema if old else None, df.schema, partition_col)
+    _publish(spark, path, number + 1, Version(schema, partition_col, {**(old.writes if old else {}), name: None}))
+    return name
 
-def append(df: DataFrame, path: str, partition_col: str | None = None) -> None:
-    """Insert only; nothing stored is read or changed."""
-    _finish_copy(df.sparkSession, path)
-    _write(df, path, partition_col, "append")
+
+def read_write(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The rows of one write alone."""
+    return spark.read.parquet(f"{path}/{WRITE}={name}")
 
 
 def repartition_write(df: DataFrame, n: int, path: str, mode: str = "errorifexists") -> None:
@@ -211,27 +262,6 @@ def partition_cluster_write(df: DataFrame, partition_col: str, cluster_cols: Seq
     _write(df, path, partition_col, mode, sort_cols=cluster_cols)
 
 
-def rewrite(spark: SparkSession, df: DataFrame, path: str, partition_col: str | None = None) -> None:
-    """Replace the whole table with rows that may be computed from it (staged first)."""
-    staging = _staging_path(path)
-    with _removed_unless_copying(spark, staging):
-        write_new(df, staging, partition_col)
-        _mark(spark, staging, COPYING)
-        overwrite(spark.read.schema(df.schema).parquet(staging), path, partition_col)
-
-
-@contextmanager
-def _removed_unless_copying(spark: SparkSession, staging: str):
-    """Remove the staging folder afterwards, unless the copy from it has begun and failed."""
-    try:
-        yield
-    except BaseException:
-        if not path_exists(spark, f"{staging}/{COPYING}"):
-            _remove_own(spark, staging)
-        raise
-    _remove_own(spark, staging)
-
-
 def partition_folder(col: str, value) -> str:
     """The name of the folder that holds a partition value, as Spark writes it."""
     if isinstance(value, datetime.datetime):
@@ -247,58 +277,29 @@ def _in_partitions(col: str, values: Iterable) -> Column:
     return known | F.col(col).isNull() if None in values else known
 
 
-def _stored_partition_dirs(spark: SparkSession, path: str, col: str) -> set[str]:
-    """Names ``col=value`` of the partition folders stored under ``path`` (one listing)."""
-    p, fs = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return set()
-    return {st.getPath().getName() for st in fs.listStatus(p)
-            if st.isDirectory() and st.getPath().getName().startswith(f"{col}=")}
-
-
 def _values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
-def _write_observing(rows: DataFrame, path: str, partition_col: str, mode: str) -> set[str]:
-    """Write partitioned rows and return the names of the folders written, gathered by the write itself."""
-    from pyspark.sql import Observation
-    obs = Observation(f"partitions-{uuid.uuid4().hex[:8]}")
-    value = F.coalesce(F.col(partition_col).cast("string"), F.lit(""))
-    _write(rows.observe(obs, F.collect_set(value).alias("parts")), path, partition_col, mode,
-           {"partitionOverwriteMode": "dynamic"} if mode == "overwrite" else None)
-    try:
-        parts = obs.get.get("parts") or []
-    except Exception:
-        # Spark reports no metrics when the input plan is empty and no task ran.
-        parts = _values(rows, partition_col)
-    return {partition_folder(partition_col, v) for v in parts}
-
-
 def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str,
-                       partitions: Iterable | None = None, reads_target: bool = True) -> None:
+                       partitions: Iterable | None = None) -> None:
     """Make each listed partition hold exactly ``rows``' rows for it; other partitions are untouched.
 
     Listed partitions with no rows are emptied. With ``partitions=None`` the partitions are
-    those present in ``rows``. When ``rows`` reads the table itself (``reads_target``) it is
-    staged first; otherwise it is written straight over the partitions, in one pass.
+    those present in ``rows``. ``rows`` may read the table itself.
     """
-    _finish_copy(spark, path)
-    stored = _stored_partition_dirs(spark, path, partition_col)
-    if reads_target:
-        staging = _staging_path(path)
-        with _removed_unless_copying(spark, staging):
-            present = _write_observing(rows, staging, partition_col, "errorifexists")
-            if present:
-                _mark(spark, staging, COPYING)
-                staged = spark.read.schema(rows.schema).parquet(staging)
-                _write(staged, path, partition_col, "overwrite", {"partitionOverwriteMode": "dynamic"})
-    else:
-        present = _write_observing(rows, path, partition_col, "overwrite")
-    wanted = {partition_folder(partition_col, v) for v in partitions} if partitions is not None else present
-    empty_schema = T.StructType([f for f in rows.schema.fields if f.name != partition_col])
-    for folder in sorted((wanted - present) & stored):
-        spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(f"{path}/{folder}")
+    number, old = _stored(spark, path, partition_col)
+    name, present = _add_write(rows, path, partition_col)
+    replaced = {*present, *(partition_folder(partition_col, v) for v in partitions or ())}
+    writes: dict[str, list[str] | None] = {}
+    for earlier, folders in (old.writes if old else {}).items():
+        folders = folders if folders is not None else _children(spark, f"{path}/{WRITE}={earlier}")
+        kept = [x for x in folders if x.startswith(f"{partition_col}=") and x not in replaced]
+        if kept:
+            writes[earlier] = kept
+    if present:
+        writes[name] = None
+    _publish(spark, path, number + 1, Version(_widened(old.schema if old else None, rows.schema, partition_col), partition_col, writes))
 
 
 # --- keyed strategies -------------------------------------------------------------------
@@ -340,19 +341,15 @@ def _replace_keys(spark: SparkSession, batch: DataFrame, path: str, keys: Sequen
                   partition_col: str | None) -> None:
     target = read_table(spark, path)
     if target is None:
-        write_new(batch, path, partition_col) if not path_exists(spark, path) else overwrite(batch, path, partition_col)
+        overwrite(batch, path, partition_col)
         return
     if partition_col is None:
-        merged = _null_safe_anti(target, batch, keys).unionByName(batch, allowMissingColumns=True)
-        rewrite(spark, merged, path)
+        overwrite(_null_safe_anti(target, batch, keys).unionByName(batch, allowMissingColumns=True), path)
         return
     parts = _affected_partitions(target, batch, keys, partition_col)
     scope = target.where(_in_partitions(partition_col, parts))
     merged = _null_safe_anti(scope, batch, keys).unionByName(batch, allowMissingColumns=True)
-    widened = [c for c in batch.columns if c not in target.columns]
     replace_partitions(spark, merged, path, partition_col, parts)
-    if widened:
-        _record_schema(spark, path, merged.schema)
 
 
 def merge_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
@@ -409,7 +406,7 @@ def replace_window(spark: SparkSession, batch: DataFrame, path: str, ts_col: str
     whole_days = all(datetime.datetime.fromisoformat(str(b)).time() == datetime.time() for b in (start, end))
     if target is None or whole_days:
         # A whole-day window owns its partitions outright: nothing stored in them is kept.
-        replace_partitions(spark, new, path, partition_col, days, reads_target=False)
+        replace_partitions(spark, new, path, partition_col, days)
         return
     kept = target.where(_in_partitions(partition_col, days) & ~in_window(ts_col, start, end))
     replace_partitions(spark, kept.unionByName(new, allowMissingColumns=True), path, partition_col, days)
@@ -453,6 +450,6 @@ def observed_write(df: DataFrame, path: str, mode: str = "overwrite") -> int:
 __all__ = [
     "DuplicateKeyError", "append", "day_partitions", "delete_insert", "has_data",
     "high_water_mark", "high_water_rows", "merge_upsert", "observed_write", "overwrite",
-    "partition_cluster_write", "path_exists", "read_table", "replace_partitions", "replace_window",
-    "repartition_write", "reject_duplicate_keys", "rewrite", "write_new", "write_per_resource",
+    "partition_cluster_write", "path_exists", "read_table", "read_write", "replace_partitions", "replace_window",
+    "repartition_write", "reject_duplicate_keys", "versions", "write_new", "write_per_resource",
 ]

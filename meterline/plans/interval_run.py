@@ -123,7 +123,7 @@ def interval_run(spark: SparkSession, landed: DataFrame, payments: DataFrame, st
         results.extend(staging_checks(staged.drop(DAY_COL)).collect())
     window_report = (daily_trip_report(staged.drop(DAY_COL)) if staged is not None
                      else daily_trip_report(fresh))
-    w.replace_partitions(spark, window_report, report_path, DAY_COL, days, reads_target=False)
+    w.replace_partitions(spark, window_report, report_path, DAY_COL, days)
     stored = w.read_table(spark, report_path)
     in_days = (stored.where(F.col(DAY_COL).isin(days)) if stored is not None else window_report.limit(0)
                ).select(*REPORT_COLUMNS)

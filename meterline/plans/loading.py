@@ -74,12 +74,10 @@ def ingest_trip_months(spark: SparkSession, feeds: dict[str, tuple[DataFrame, st
     obs = Observation("months_landed")
     observed = rows.observe(obs, F.collect_set(F.concat_ws("|", "taxi_type",
                                                            F.date_format(truncate_month("tpep_pickup_datetime"), "yyyy-MM-dd"))).alias("seen"))
-    w.append(observed, landing)
+    run = w.append(observed, landing)
     seen = set(obs.get["seen"] or [])
     missing = [(s, m) for s in feeds for m in months if f"{s}|{m.isoformat()}" not in seen]
-    stored = w.read_table(spark, landing)
-    this_run = stored.where(F.col("extracted_at") == F.lit(at).cast("timestamp_ntz")) if stored is not None else rows
-    return IngestResult(this_run.select(*[c for c, _ in LANDING_COLUMNS], "taxi_type", "pickup_datetime", "extracted_at"),
+    return IngestResult(w.read_write(spark, landing, run).select(*[c for c, _ in LANDING_COLUMNS], "taxi_type", "pickup_datetime", "extracted_at"),
                         missing)
 
 
@@ -181,7 +179,7 @@ def publish_trip_tables(spark: SparkSession, source_path: str, store: str, ts_co
     external_table(spark, external_name, source_path)
     src = spark.read.parquet(source_path)
     plain, by_day = f"{store}/plain", f"{store}/by_day"
-    w.write_new(src, plain)
+    src.write.parquet(plain)
     w.partition_cluster_write(src.withColumn(DAY_COL, F.to_date(ts_col)), DAY_COL, [cluster_col], by_day)
     return PartitionedCopies(external_name, plain, by_day)
 

@@ -111,16 +111,16 @@ def build(spark: SparkSession, raw: RawInputs, root: str, dev: bool = False) ->
     """Full build of every stored table; returns the stored monthly zone revenue.
 
     The fact's columns are checked against its declaration first; a mismatch raises before
-    the fact or anything after it is written.
+    anything is written.
     """
     views = register_staging_views(raw, dev)
-    w.overwrite(wh.union_trips(views["stg_green_tripdata"], views["stg_yellow_tripdata"]),
-                table_location(root, "int_trips_unioned"))
+    united = wh.union_trips(views["stg_green_tripdata"], views["stg_yellow_tripdata"])
+    q.enforce_contract(wh.trip_fact(wh.enrich_trips(united, raw.payments), wh.zone_dimension(raw.zones)), wh.FACT_SCHEMA)
+    w.overwrite(united, table_location(root, "int_trips_unioned"))
     w.overwrite(wh.enrich_trips(read_stored(spark, root, "int_trips_unioned"), raw.payments),
                 table_location(root, "int_trips"))
     w.overwrite(wh.zone_dimension(raw.zones), table_location(root, "dim_zones"))
     fact = wh.trip_fact(read_stored(spark, root, "int_trips"), read_stored(spark, root, "dim_zones"))
-    q.enforce_contract(fact, wh.FACT_SCHEMA)
     w.overwrite(_with_partition(fact), table_location(root, "fct_trips"), FACT_PARTITION)
     rebuild_marts(spark, root)
     return read_stored(spark, root, "fct_monthly_zone_revenue")

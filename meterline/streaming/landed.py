@@ -63,13 +63,13 @@ def _merge(spark: SparkSession, batch: DataFrame, payments: DataFrame, targets:
 
     state = w.read_table(spark, targets.state).where(F.col(TRIP_MONTH).isin(months))
     clean = iv.shape_clean(state, payments).withColumn(TRIP_MONTH, truncate_month("tpep_pickup_datetime"))
-    w.replace_partitions(spark, clean, targets.staging, TRIP_MONTH, months, reads_target=False)
+    w.replace_partitions(spark, clean, targets.staging, TRIP_MONTH, months)
 
     if targets.report:
         staged = w.read_table(spark, targets.staging).where(F.col(TRIP_MONTH).isin(months)).drop(TRIP_MONTH)
         report = (iv.daily_trip_report(staged).withColumn(REPORT_MONTH, truncate_month("pickup_date"))
                   .where(F.col(REPORT_MONTH).isin(months)))
-        w.replace_partitions(spark, report, targets.report, REPORT_MONTH, months, reads_target=False)
+        w.replace_partitions(spark, report, targets.report, REPORT_MONTH, months)
 
 
 def start(spark: SparkSession, landed_stream: DataFrame, payments: DataFrame, targets: LandedTargets,

@@ -113,22 +113,55 @@ def test_day_partitions_cover_partial_days():
     assert w.day_partitions("2019-01-01", "2019-01-01") == []
 
 
-def test_a_merge_that_fails_while_copying_loses_no_rows(spark, scratch, monkeypatch):
-    path = f"{scratch}/t"
-    w.write_new(spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string"), path)
-    batch = spark.createDataFrame([(2, "c"), (3, "d")], "id int, v string")
-
-    def broken(df, target, partition_col=None):
-        """Removes the old files, as an overwrite does first, and then fails in a task."""
-        df.select(F.raise_error(F.lit("lost")).cast("int").alias("id")).write.mode("overwrite").parquet(target)
-
-    with monkeypatch.context() as m:
-        m.setattr(w, "overwrite", broken)
-        with pytest.raises(Exception, match="lost"):
-            w.merge_upsert(spark, batch, path, ["id"])
-    assert sorted(map(tuple, w.read_table(spark, path).collect())) == [(1, "a"), (2, "c"), (3, "d")]
-    w.merge_upsert(spark, spark.createDataFrame([(1, "z")], "id int, v string"), path, ["id"])
-    assert sorted(map(tuple, w.read_table(spark, path).collect())) == [(1, "z"), (2, "c"), (3, "d")]
+def test_a_merge_that_fails_leaves_the_table_and_no_files(spark, scratch):
+    path, schema = f"{scratch}/t", "id int, v string"
+    w.write_new(spark.createDataFrame([(1, "a"), (2, "b")], schema), path)
+    before = w._children(spark, path)
+    batch = spark.createDataFrame([(2, "c"), (3, "d")], schema).withColumn(
+        "v", F.when(F.col("id") == 3, F.raise_error(F.lit("lost")).cast("string")).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="lost"):
+        w.merge_upsert(spark, batch, path, ["id"])
+    assert w._children(spark, path) == before and w.versions(spark, path) == [1]
+    assert sorted(map(tuple, w.read_table(spark, path).collect())) == [(1, "a"), (2, "b")]
+
+
+@pytest.mark.parametrize("partition_col", [None, "d"])
+def test_a_reader_during_a_merge_sees_one_whole_version(spark, scratch, monkeypatch, partition_col):
+    w.write_new(rows(spark, [("a", "2019-01-01 10:00:00", 1), ("b", "2019-01-02 10:00:00", 1)]), scratch, partition_col)
+    before, seen, publish = stored(spark, scratch), [], w._publish
+    early = w.read_table(spark, scratch)
+
+    def watched(*args):
+        """Reads when all rows are written and the version is about to appear."""
+        seen.append(stored(spark, scratch))
+        publish(*args)
+
+    monkeypatch.setattr(w, "_publish", watched)
+    w.merge_upsert(spark, rows(spark, [("b", "2019-01-03 10:00:00", 2), ("c", "2019-01-01 10:00:00", 3)]), scratch, ["k"], partition_col)
+    assert seen == [before]
+    assert [(r[1], r[3]) for r in stored(spark, scratch)] == [("a", 1), ("b", 2), ("c", 3)]
+    assert early.count() == 2  # begun before the merge, ended after it
+    assert w.versions(spark, scratch) == [1, 2] and w.read_table(spark, scratch, 1).count() == 2
+
+
+def test_a_second_writer_of_the_same_version_fails(spark, scratch):
+    w.write_new(rows(spark, [("a", "2019-01-01 10:00:00", 1)]), scratch)
+    with pytest.raises(FileExistsError):
+        w._publish(spark, scratch, 1, w.load_version(spark, scratch, 1))
+
+
+def test_untouched_partitions_keep_their_files(spark, scratch):
+    w.write_new(rows(spark, [("a", "2019-01-01 10:00:00", 1), ("b", "2019-01-02 10:00:00", 1)]), scratch, "d")
+    files = {r.k: r.f for r in w.read_table(spark, scratch).select("k", F.input_file_name().alias("f")).collect()}
+    w.replace_partitions(spark, rows(spark, [("c", "2019-01-02 10:00:00", 1)]), scratch, "d")
+    after = {r.k: r.f for r in w.read_table(spark, scratch).select("k", F.input_file_name().alias("f")).collect()}
+    assert after.keys() == {"a", "c"} and after["a"] == files["a"]
+
+
+def test_a_plain_folder_of_files_can_be_merged_into(spark, scratch):
+    rows(spark, [("a", "2019-01-01 10:00:00", 1), ("b", "2019-01-02 10:00:00", 1)]).write.partitionBy("d").parquet(scratch)
+    w.merge_upsert(spark, rows(spark, [("b", "2019-01-02 10:00:00", 2)]), scratch, ["k"], "d")
+    assert [(r[1], r[3]) for r in stored(spark, scratch)] == [("a", 1), ("b", 2)]
 
 
 def test_merge_with_null_and_special_partition_values(spark, scratch):
