@@ -77,6 +77,22 @@ def keyed_base_registry_load(spark: SparkSession, source: pg.PagedSource, feeds:
     return w.read_table(spark, f"{dataset}/bases")
 
 
+def nested_document_tables(spark: SparkSession, documents: DataFrame, dataset: str) -> DataFrame:
+    """Store nested trip documents as linked tables; returns every record's tags with what they belong to.
+
+    ``documents`` has ``feed``, ``page``, ``fetched_at`` and the JSON text ``document`` with its list
+    of ``records``. Tables: ``documents``, ``documents__records`` and ``documents__records__tags``.
+    """
+    schema = T.StructType([T.StructField("records", T.ArrayType(TRIP_RECORD))])
+    for name, df in pg.normalise(documents, schema, ["feed", "page"], "documents", "document").items():
+        w.overwrite(df if name != "documents" else documents.drop("document"), f"{dataset}/{name}")
+    roots, records, tags = (w.read_table(spark, f"{dataset}/documents{n}") for n in ("", "__records", "__records__tags"))
+    records = records.select("feed", "page", F.col("index").alias("records__index"), "trip_ref")
+    return tags.join(records, ["feed", "page", "records__index"]).join(roots, ["feed", "page"]).select(
+        "feed", "page", "fetched_at", F.col("records__index").alias("record_index"), "trip_ref",
+        F.col("index").alias("tag_index"), F.col("value").alias("tag"))
+
+
 def _run_tag() -> str:
     import uuid
     return uuid.uuid4().hex[:12]

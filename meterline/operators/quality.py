@@ -92,6 +92,29 @@ def check_relationships(df: DataFrame, target: str, col: str, parent: DataFrame,
     return _unpivot(orphans.agg(F.sum("n").alias("f0")), target, [col])
 
 
+def run_custom_checks(spark: SparkSession, tables: dict[str, str], checks: Sequence[tuple[str, str, int]]) -> DataFrame:
+    """Run callers' checks ``(name, query text, expected number)`` over stored tables; one row each.
+
+    Queries name the tables by the keys of ``tables``, which gives their locations, and return one
+    value; true counts as 1 and false as 0. A query that fails or gives NULL fails its check and no
+    other. Only queries can run, so no check changes a table; their views stay out of the caller's session.
+    """
+    from meterline.operators.writers import read_table
+    own = spark.newSession()
+    for name, path in tables.items():
+        read_table(own, path).createOrReplaceTempView(name)
+    results = []
+    for name, query, expected in checks:
+        try:
+            row = own.sql(f"SELECT * FROM (\n{query}\n)").first()
+            value = None if row is None else row[0]
+            results.append((name, None if value is None else int(value), expected, "pass" if value == expected else "fail"))
+        except Exception as error:  # whatever a caller's query does wrong
+            print(f"check {name} could not run: {str(error).splitlines()[0]}")
+            results.append((name, None, expected, "fail"))
+    return spark.createDataFrame(results, "check_name string, observed bigint, expected bigint, status string")
+
+
 def check_custom_sql(spark: SparkSession, sql: str, expected, params: dict | None = None,
                      name: str = "custom") -> DataFrame:
     """A scalar SQL query (named parameters bound safely) must return ``expected``."""

@@ -14,11 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions import composite_key, in_window
+from meterline.functions import composite_key, in_window, truncate_month
 from meterline.operators import writers as w
 from meterline.plans.interval import REPORT_COLUMNS, clean_trips, daily_trip_report
 
-DAY_COL = "pickup_date"
+DAY_COL, TRIP_MONTH = "pickup_date", "trip_month"
 
 # Declared checks of stored staging trips.
 STAGING_NOT_NULL = ["trip_id", "vendor_id", "tpep_pickup_datetime", "tpep_dropoff_datetime",
@@ -132,6 +132,58 @@ def interval_run(spark: SparkSession, landed: DataFrame, payments: DataFrame, st
     return RunResult(in_days, results)
 
 
+def refresh_late_extracts(spark: SparkSession, landed: DataFrame, payments: DataFrame, staging_path: str,
+                          report_path: str, since: str) -> DataFrame:
+    """Apply extracts that landed at or after ``since`` to staging trips and the daily report.
+
+    A late extract can correct any earlier day. The pickup days found in late rows, valid or not, are
+    rebuilt from all their landed rows; other days keep their files. Returns per touched day its
+    trips and their total before and after. Repeating the call changes nothing.
+    """
+    day = F.to_date("pickup_datetime")
+    late = landed.where(F.col("extracted_at") >= F.lit(since).cast("timestamp_ntz"))
+    touched = late.select(day.alias(DAY_COL)).distinct()
+    days = [r[0] for r in touched.collect()]
+    before = w.read_table(spark, staging_path)
+    if days:
+        span = F.col("pickup_datetime").between(*(F.lit(str(d)).cast("timestamp_ntz") for d in (min(days), max(days) + datetime.timedelta(days=1))))
+        fresh = clean_trips(landed.where(span & day.isin(days)), payments)
+        w.replace_partitions(spark, fresh.withColumn(DAY_COL, day), staging_path, DAY_COL, days)
+        staged = w.read_table(spark, staging_path).where(F.col(DAY_COL).isin(days))
+        w.replace_partitions(spark, daily_trip_report(staged.drop(DAY_COL)), report_path, DAY_COL, days)
+
+    def state(table: DataFrame | None, when: str) -> DataFrame:
+        rows = table if table is not None else fresh.withColumn(DAY_COL, day).limit(0)
+        return rows.where(F.col(DAY_COL).isin(days)).groupBy(DAY_COL).agg(
+            F.count("*").alias(f"trips_{when}"), F.sum("total_amount").alias(f"total_{when}"))
+
+    if not days:
+        return spark.createDataFrame([], f"{DAY_COL} date, trips_before bigint, trips_after bigint, total_before double, total_after double")
+    listed = spark.createDataFrame([(d,) for d in days], f"{DAY_COL} date")
+    return listed.join(state(before, "before"), DAY_COL, "left").join(state(w.read_table(spark, staging_path), "after"), DAY_COL, "left").select(
+        DAY_COL, *[F.coalesce(f"trips_{when}", F.lit(0)).alias(f"trips_{when}") for when in ("before", "after")], "total_before", "total_after")
+
+
+def merge_extract_months(spark: SparkSession, landed: DataFrame, payments: DataFrame, path: str) -> DataFrame:
+    """Merge landed extracts into a trip table, one version for each month of extraction.
+
+    Each version stays readable (``read_table(..., version=n)``). Returns per version the month and
+    how many trips it inserted, replaced and holds.
+    """
+    month = truncate_month("extracted_at")
+    changes = []
+    for (extracted,) in sorted(landed.select(month).distinct().collect()):
+        batch = clean_trips(landed.where(month == F.lit(extracted)), payments).withColumn(TRIP_MONTH, truncate_month("tpep_pickup_datetime")).persist()
+        stored = w.read_table(spark, path)
+        known = batch.limit(0) if stored is None else stored
+        same = batch.select("trip_id").join(known.select("trip_id"), "trip_id", "left_semi").count()
+        new = batch.count() - same
+        w.merge_upsert(spark, batch, path, ["trip_id"], TRIP_MONTH)
+        batch.unpersist()
+        changes.append((len(changes) + 1, extracted, new, same, new + (changes[-1][4] if changes else 0)))
+    return spark.createDataFrame(changes, "version int, extract_month date, inserted bigint, replaced bigint, trips bigint")
+
+
 def month_windows(start, end) -> list[tuple[datetime.datetime, datetime.datetime]]:
     """Consecutive calendar-month windows covering [start, end)."""
     s, e = _midnight(start), _midnight(end)

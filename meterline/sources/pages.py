@@ -156,20 +156,22 @@ def _flatten(prefix: str, dt: T.DataType, path: str) -> tuple[list, list]:
 
 def normalise(records: DataFrame, schema: T.StructType, id_cols: Sequence[str], name: str,
               record_col: str = "record", options: dict | None = None) -> dict[str, DataFrame]:
-    """Parse JSON records under ``schema`` into a root table and one child table per array field.
+    """Parse JSON records under ``schema`` into a root table and one child table per list, to any depth.
 
-    Missing fields and JSON nulls read NULL. Child tables carry ``id_cols`` and ``index``.
+    Missing fields and JSON nulls read NULL. Child tables, named ``<parent>__<list>``, carry
+    ``id_cols`` and ``index``, the row's place in its list. Tables below them also carry their
+    parents' places as ``<list>__index``, so each row joins its parent on these columns.
     """
-    parsed = records.select(*id_cols, F.from_json(F.col(record_col), schema, options or {}).alias("__r"))
-    leaves, arrays = _flatten("", schema, "__r")
-    tables = {name: parsed.select(*id_cols, *[F.col(p).alias(n.removeprefix("__r__")) for p, n in leaves])}
-    for child, path, elem in arrays:
-        child = child.removeprefix("__r__")
-        exploded = parsed.select(*id_cols, F.posexplode(F.col(path)).alias("index", "value"))
-        if isinstance(elem, T.StructType):
-            sub, _ = _flatten("", elem, "value")
-            exploded = exploded.select(*id_cols, F.col("index").cast("int"), *[F.col(p).alias(n) for p, n in sub])
-        else:
-            exploded = exploded.select(*id_cols, F.col("index").cast("int"), "value")
-        tables[f"{name}__{child}"] = exploded
+    tables: dict[str, DataFrame] = {}
+
+    def add(df: DataFrame, keys: list[str], table: str, own: str, path: str, kind: T.DataType) -> None:
+        leaves, lists = _flatten("", kind, path)
+        tables[table] = df.select(*keys, *[F.col(p).alias(n or "value") for p, n in leaves])
+        above = [f"{own}__index" if k == "index" else k for k in keys]
+        for child, where, element in lists:
+            child = child or "value"
+            rows = df.select(*[F.col(k).alias(n) for k, n in zip(keys, above)], F.posexplode(where).alias("index", "__value"))
+            add(rows.withColumn("index", F.col("index").cast("int")), [*above, "index"], f"{table}__{child}", child, "__value", element)
+
+    add(records.select(*id_cols, F.from_json(F.col(record_col), schema, options or {}).alias("__r")), list(id_cols), name, name, "__r", schema)
     return tables
