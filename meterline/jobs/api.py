@@ -65,7 +65,8 @@ def keyed_base_registry_load(spark: SparkSession, source: pg.PagedSource, feeds:
                              dataset: str) -> DataFrame:
     """Load the keyed base registry: one row per base, the value from the highest page kept,
     addresses in ``bases__addresses``. The dataset is replaced on every run."""
-    pages = pg.read_pages(spark, source, feeds, f"{dataset}/_pages_{_run_tag()}")
+    w.overwrite(spark.createDataFrame([], f"{pg.PAGE_SCHEMA}, records int, missing boolean"), f"{dataset}/_pages")  # earlier runs' pages
+    pages = pg.read_pages(spark, source, feeds, f"{dataset}/_pages")
     entries = pg.select_records(pages).withColumnRenamed("record_key", "base_num")
     latest = (entries.withColumn("__rn", F.row_number().over(
         Window.partitionBy("feed", "base_num").orderBy(F.col("page").desc(), F.col("position").desc())))
@@ -91,8 +92,3 @@ def nested_document_tables(spark: SparkSession, documents: DataFrame, dataset: s
     return tags.join(records, ["feed", "page", "records__index"]).join(roots, ["feed", "page"]).select(
         "feed", "page", "fetched_at", F.col("records__index").alias("record_index"), "trip_ref",
         F.col("index").alias("tag_index"), F.col("value").alias("tag"))
-
-
-def _run_tag() -> str:
-    import uuid
-    return uuid.uuid4().hex[:12]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,13 +60,13 @@ def partitioned_trip_table(spark: SparkSession, root: str, store: str | None = N
 
 def vendors_in_date_range(spark: SparkSession, root: str, d1: str = "2019-03-01", d2: str = "2019-03-15",
                           store: str | None = None) -> DataFrame:
-    """Distinct vendors with pickups dated d1..d2, read from the day-partitioned copy so only the
-    range's partitions are scanned. An existing copy under ``store`` is reused; otherwise only the
-    day-partitioned copy is written (no plain copy or catalog entry)."""
+    """Distinct vendors with pickups dated d1..d2, read from a table partitioned by day.
+
+    The range's days are loaded anew from the source first, so the answer is never older than it; other
+    days are neither read nor written."""
     store = store or fresh_location(spark, "yellow-tables")
-    by_day = f"{store}/by_day"
-    if not w.has_data(spark, by_day):
-        src = read_named(spark, root, "yellow_trips")
-        w.partition_cluster_write(src.withColumn(ld.DAY_COL, F.to_date("tpep_pickup_datetime")), ld.DAY_COL,
-                                  ["VendorID"], by_day)
+    by_day = f"{store}/range_by_day"
+    rows = ld.flat_in_date_range(read_named(spark, root, "yellow_trips"), "tpep_pickup_datetime", d1, d2)
+    days = [d.date() for d in pd.date_range(d1, d2)]
+    w.replace_partitions(spark, rows.withColumn(ld.DAY_COL, F.to_date("tpep_pickup_datetime")), by_day, ld.DAY_COL, days)
     return ld.in_date_range(spark, by_day, d1, d2).select("VendorID").distinct()

@@ -108,7 +108,7 @@ def interval_run(spark: SparkSession, root: str, start: str = INTERVAL_SPAN[0],
 
 def interval_check_suite(spark: SparkSession, root: str, start: str = INTERVAL_SPAN[0],
                          end: str = INTERVAL_SPAN[1], store: str | None = None) -> DataFrame:
-    """Refresh the window, then return the staging and report checks, one row per check."""
+    """Refresh the window, then return the lookup, staging and report checks, one row per check."""
     store = store or fresh_location(spark, "interval")
     landed, payments = read_named(spark, root, "landed_trips"), read_named(spark, root, "payment_lookup")
     ir.interval_run(spark, landed, payments, f"{store}/staging_trips", f"{store}/daily_report", start, end,
@@ -116,4 +116,4 @@ def interval_check_suite(spark: SparkSession, root: str, start: str = INTERVAL_S
     staged = ir.stored_window(spark, f"{store}/staging_trips", "pickup_datetime", start, end)
     report = w.read_table(spark, f"{store}/daily_report")
     report = report.where((F.col(ir.DAY_COL) >= F.lit(start).cast("date")) & (F.col(ir.DAY_COL) < F.lit(end).cast("date")))
-    return reduce(DataFrame.unionByName, [ir.staging_checks(staged.drop(ir.DAY_COL)), ir.report_checks(report)])
+    return reduce(DataFrame.unionByName, [ir.lookup_checks(payments), ir.staging_checks(staged.drop(ir.DAY_COL)), ir.report_checks(report)])

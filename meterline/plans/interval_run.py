@@ -76,6 +76,14 @@ def staging_checks(staging: DataFrame, threshold: float = 0.95) -> DataFrame:
     return _one_pass(staging, "staging_trips", rules)
 
 
+def lookup_checks(payments: DataFrame) -> DataFrame:
+    """The payment lookup's declared checks: a key in every row and once only, and a name."""
+    key, name = F.col("payment_type_id"), F.col("payment_type_name")
+    return _one_pass(payments, "payment_lookup", [
+        ("not_null", "payment_type_id", F.count_if(key.isNull())), ("unique", "payment_type_id", F.count(key) - F.count_distinct(key)),
+        ("not_null", "payment_type_name", F.count_if(name.isNull()))])
+
+
 def report_checks(report: DataFrame) -> DataFrame:
     """The daily report's declared checks in one pass: column checks, unique report keys and
     positive trip counts."""

@@ -191,7 +191,7 @@ def rows_per_day(spark: SparkSession, by_day: str) -> DataFrame:
 
 def in_date_range(spark: SparkSession, by_day: str, d1: str, d2: str) -> DataFrame:
     """Rows of the day-partitioned copy dated d1..d2; only those partitions are listed and read."""
-    return spark.read.parquet(by_day).where(F.col(DAY_COL).between(F.lit(d1).cast("date"), F.lit(d2).cast("date")))
+    return w.read_table(spark, by_day).where(F.col(DAY_COL).between(F.lit(d1).cast("date"), F.lit(d2).cast("date")))
 
 
 def flat_in_date_range(df: DataFrame, ts_col: str, d1: str, d2: str) -> DataFrame:

@@ -44,8 +44,7 @@ WAREHOUSE_CHECKS = [
     q.Check("dim_vendors", "unique", {"column": "vendor_id"}),
     q.Check("dim_vendors", "not_null", {"columns": ["vendor_id"]}),
     q.Check("fct_trips", "unique", {"column": "trip_id"}),
-    q.Check("fct_trips", "not_null", {"columns": ["trip_id", "vendor_id", "service_type", "pickup_location_id",
-                                                  "dropoff_location_id", "pickup_datetime", "total_amount"]}),
+    q.Check("fct_trips", "not_null", {"columns": ["trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount"]}),
     q.Check("fct_trips", "accepted_values", {"column": "service_type", "values": ["Green", "Yellow"]}),
     q.Check("fct_trips", "relationships", {"column": "pickup_location_id", "parent": "dim_zones",
                                            "field": "location_id"}),

@@ -57,7 +57,7 @@ def test_day_partitioned_copy_reads_only_the_range(spark, sf001, scratch):
     text = plan_text(df)
     assert "PartitionFilters: [isnotnull(pickup_date" in text
     assert ">= 2019-03-01" in text and "<= 2019-03-15" in text
-    scan = ld.in_date_range(spark, f"{scratch}/by_day", "2019-03-01", "2019-03-15")
+    scan = ld.in_date_range(spark, f"{scratch}/range_by_day", "2019-03-01", "2019-03-15")
     read = {r[0].split("/pickup_date=")[1].split("/")[0]
             for r in scan.select(F.col("_metadata.file_path")).distinct().collect()}
     assert len(read) == 15 and min(read) == "2019-03-01" and max(read) == "2019-03-15"
