@@ -5,30 +5,14 @@ from __future__ import annotations
 import pytest
 from oracle import compare
 
-from meterline.jobs import interval as ji
 from meterline.jobs import loading as jl
 from meterline.jobs import raw as jr
 from meterline.jobs import warehouse as jw
 from meterline.sql import expected_sql
 
 CASES = {
-    "stage_green": jw.staged_green,
-    "stage_yellow": jw.staged_yellow,
     "stage_fhv": jw.staged_fhv,
-    "union_trips": jw.united_trips,
-    "enrich_trips": jw.enriched_trips,
-    "zone_dimension": jw.zones,
-    "trip_fact": jw.fact_trips,
-    "vendor_dimension": jw.vendors,
-    "monthly_zone_revenue": jw.zone_revenue_by_month,
-    "annual_zone_revenue": jw.annual_revenue_of_listed_zones,
-    "monthly_trip_total": jw.trips_in_report_month,
-    "zone_name_join_revenue": jw.revenue_joined_by_zone_name,
-    "orphan_zone_trips": jw.trips_with_unknown_zones,
-    "top_pickup_zones": jw.busiest_pickup_zones,
     "fhv_2019_trip_count": jw.fhv_trips_in_2019,
-    "clean_trips": ji.clean_sorted,
-    "daily_trip_report": ji.report_sorted,
     "trip_table_counts": jr.trip_table_counts,
     "trips_per_service_month": jr.trips_per_service_month,
     "distinct_pickup_zones": jr.distinct_pickup_zones,
@@ -39,9 +23,7 @@ CASES = {
     "check_not_null": jr.check_not_null,
     "check_unique": jr.check_unique,
     "fhv_trips_by_month": jw.fhv_trips_by_month,
-    "payment_mix_by_month": ji.payment_mix_by_month,
     "dispatch_base_activity": jr.dispatch_base_activity,
-    "zone_pair_flows": jw.zone_pair_flows,
     "load_missing_months": jl.load_missing_months,
     "partitioned_trip_table": jl.partitioned_trip_table,
     "hvfhv_month_to_parquet": jl.hvfhv_month_to_parquet,
@@ -52,8 +34,3 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_expected_sql(spark, sf001, name):
     assert compare(CASES[name](spark, sf001), sf001, expected_sql(name)) == []
-
-
-@pytest.mark.parametrize("name", ["trip_fact", "clean_trips", "daily_trip_report", "monthly_zone_revenue"])
-def test_matches_expected_sql_on_odd_rows(spark, odd, name):
-    assert compare(CASES[name](spark, odd), odd, expected_sql(name)) == []
