@@ -70,15 +70,25 @@ def run_keys(hashes: np.ndarray, lang: str, longest: int, buckets: int) -> Itera
 
 def _hashed_runs(batches: Iterator[pa.RecordBatch], min_count: int, longest: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Keys and counts of runs, one row for each bucket; counts over ``min_count`` tell no more and are cut to it."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        keys, n = (np.concatenate(c) for c in zip(*held))
+        held.clear()
+        order = np.argsort(keys)
+        bucket = (keys[order] >> U(32)).astype(np.int64)
+        starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))[:len(keys)]
+        parts = [[part.tobytes() for part in np.split(c[order], starts[1:])][:len(starts)]
+                 for c in (keys.astype("<u4"), np.minimum(n, min_count).astype("<u2"))]
+        yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), *(pa.array(c, pa.binary()) for c in parts)], ["bucket", "keys", "n"])
+
     for lang, text in _blocks(batches):
         hashes = word_hashes(text)[0]
-        for keys, alive in run_keys(hashes, lang, longest, buckets):
-            key, n = np.unique(keys[alive], return_counts=True)
-            bucket = (key >> U(32)).astype(np.int64)
-            starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(key) else []
-            rows = [[part.tobytes() for part in np.split(c, starts[1:])] if len(key) else []
-                    for c in (key.astype("<u4"), np.minimum(n, min_count).astype("<u2"))]
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[starts], pa.int64()), *(pa.array(r, pa.binary()) for r in rows)], ["bucket", "keys", "n"])
+        held += [np.unique(keys[alive], return_counts=True) for keys, alive in run_keys(hashes, lang, longest, buckets)]
+        if sum(len(keys) for keys, _ in held) > 4 * _HELD:
+            yield from rows()
+    if held:
+        yield from rows()
 
 
 def _frequent_keys(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
@@ -170,7 +180,7 @@ def frequent_runs(texts: DataFrame, folder: str, min_count: int, longest: int) -
     An empty phrase has the number of all words.
     """
     spark = texts.sparkSession
-    buckets = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = spark.sparkContext.broadcast(frequency_sieve(texts, folder, min_count, longest - 1, buckets))
     edges = texts.mapInArrow(lambda batches: _edges(batches, shared.value, longest, buckets), "lang string, phrase string, n long")
     # All edges of a node meet in one place: their counts and the node's own need no further shuffle.
@@ -182,7 +192,10 @@ def frequent_runs(texts: DataFrame, folder: str, min_count: int, longest: int) -
         # count: by itself it would move before the shuffle, which all sizes share.
         whole = F.lit(True) if size == 1 else _prefix(size - 1) != F.col("phrase")
         found.append(level.where(F.when(whole, F.col("n")) >= min_count).select("lang", "phrase", F.lit(size).alias("size"), F.col("n").alias("f")))
-        level = (edges.groupBy("lang", "node") if size == longest else level.groupBy("lang", _prefix(size - 1).alias("node"))).agg(total)
+        if size == longest:  # the sum names the phrase, so that the shuffle keeps it and can be shared
+            level = edges.groupBy("lang", "node").agg(F.sum(F.when(F.col("phrase").isNotNull(), F.col("n"))).alias("n"))
+        else:
+            level = level.groupBy("lang", _prefix(size - 1).alias("node")).agg(total)
         level = level.withColumnRenamed("node", "phrase")
     return reduce(DataFrame.unionAll, found)
 
