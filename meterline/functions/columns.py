@@ -139,6 +139,15 @@ def base_code(c: Column | str) -> Column:
     return F.when(n.isNotNull(), F.concat(prefix, digits))
 
 
+def encode_base(text: str | None) -> str | None:
+    """``base_code`` as plain Python, for one base number."""
+    try:
+        n = int((text or "")[1:])
+    except ValueError:
+        return None
+    return f"{'e/' if n % 7 else 's/'}{n:03x}"
+
+
 def ratio(num: Column | str, den: Column | str) -> Column:
     """Floating-point quotient; NULL when the denominator is 0 or NULL."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))

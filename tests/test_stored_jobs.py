@@ -8,11 +8,13 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from meterline.jobs import api, pipelines
+from meterline.functions.columns import base_code, encode_base
+from meterline.jobs import api, files, pipelines
 from meterline.operators import writers as w
 from meterline.operators.quality import run_custom_checks
 from meterline.plans import interval_run as ir
 from meterline.plans.interval import CLEAN_COLUMNS, REPORT_COLUMNS, clean_trips, daily_trip_report
+from meterline.sources.caller_code import read_dispatches
 from meterline.sources.files import read_named
 
 YELLOW = ("VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RatecodeID,store_and_fwd_flag,"
@@ -52,14 +54,14 @@ def test_late_extracts_refresh_only_the_days_they_touch(spark, sf0001, scratch):
     w.write_new(early.withColumn(ir.DAY_COL, F.to_date("pickup_datetime")), staging, ir.DAY_COL)
     w.write_new(daily_trip_report(early), report, ir.DAY_COL)
 
-    def files() -> dict:
+    def stored_files() -> set:
         return {(r[0], r[1]) for r in w.read_table(spark, staging).select(ir.DAY_COL, F.input_file_name()).distinct().collect()}
 
-    before, trips = files(), early.groupBy(F.to_date("pickup_datetime")).count().collect()
+    before, trips = stored_files(), early.groupBy(F.to_date("pickup_datetime")).count().collect()
     got = {r.pickup_date: r for r in ir.refresh_late_extracts(spark, landed, payments, staging, report, since).collect()}
     late = {r[0] for r in landed.where(F.col("extracted_at") == F.lit(since).cast("timestamp_ntz")).select(F.to_date("pickup_datetime")).distinct().collect()}
     assert got.keys() == late and {d: n for d, n in trips if d in late} == {d: r.trips_before for d, r in got.items() if r.trips_before}
-    assert {f for f in before if f[0] not in late} == {f for f in files() if f[0] not in late}
+    assert {f for f in before if f[0] not in late} == {f for f in stored_files() if f[0] not in late}
     whole = clean_trips(landed, payments)
     assert w.read_table(spark, staging).select("trip_id").exceptAll(whole.select("trip_id")).isEmpty()
     assert w.read_table(spark, staging).count() == whole.count() == sum(r.trips_after for r in got.values()) + sum(n for d, n in trips if d not in late)
@@ -87,6 +89,31 @@ def _file(root: str, service: str, month: str, lines: list[str]) -> None:
         out.write("\n".join(lines) + "\n")
 
 
+def test_callers_code_loads_whole_files_only(spark, scratch):
+    header = "dispatching_base_num,pickup_datetime,dropOff_datetime"
+    _file(scratch, "fhv", "2019-01", [header, "B00014,2019-01-01 00:10:00,2019-01-01 01:00:00", "", " b13579 ,2019-03-31 02:30:00,", ",2019-01-01 00:10:00,"])
+    _file(scratch, "fhv", "2019-02", ["Pickup_datetime,dropoff_datetime,Dispatching_base_num", "2019-02-01 00:00:00,,b13579"])
+    _file(scratch, "fhv", "2019-03", [header, "B00001,2019-03-01 00:00:00,", "B00002,not a time,"])
+
+    def one_by_one(path):
+        """Yields a batch per row, so the broken file fails after its first one."""
+        return read_dispatches(path, rows=1)
+
+    for _ in range(2):
+        got = files.caller_code_load(spark, scratch, f"{scratch}/store", one_by_one).collect()
+    assert sorted((r.file_path[8:15], r.line_number, r.dispatching_base_num, r.base_code, str(r.pickup_datetime)) for r in got) == [
+        ("2019/01", 2, "B00014", "s/00e", "2019-01-01 00:10:00"), ("2019/01", 4, " b13579 ", None, "2019-03-31 02:30:00"),
+        ("2019/01", 5, None, None, "2019-01-01 00:10:00"), ("2019/02", 2, "b13579", "e/350b", "2019-02-01 00:00:00")]
+    (failed,) = w.read_table(spark, f"{scratch}/store/failed_files").collect()
+    assert "2019-03" in failed.path and "not a time" in failed.reason
+
+
+def test_the_python_encoder_equals_the_column_function(spark, sf0001):
+    bases = read_named(spark, sf0001, "fhv_trips").select("dispatching_base_num").distinct()
+    got = bases.select("dispatching_base_num", base_code("dispatching_base_num").alias("code")).collect()
+    assert len(got) > 10 and all(r.code == encode_base(r.dispatching_base_num) for r in got)
+
+
 def test_month_files_become_named_tables_and_revenue(spark, scratch):
     trip = "2,2020-01-05 10:00:00,2020-01-05 10:10:00,{n},1.5,1,N,1,2,1,{fare},0.5,0.5,1,0,0.3,12.3,2.5"
     _file(scratch, "yellow", "2020-01", [YELLOW, trip.format(n="1", fare="10"), "", trip.format(n="3", fare="8").replace("05 10:0", "06 11:0")])
