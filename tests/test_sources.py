@@ -63,7 +63,7 @@ def test_line_numbers_hold_across_splits_and_for_gzip_files(spark, tmp_path):
 
 def test_services_with_one_header_and_padded_numbers(spark, tmp_path):
     root = write_files(tmp_path, {"raw/fhv/2019/01/x.csv": "id,note\n 92, a \n", "raw/green/2019/01/x.csv": "id,note\n7,b\n"})
-    schemas = d.inferred_schemas(jf.csv_lines(spark, root))
+    schemas = d.inferred_schemas(jf.csv_lines(spark, root), root)
     assert set(schemas) == {"fhv", "green"} and schemas["fhv"]["id"].dataType == T.IntegerType()
     row = jf.union_drifting_files(spark, root).first()
     assert (row.id, row.note) == (92, " a ")
@@ -78,14 +78,24 @@ def test_raw_tables_follow_the_files_that_are_there(spark, tmp_path, scratch):
     assert [tuple(r) for r in jf.load_raw_service_tables(spark, later, scratch).collect()] == [("fhv", 2, 3)]
 
 
-def test_types_widen_across_files_and_unfilled_columns_are_text(spark, tmp_path):
+def test_types_widen_across_files_and_unfilled_columns_are_text(spark, tmp_path, scratch):
     root = write_files(tmp_path, FHV_FILES)
-    types = {r.column_name: r.type_name for r in d.infer_types(jf.csv_lines(spark, root)).collect()}
+    types = {r.column_name: r.type_name for r in jf.infer_csv_schema(spark, root, scratch).collect()}
     assert types["pulocationid"] == "double" and types["dolocationid"] == "double"
     assert types["pickup_datetime"] == "timestamp" and types["sr_flag"] == "string"
     assert types["dispatching_base_num"] == "string"
 
 
+def test_types_of_odd_values(spark, tmp_path, scratch):
+    """A column empty in one layout takes its type from the others; dates and flags are text."""
+    root = write_files(tmp_path, {
+        "raw/x/2019/01/one file.csv": "Code,day,flag,big,huge,at,mixed\n,2019-01-01,true,3000000000,99999999999999999999,2019-01-01 10:00:00,1\n",
+        "raw/x/2019/02/two.csv": "code,day,flag,big,huge,at,mixed\n5,2019-01-01,false,1,1,,2019-01-01 10:00:00\n"})
+    types = {r.column_name: r.type_name for r in jf.infer_csv_schema(spark, root, scratch).collect()}
+    assert types == {"code": "int", "day": "string", "flag": "string", "big": "bigint", "huge": "double", "at": "timestamp",
+                     "mixed": "string"}
+
+
 def test_drifting_files_unite_by_name(spark, tmp_path):
     root = write_files(tmp_path, FHV_FILES)
     rows = {r.line_number + (100 if "2020" in r.file_path else 0): r
