@@ -62,13 +62,25 @@ def trigram_codes(text: str | None) -> np.ndarray:
     return (line[:-2] << (_BITS * np.uint64(2))) | (line[1:-1] << _BITS) | line[2:]
 
 
-def trigram_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct trigrams of some texts and, per text, how often each occurs."""
+def trigram_counts(texts: list[str | None], most: int = 1 << 24) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For ranges of the texts: their distinct trigrams and, per text, how often each occurs.
+
+    A range is halved while its table has over ``most`` cells, so long texts in large alphabets stay
+    within bounded memory.
+    """
     codes = [trigram_codes(t) for t in texts]
-    distinct, back = np.unique(np.concatenate(codes), return_inverse=True)
-    owner = np.repeat(np.arange(len(texts)), [len(c) for c in codes])
-    counts = np.bincount(owner * max(len(distinct), 1) + back, minlength=len(texts) * len(distinct))
-    return distinct, counts.reshape(len(texts), len(distinct)).astype(np.float32)
+    ranges = [slice(0, len(texts))]
+    while ranges:
+        part = ranges.pop()
+        size = part.stop - part.start
+        distinct, back = np.unique(np.concatenate(codes[part]), return_inverse=True)
+        if size > 1 and size * len(distinct) > most:
+            middle = part.start + size // 2
+            ranges += [slice(middle, part.stop), slice(part.start, middle)]
+            continue
+        owner = np.repeat(np.arange(size), [len(c) for c in codes[part]])
+        counts = np.bincount(owner * max(len(distinct), 1) + back, minlength=size * len(distinct))
+        yield part, distinct, counts.reshape(size, len(distinct)).astype(np.float32)
 
 
 def profiles(counts: np.ndarray, distinct: np.ndarray, step: int = 8192) -> np.ndarray:
@@ -89,14 +101,15 @@ def fit_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for k in range(0, len(batch), 200):
-                part = batch.slice(k, 200)
-                langs = np.array(part.column(0).to_pylist(), object)
-                distinct, counts = trigram_counts(part.column(1).to_pylist())
-                counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
-                present = sorted(set(langs.tolist()))
-                by_lang = np.stack([counts[langs == name].sum(axis=0) for name in present])
-                for name, vector in zip(present, profiles(by_lang, distinct)):
-                    sums[name] = sums.get(name, 0) + vector.astype(np.float64)
+                block = batch.slice(k, 200)
+                all_langs = np.array(block.column(0).to_pylist(), object)
+                for part, distinct, counts in trigram_counts(block.column(1).to_pylist()):
+                    langs = all_langs[part]
+                    counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
+                    present = sorted(set(langs.tolist()))
+                    by_lang = np.stack([counts[langs == name].sum(axis=0) for name in present])
+                    for name, vector in zip(present, profiles(by_lang, distinct)):
+                        sums[name] = sums.get(name, 0) + vector.astype(np.float64)
         if sums:
             yield pa.RecordBatch.from_arrays([pa.array(sums), pa.array([v.tolist() for v in sums.values()])], ["lang", "vector"])
 
@@ -113,21 +126,22 @@ def fit_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
 def identify_languages(docs: DataFrame, languages: list[str], prototypes: np.ndarray) -> DataFrame:
     """``doc_id``, ``lang_pred`` and the winning cosine as ``score`` (0 to 1) for each row.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text if no language was learned.
+    A text that is null or has no letter gets ``und`` and 0, as does every text if no language was
+    learned. Of languages with equal cosines the first by name wins.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, len(batch), 200):
-                part = batch.slice(k, 200)
-                distinct, counts = trigram_counts(part.column(1).to_pylist())
-                vectors = profiles(counts, distinct)
-                norms = np.linalg.norm(vectors, axis=1)
-                known = (counts.sum(axis=1) > 0) & (len(languages) > 0)
-                cosines = vectors @ prototypes.T / np.where(norms > 0, norms, 1)[:, None] if languages else np.zeros((len(part), 1))
-                names = [languages[b] if ok else UNKNOWN for b, ok in zip(cosines.argmax(axis=1).tolist(), known.tolist())]
-                score = np.where(known, np.clip(cosines.max(axis=1), 0, 1), 0).astype(np.float64)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names, pa.string()), pa.array(score)],
-                                                 ["doc_id", "lang_pred", "score"])
+                block = batch.slice(k, 200)
+                for part, distinct, counts in trigram_counts(block.column(1).to_pylist()):
+                    vectors = profiles(counts, distinct)
+                    norms = np.linalg.norm(vectors, axis=1)
+                    known = (counts.sum(axis=1) > 0) & (len(languages) > 0)
+                    cosines = vectors @ prototypes.T / np.where(norms > 0, norms, 1)[:, None] if languages else np.zeros((len(counts), 1))
+                    names = [languages[b] if ok else UNKNOWN for b, ok in zip(cosines.argmax(axis=1).tolist(), known.tolist())]
+                    score = np.where(known, np.clip(cosines.max(axis=1), 0, 1), 0).astype(np.float64)
+                    yield pa.RecordBatch.from_arrays([block.column(0).slice(part.start, len(counts)), pa.array(names, pa.string()), pa.array(score)],
+                                                     ["doc_id", "lang_pred", "score"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(run, "doc_id long, lang_pred string, score double"))

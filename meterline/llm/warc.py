@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,22 +25,27 @@ from pyspark.sql import functions as F
 from meterline.llm.storage import stored
 
 MAGIC = b"WARC/1.1\r\n"
-_MAX_HEAD = 1 << 16
+_AHEAD = 1 << 16  # bytes read beyond a split for its last record's head; longer heads are read on
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
-_FIELD = re.compile(rb"^([A-Za-z-]+): ?(.*?)\r?$", re.M)
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_FIELD = re.compile(rb"([A-Za-z-]+): ?([^\r\n]*)\r\n")
+_HEAD = re.compile(rb"WARC/1\.1\r\n((?:[A-Za-z-]+:[^\r\n]*+\r\n)++)\r\n")
+_CUT_HEAD = re.compile(rb"WARC/1\.1\r\n(?:[A-Za-z-]+:[^\r\n]*+\r\n)*+(?:[A-Za-z-]*|[A-Za-z-]+:[^\r\n]*+\r?|\r)\Z")
 RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
            "payload_digest string, payload binary")
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None, date: str) -> bytes:
     """One record. With ``original`` it is a revisit, which keeps the payload's length and digest only."""
     fields = {
         "WARC-Type": "revisit" if original is not None else "response",
         "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
+        "WARC-Date": date,
         "WARC-Target-URI": quote(url, safe=":/?#[]@!$&'()*+,;=%~") if url is not None else None,
         "WARC-Payload-Digest": f"sha1:{digest}",
         "WARC-Payload-Length": len(payload),
         "WARC-Refers-To": f"<urn:page:{original}>" if original is not None else None,
+        "WARC-Profile": _SAME_PAYLOAD if original is not None else None,
         "Content-Type": "application/http; msgtype=response",
     }
     block = _HTTP if original is not None else _HTTP + payload
@@ -48,13 +54,23 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, or
 
 
 def parse_head(data: bytes, at: int) -> tuple[dict[bytes, bytes], int, int] | None:
-    """Fields, start of the block and start of the next record; None if no record head is there."""
-    end = data.find(b"\r\n\r\n", at, at + _MAX_HEAD)
-    if end < 0 or not data.startswith(MAGIC, at):
-        return None
-    fields = dict(_FIELD.findall(data[at:end]))
+    """Fields, start of the block and start of the next record; None if no whole record head is there."""
+    head = _HEAD.match(data, at)
+    fields = dict(_FIELD.findall(head[1])) if head else {}
     length = fields.get(b"Content-Length", b"")
-    return (fields, end + 4, end + 8 + int(length)) if length.isdigit() and len(length) < 19 else None
+    return (fields, head.end(), head.end() + 4 + int(length)) if length.isdigit() and len(length) < 19 else None
+
+
+def read_split(source: pa.NativeFile, begin: int, size: int) -> bytes:
+    """``size`` bytes from ``begin`` on, and as much more as the last record head that starts there needs."""
+    source.seek(begin)
+    data = source.read(size + _AHEAD)
+    while (last := data.rfind(MAGIC, 0, size + len(MAGIC) - 1)) >= 0 and _CUT_HEAD.match(data, last):
+        more = source.read(len(data))
+        if not more:
+            break
+        data += more
+    return data
 
 
 def exits(data: bytes, begin: int, size: int) -> list[tuple[int, int]]:
@@ -73,14 +89,17 @@ def exits(data: bytes, begin: int, size: int) -> list[tuple[int, int]]:
     return [(begin + k, v) for k, v in found.items()]
 
 
-def write_archives(pages: DataFrame, folder: str, min_bytes: int = 1000, file_bytes: int = 256 << 20) -> None:
+def write_archives(pages: DataFrame, folder: str, min_bytes: int = 1000, file_bytes: int = 256 << 20,
+                   captured: datetime | None = None) -> None:
     """One record per row of ``pages`` (page_id, url, html), in archives of about ``file_bytes``.
 
     The payload is the html in UTF-8, empty for null. Of equal payloads with ``min_bytes`` or more,
     the largest ``page_id`` (all rows that have it) is the response and the others revisit it; rows
-    without page_id come last. ``folder`` is a URI that all executors share; its list of files
+    without page_id come last. ``captured`` is the records' date in UTC, by default the time of the
+    call. ``folder`` is a URI that all executors share; its list of files
     names only those of task attempts that succeeded.
     """
+    date = (captured or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = (pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                          F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
             .withColumn("digest", F.sha1("payload")))
@@ -98,7 +117,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 1000, file_by
                 if out is None:
                     name = f"pages-{context.partitionId():06d}-{len(files):04d}-{context.taskAttemptId()}.warc"
                     out, size = store.open_output_stream(f"{root}/{name}"), 0
-                data = record(*row)
+                data = record(*row, date)
                 out.write(data)
                 size += len(data)
                 if size >= file_bytes:
@@ -125,8 +144,7 @@ def record_starts(spark: SparkSession, folder: str, split_bytes: int) -> DataFra
             for row in batch.to_pylist():
                 size = min(split_bytes, row["size"] - row["begin"])
                 with store.open_input_file(f"{root}/{row['name']}") as source:
-                    source.seek(row["begin"])
-                    found = exits(source.read(size + _MAX_HEAD), row["begin"], size)
+                    found = exits(read_split(source, row["begin"], size), row["begin"], size)
                 yield pa.RecordBatch.from_arrays([pa.array([row["name"]] * len(found), pa.string()),
                                                   *(pa.array([f[k] for f in found], pa.int64()) for k in (0, 1))],
                                                  ["name", "at", "next"])
@@ -166,8 +184,7 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 16 << 20)
                 end, rows, held = (row["at"] // split_bytes + 1) * split_bytes, [], 0
                 with store.open_input_file(f"{root}/{row['name']}") as source:
                     at, last = row["at"], source.size()
-                    source.seek(at)
-                    data, base = source.read(max(0, min(end, last) - at) + _MAX_HEAD), at
+                    data, base = read_split(source, at, max(0, min(end, last) - at)), at
                     while at < min(end, last):
                         head = parse_head(data, at - base)
                         if head[2] > len(data):  # the last record reaches beyond the split
