@@ -33,6 +33,7 @@ from meterline.llm.words import U, mix, shingle_set
 _HELD_KEYS = 1_000_000  # in a worker, before they are sent
 _FILTER_BITS = 23
 _BROADCAST_BYTES = 32 << 20
+_SKETCH_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -372,20 +373,45 @@ class _Join:
         """Pairs of unconnected sets that may be similar but share common keys only.
 
         Such sets share at least as many common keys as either surely has in common with a partner,
-        so of each set's common keys the rarest ones suffice: all but that number, and one more. For
-        each key, sets outside its largest component meet the others.
+        and only keys that lie in several components count. So the rarest of these suffice, on both
+        sides: all but that number, and one more. For each key, sets outside its largest component
+        meet the others, and pairs whose sketches differ too much never leave the join.
         """
         members = stored(found.where("kind = 'common'").select(F.col("a").alias("ref"), F.col("b").alias("key")).join(weak, "ref")
                          .withColumn("name", F.expr("ref & ~1L")).join(self.parts.withColumnRenamed("node", "name"), "name", "left")
-                         .select("ref", "name", "key", "hot", "sure", F.coalesce("component", "name").alias("part")), f"{self.folder}/rest")
+                         .select("ref", "name", "key", "sure", F.coalesce("component", "name").alias("part")), f"{self.folder}/rest")
         sizes = members.groupBy("key", "part").agg(F.count("*").alias("n"))
         main = sizes.groupBy("key").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.sum("n").alias("size"),
                                         F.count("*").alias("parts")).where("parts > 1")
-        rarest = F.row_number().over(Window.partitionBy("ref").orderBy("size", "key"))
-        others = members.join(main, "key").withColumn("rank", rarest).where("(sure <= 0 OR rank <= hot - sure + 1) AND part <> main")
-        return others.select("key", F.col("name").alias("a"), F.col("part").alias("pa")).join(
-            members.select("key", F.col("name").alias("b"), F.col("part").alias("pb")), "key").where("pa <> pb").select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        own = Window.partitionBy("ref")
+        rarest = (members.join(main, "key").withColumn("rank", F.row_number().over(own.orderBy("size", "key")))
+                  .withColumn("keys", F.count("*").over(own)).where("rank <= keys - greatest(sure, 1) + 1"))
+        rarest = stored(rarest.select("ref", "name", "key", "part", "main"), f"{self.folder}/rarest")
+        sketched = rarest.join(self._sketches(rarest.select("name").distinct()), "name")
+        x, y = sketched.where("part <> main").alias("x"), sketched.alias("y")
+        differ = " + ".join(f"bit_count(x.bits{k} ^ y.bits{k})" for k in range(_SKETCH_WORDS))
+        percent = self.limit.percent
+        near = F.expr(f"x.part <> y.part AND x.ref & y.ref & 1 = 0 AND 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size) "
+                      f"AND {100 + percent} * ({differ}) <= {100 - percent} * (x.size + y.size)")
+        return x.join(y, (F.col("x.key") == F.col("y.key")) & near).select(
+            F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b")).distinct()
+
+    def _sketches(self, names: DataFrame) -> DataFrame:
+        """``size`` of the named sets and, for each bit of a sketch, whether an odd number of shingles falls on it.
+
+        Shingles that two sets share cancel out, so sketches differ in no more bits than the sets in shingles.
+        """
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sets = [np.frombuffer(s, U) for s in batch.column(1).to_pylist()]
+                odd = [np.bincount((mix(s) % U(64 * _SKETCH_WORDS)).astype(np.int64), minlength=64 * _SKETCH_WORDS) & 1 for s in sets]
+                bits = np.packbits(np.array(odd, np.uint8).reshape(len(sets), -1), axis=1).view(np.int64).reshape(-1, _SKETCH_WORDS)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, bits.T.copy())],
+                                                 ["name", "size", *(f"bits{k}" for k in range(_SKETCH_WORDS))])
+
+        words = ", ".join(f"bits{k} long" for k in range(_SKETCH_WORDS))
+        return stored(self.sets.select("name", "shingles").join(names, "name", "left_semi").mapInArrow(run, f"name long, size long, {words}"),
+                      f"{self.folder}/sketches")
 
 
 def similar_groups(docs: DataFrame, folder: str, percent: int = 75, common: int = 12) -> DataFrame:
