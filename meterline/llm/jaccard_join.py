@@ -23,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.components import connected_components
@@ -234,8 +234,32 @@ def _shared_keys(keys: DataFrame, common: int) -> DataFrame:
     return keys.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(run, _SHARED)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, limit: Threshold) -> DataFrame:
-    """The pairs whose sets are similar enough."""
+def _sketches(sets: DataFrame) -> DataFrame:
+    """``size`` of each set and, for each bit of a sketch, whether an odd number of shingles falls on it.
+
+    Shingles that two sets share cancel out, so sketches differ in no more bits than the sets in shingles.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [np.frombuffer(s, U) for s in batch.column(1).to_pylist()]
+            odd = [np.bincount((mix(s) % U(64 * _SKETCH_WORDS)).astype(np.int64), minlength=64 * _SKETCH_WORDS) & 1 for s in held]
+            bits = np.packbits(np.array(odd, np.uint8).reshape(len(held), -1), axis=1).view(np.int64).reshape(-1, _SKETCH_WORDS)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in held], pa.int64()), *map(pa.array, bits.T.copy())],
+                                             ["name", "size", *(f"bits{k}" for k in range(_SKETCH_WORDS))])
+
+    words = ", ".join(f"bits{k} long" for k in range(_SKETCH_WORDS))
+    return sets.select("name", "shingles").mapInArrow(run, f"name long, size long, {words}")
+
+
+def _may_be_similar(x: str, y: str, limit: Threshold) -> Column:
+    """False if the sketches of ``x`` and ``y``, two sides of a join, rule out that their sets are similar."""
+    differ = " + ".join(f"bit_count({x}.bits{k} ^ {y}.bits{k})" for k in range(_SKETCH_WORDS))
+    return F.expr(f"100 * least({x}.size, {y}.size) >= {limit.percent} * greatest({x}.size, {y}.size) "
+                  f"AND {100 + limit.percent} * ({differ}) <= {100 - limit.percent} * ({x}.size + {y}.size)")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, limit: Threshold) -> DataFrame:
+    """The pairs whose sets are similar enough. Sketches spare most others the way of whole sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -252,6 +276,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, limit: Threshold) -> DataFrame:
     held = F.broadcast(sets) if size <= _BROADCAST_BYTES else sets
     left = held.select(F.col("name").alias("a"), F.col("shingles").alias("x"))
     right = held.select(F.col("name").alias("b"), F.col("shingles").alias("y"))
+    x, y = sketches.alias("x"), sketches.alias("y")
+    pairs = (pairs.join(x, F.col("a") == F.col("x.name")).join(y, (F.col("b") == F.col("y.name")) & _may_be_similar("x", "y", limit))
+             .select("a", "b"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
@@ -261,7 +288,7 @@ class _Join:
     def __init__(self, docs: DataFrame, folder: str, limit: Threshold, common: int):
         self.spark, self.folder, self.limit, self.common = docs.sparkSession, folder, limit, common
         self.texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-        self.sets = self.parts = None
+        self.sets = self.sketches = self.parts = None
         self.rounds = 0
 
     def measured(self) -> DataFrame:
@@ -323,7 +350,7 @@ class _Join:
                      .join(of.select(F.col("node").alias("b"), F.col("component").alias("cb")), "b", "left")
                      .where("coalesce(ca, a) <> coalesce(cb, b)").select("a", "b"))
         sets = self.sets if among is None else stored(self.sets.join(among, "name", "left_semi"), f"{self.folder}/sets-{self.rounds}")
-        new = stored(_similar(pairs.select("a", "b").distinct(), sets, self.limit), f"{self.folder}/links-{self.rounds}")
+        new = stored(_similar(pairs.select("a", "b").distinct(), sets, self.sketches, self.limit), f"{self.folder}/links-{self.rounds}")
         if self.parts is not None and new.isEmpty():
             return
         # A component is as well connected by links to its smallest member as by those that made it.
@@ -349,6 +376,7 @@ class _Join:
         weak = stored(weak.select(F.expr("ref & ~1L").alias("name")).distinct(), f"{self.folder}/weak")
         ends = candidates.select(F.explode(F.array("a", "b")).alias("name")).unionAll(weak).distinct()
         self.sets = stored(self.sets_of(stored(ends, f"{self.folder}/ends"), docs), f"{self.folder}/sets")
+        self.sketches = stored(_sketches(self.sets), f"{self.folder}/sketches")
 
         # First each set's likeliest partner and the stars: these connect most groups.
         best = candidates.where("n > 0").groupBy("a").agg(F.max_by("b", "n").alias("b"))
@@ -387,32 +415,12 @@ class _Join:
         rarest = (members.join(main, "key").withColumn("rank", F.row_number().over(own.orderBy("size", "key")))
                   .withColumn("keys", F.count("*").over(own)).where("rank <= keys - greatest(sure, 1) + 1"))
         rarest = stored(rarest.select("ref", "name", "key", "part", "main"), f"{self.folder}/rarest")
-        sketched = rarest.join(self._sketches(rarest.select("name").distinct()), "name")
+        sketched = rarest.join(self.sketches, "name")
         x, y = sketched.where("part <> main").alias("x"), sketched.alias("y")
-        differ = " + ".join(f"bit_count(x.bits{k} ^ y.bits{k})" for k in range(_SKETCH_WORDS))
-        percent = self.limit.percent
-        near = F.expr(f"x.part <> y.part AND x.ref & y.ref & 1 = 0 AND 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size) "
-                      f"AND {100 + percent} * ({differ}) <= {100 - percent} * (x.size + y.size)")
+        near = F.expr("x.part <> y.part AND x.ref & y.ref & 1 = 0") & _may_be_similar("x", "y", self.limit)
         return x.join(y, (F.col("x.key") == F.col("y.key")) & near).select(
             F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b")).distinct()
 
-    def _sketches(self, names: DataFrame) -> DataFrame:
-        """``size`` of the named sets and, for each bit of a sketch, whether an odd number of shingles falls on it.
-
-        Shingles that two sets share cancel out, so sketches differ in no more bits than the sets in shingles.
-        """
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sets = [np.frombuffer(s, U) for s in batch.column(1).to_pylist()]
-                odd = [np.bincount((mix(s) % U(64 * _SKETCH_WORDS)).astype(np.int64), minlength=64 * _SKETCH_WORDS) & 1 for s in sets]
-                bits = np.packbits(np.array(odd, np.uint8).reshape(len(sets), -1), axis=1).view(np.int64).reshape(-1, _SKETCH_WORDS)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, bits.T.copy())],
-                                                 ["name", "size", *(f"bits{k}" for k in range(_SKETCH_WORDS))])
-
-        words = ", ".join(f"bits{k} long" for k in range(_SKETCH_WORDS))
-        return stored(self.sets.select("name", "shingles").join(names, "name", "left_semi").mapInArrow(run, f"name long, size long, {words}"),
-                      f"{self.folder}/sketches")
-
 
 def similar_groups(docs: DataFrame, folder: str, percent: int = 75, common: int = 12) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
