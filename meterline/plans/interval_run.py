@@ -16,9 +16,19 @@ from pyspark.sql import functions as F
 
 from meterline.functions import composite_key, in_window, truncate_month
 from meterline.operators import writers as w
-from meterline.plans.interval import REPORT_COLUMNS, clean_trips, daily_trip_report
-
-DAY_COL, TRIP_MONTH = "pickup_date", "trip_month"
+from meterline.operators.transforms import dedup_keep_first
+from meterline.plans.interval import (
+    REPORT_COLUMNS,
+    TRIP_KEYS,
+    clean_trips,
+    daily_trip_report,
+    latest_extract_order,
+    shape_clean,
+    valid_landed,
+)
+from meterline.session import fresh_location
+
+DAY_COL, TRIP_MONTH, EXTRACT_MONTH = "pickup_date", "trip_month", "extract_month"
 
 # Declared checks of stored staging trips.
 STAGING_NOT_NULL = ["trip_id", "vendor_id", "tpep_pickup_datetime", "tpep_dropoff_datetime",
@@ -179,16 +189,21 @@ def merge_extract_months(spark: SparkSession, landed: DataFrame, payments: DataF
     how many trips it inserted, replaced and holds.
     """
     month = truncate_month("extracted_at")
-    changes = []
+    # All months are cleaned in one pass and stored apart, so that a merge reads its own month only.
+    valid = valid_landed(landed).withColumn(EXTRACT_MONTH, month)
+    latest = dedup_keep_first(valid, [EXTRACT_MONTH, *TRIP_KEYS], latest_extract_order())
+    extracts = fresh_location(spark, "extract-months")
+    w.write_new(shape_clean(latest, payments).withColumn(EXTRACT_MONTH, month), extracts, EXTRACT_MONTH)
+    cleaned = w.read_table(spark, extracts)
+    stored = w.read_table(spark, path)
+    changes, trips = [], 0 if stored is None else stored.count()
     for (extracted,) in sorted(landed.select(month).distinct().collect()):
-        batch = clean_trips(landed.where(month == F.lit(extracted)), payments).withColumn(TRIP_MONTH, truncate_month("tpep_pickup_datetime")).persist()
-        stored = w.read_table(spark, path)
-        known = batch.limit(0) if stored is None else stored
-        same = batch.select("trip_id").join(known.select("trip_id"), "trip_id", "left_semi").count()
-        new = batch.count() - same
-        w.merge_upsert(spark, batch, path, ["trip_id"], TRIP_MONTH)
-        batch.unpersist()
-        changes.append((len(changes) + 1, extracted, new, same, new + (changes[-1][4] if changes else 0)))
+        batch = cleaned.where(F.col(EXTRACT_MONTH) == F.lit(extracted)).drop(EXTRACT_MONTH)
+        # A trip's id holds its pickup time: equal ids lie in one month.
+        w.merge_upsert(spark, batch.withColumn(TRIP_MONTH, truncate_month("tpep_pickup_datetime")), path, ["trip_id", TRIP_MONTH], TRIP_MONTH)
+        before, trips = trips, w.read_table(spark, path).count()
+        new = trips - before
+        changes.append((len(changes) + 1, extracted, new, batch.count() - new, trips))
     return spark.createDataFrame(changes, "version int, extract_month date, inserted bigint, replaced bigint, trips bigint")
 
 

@@ -176,3 +176,11 @@ def test_files_of_an_unfinished_first_write_are_no_table(spark, scratch):
     path = f"{scratch}/t"
     spark.range(3).write.parquet(f"{path}/_temporary/0/part")
     assert w.read_table(spark, path) is None
+
+
+def test_merge_with_the_partition_in_its_key_reads_no_other_partition(spark, scratch):
+    w.write_new(spark.createDataFrame([(1, "a", "old"), (2, "b", "old")], "id int, part string, v string"), scratch, "part")
+    batch = spark.createDataFrame([(1, "a", "new"), (3, "a", "new")], "id int, part string, v string")
+    assert w._affected_partitions(None, batch, ["id", "part"], "part") == ["a"]
+    w.merge_upsert(spark, batch, scratch, ["id", "part"], "part")
+    assert sorted(tuple(r) for r in w.read_table(spark, scratch).select("id", "part", "v").collect()) == [(1, "a", "new"), (2, "b", "old"), (3, "a", "new")]
