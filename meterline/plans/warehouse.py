@@ -161,6 +161,14 @@ def union_trips(green: DataFrame, yellow: DataFrame) -> DataFrame:
     return g.select(*UNION_COLUMNS).unionByName(y.select(*UNION_COLUMNS))
 
 
+def in_time_order(trips: DataFrame) -> DataFrame:
+    """The trips dealt out by ranges of pickup time.
+
+    ``enrich_trips`` then needs no shuffle of its own, and its trips can be stored by month as they lie.
+    """
+    return trips.repartitionByRange("pickup_datetime")
+
+
 def enrich_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
     """Add ``trip_id`` and the payment description, keeping one row per trip.
 

@@ -132,11 +132,12 @@ def rebuild_marts(spark: SparkSession, root: str) -> None:
     w.overwrite(wh.monthly_zone_revenue(fact), table_location(root, "fct_monthly_zone_revenue"))
 
 
-def full_refresh_fact(spark: SparkSession, fact: DataFrame, root: str) -> DataFrame:
+def full_refresh_fact(spark: SparkSession, fact: DataFrame, root: str, in_time_order: bool = False) -> DataFrame:
     """Replace the stored fact from scratch: stored rows, extra columns and the high-water
-    state are discarded. ``fact`` must be computed from the raw inputs, not from the store."""
+    state are discarded. ``fact`` must be computed from the raw inputs, not from the store.
+    Trips that come from ``warehouse.in_time_order`` are stored without another shuffle if the call says so."""
     q.enforce_contract(fact, wh.FACT_SCHEMA)
-    w.overwrite(_with_partition(fact), table_location(root, "fct_trips"), FACT_PARTITION)
+    w.overwrite(_with_partition(fact), table_location(root, "fct_trips"), FACT_PARTITION, as_dealt=in_time_order)
     return stored_fact(spark, root)
 
 

@@ -79,3 +79,15 @@ def test_unreadable_ehail_fee_text_fails_staging(spark):
     bad = good[:14] + ("n/a",) + good[15:]
     with pytest.raises(Exception):
         wh.stage_green(spark.createDataFrame([bad], cols)).collect()
+
+
+def test_trips_in_time_order_are_stored_with_one_shuffle(spark, sf0001, scratch):
+    raw = jp.raw_inputs(spark, sf0001)
+    united = wh.union_trips(wh.stage_green(raw.green), wh.stage_yellow(raw.yellow))
+    zones = wh.zone_dimension(raw.zones)
+    fact = wh.trip_fact(wh.enrich_trips(wh.in_time_order(united), raw.payments), zones)
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+    stored = wb.full_refresh_fact(spark, fact, scratch, in_time_order=True)
+    want = wh.trip_fact(wh.enrich_trips(united, raw.payments), zones)
+    assert stored.exceptAll(want).isEmpty() and want.exceptAll(stored).isEmpty()
