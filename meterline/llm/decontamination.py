@@ -1,7 +1,7 @@
 """Find benchmark passages in documents, also changed ones, by latent semantic search.
 
 Passages are TF-IDF vectors over the benchmark's own words. A randomised singular value
-decomposition of sampled passages gives a small space in which overlapping windows of every
+decomposition of all passages gives a small space in which overlapping windows of every
 document are compared with every benchmark item by cosine. What is close is then checked word by
 word: by the longest common subsequence and by whether the item's answer occurs.
 """
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterline.llm.licenses import plain
+from meterline.llm.storage import stored
+from meterline.session import fresh_location
 
 #: Window lengths in words; an item is looked for with the longest that it fills, or else the first.
 WINDOWS = (16, 32, 64, 128)
@@ -73,94 +75,104 @@ class Items:
         return np.fromiter(map(self.vocabulary.get, words, repeat(len(self.vocabulary))), np.int64, len(words))
 
 
-def document_frequencies(texts: DataFrame, items: Items) -> tuple[np.ndarray, int]:
+def encode(texts: DataFrame, items: Items) -> DataFrame:
+    """The vocabulary numbers of every text's words, as packed whole numbers."""
+    kind = np.min_scalar_type(len(items.vocabulary))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = [items.codes(plain_words(text)).astype(kind).tobytes() for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(codes, pa.binary())], ["codes"])
+
+    return texts.mapInArrow(run, "codes binary")
+
+
+def document_frequencies(encoded: DataFrame, items: Items) -> tuple[np.ndarray, int]:
     """In how many of all documents each vocabulary word occurs, and the number of documents."""
     size = len(items.vocabulary)
+    kind = np.min_scalar_type(size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size + 2, np.int64)
         for batch in batches:
-            for text in batch.column(1).to_pylist():
-                counts[np.unique(items.codes(plain_words(text)))] += 1
+            for codes in batch.column(0).to_pylist():
+                counts[np.unique(np.frombuffer(codes, kind))] += 1
             counts[size + 1] += len(batch)
         word = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(counts[word])], ["word", "n"])
 
-    rows = texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n")).collect()
+    rows = encoded.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n")).collect()
     counts = np.zeros(size + 2, np.int64)
     for word, n in rows:
         counts[word] = n
     return counts[:size], int(counts[size + 1])
 
 
-def fit_space(texts: DataFrame, items: Items, weights: np.ndarray, rank: int, sample_docs: int, seed: int = 7) -> np.ndarray:
-    """Word vectors of the latent space (vocabulary x rank), from the items and sampled passages.
+def fit_space(encoded: DataFrame, items: Items, weights: np.ndarray, rank: int, seed: int = 7) -> np.ndarray:
+    """Word vectors of the latent space (vocabulary x rank), from the items and the passages of all texts.
 
-    The sample is the ``sample_docs`` documents with the smallest hashes of their ids. Tasks
-    multiply their passages with a thin matrix and return its products per word, which Spark adds up.
+    Tasks multiply their passages with a thin random matrix and return its products per word, which
+    Spark adds up. One such pass gives the space (Nystroem's method).
     """
     size = len(items.vocabulary)
+    kind = np.min_scalar_type(size)
     width = min(size, rank + 16)
-    chosen = texts.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
-    passages = texts.join(F.broadcast(chosen), "doc_id", "left_semi")  # bounded by sample_docs
-
-    def rows_of(words: list[bytes], length: int) -> np.ndarray:
-        codes = items.codes(words)
-        starts = range(0, max(1, len(codes) - length // 2), length)
-        out = np.zeros((len(starts), size + 1), np.float32)
-        for k, s in enumerate(starts):
-            out[k] = np.bincount(codes[s:s + length], minlength=size + 1)
-        out = out[:, :size] * weights[:size]
-        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    thin = np.random.default_rng(seed).standard_normal((size, width)).astype(np.float32)
 
-    own = np.vstack([rows_of(w, len(w)) for w in items.words])
+    def vectors_of(codes: np.ndarray, passage: np.ndarray, count: int) -> np.ndarray:
+        """One weighted word vector of length 1 for each passage."""
+        out = np.bincount(passage * (size + 1) + codes, minlength=count * (size + 1)).reshape(count, size + 1)[:, :size]
+        out = out.astype(np.float32) * weights[:size]
+        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         """Passages of all texts, a few hundred at a time; a rest of under half a passage is none."""
-        held, count = [], 0
+        codes, places, count = [], [], 0
         for batch in batches:
-            for text in batch.column(1).to_pylist():
-                words = plain_words(text)
-                for k in range(0, max(1, len(words) - 32), 64 * 256):
-                    held.append(rows_of(words[k:k + 64 * 256], 64))
-                    count += len(held[-1])
+            for packed in batch.column(0).to_pylist():
+                text = np.frombuffer(packed, kind)
+                passages = len(range(0, max(1, len(text) - 32), 64))
+                for k in range(0, passages, 256):
+                    part = text[64 * k:64 * min(k + 256, passages)]
+                    codes.append(part)
+                    places.append(count + np.arange(len(part)) // 64)
+                    count += min(256, passages - k)
                     if count >= 256:
-                        yield np.vstack(held)
-                        held, count = [], 0
-        if held:
-            yield np.vstack(held)
-
-    def gram_product(thin: np.ndarray) -> np.ndarray:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((size, thin.shape[1]), np.float64)
-            count = 0
-            for a in blocks(batches):
-                total += a.T @ (a @ thin)
-                count += len(a)
-            if count:
-                yield pa.RecordBatch.from_arrays([pa.array(range(size + 1), pa.int64()),
-                                                  pa.array([*total.tolist(), [float(count)] * thin.shape[1]])], ["word", "row"])
-
-        parts = passages.mapInArrow(run, "word long, row array<double>")
-        sums = parts.groupBy("word").agg(F.array(*[F.sum(F.col("row")[k]) for k in range(thin.shape[1])]).alias("row")).collect()
-        total = np.zeros((size + 1, thin.shape[1]))
-        for word, row in sums:
-            total[word] = row
-        # The items together weigh as much as all sampled passages, so their rare words shape the space too.
-        return total[:size] + own.T @ (own @ thin) * max(1.0, total[size, 0] / len(own))
-
-    random = np.random.default_rng(seed).standard_normal((size, width)).astype(np.float32)
-    basis = np.linalg.qr(gram_product(random))[0].astype(np.float32)
-    inner = basis.T @ gram_product(basis)
-    _, vectors = np.linalg.eigh((inner + inner.T) / 2)
-    return (basis @ vectors[:, ::-1][:, :rank]).astype(np.float32)
-
-
-def _search(texts: DataFrame, items: Items, rank: int, sample_docs: int, min_cosine: float, min_share: float,
+                        yield vectors_of(np.concatenate(codes), np.concatenate(places), count)
+                        codes, places, count = [], [], 0
+        if count:
+            yield vectors_of(np.concatenate(codes), np.concatenate(places), count)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, width), np.float64)
+        count = 0
+        for a in blocks(batches):
+            total += a.T @ (a @ thin)
+            count += len(a)
+        if count:
+            yield pa.RecordBatch.from_arrays([pa.array(range(size + 1), pa.int64()),
+                                              pa.array([*total.tolist(), [float(count)] * width])], ["word", "row"])
+
+    parts = encoded.mapInArrow(run, "word long, row array<double>")
+    sums = parts.groupBy("word").agg(F.array(*[F.sum(F.col("row")[k]) for k in range(width)]).alias("row")).collect()
+    total = np.zeros((size + 1, width))
+    for word, row in sums:
+        total[word] = row
+    own = np.vstack([vectors_of(items.codes(w), np.zeros(len(w), np.int64), 1) for w in items.words])
+    # The items together weigh as much as all passages, so their rare words shape the space too.
+    products = total[:size] + own.T @ (own @ thin) * max(1.0, total[size, 0] / len(own))
+    inner = thin.T @ products
+    values, turned = np.linalg.eigh((inner + inner.T) / 2)
+    sound = values > values[-1] * 1e-6
+    return np.linalg.svd(products @ (turned[:, sound] / np.sqrt(values[sound])), full_matrices=False)[0][:, :rank].astype(np.float32)
+
+
+def _search(texts: DataFrame, items: Items, rank: int, min_cosine: float, min_share: float,
             min_share_with_answer: float) -> DataFrame:
-    frequencies, total = document_frequencies(texts, items)
+    encoded = stored(encode(texts, items), fresh_location(texts.sparkSession, "benchmark-words"))
+    frequencies, total = document_frequencies(encoded, items)
     weights = np.log((total + 1) / (np.append(frequencies, 0) + 1)).astype(np.float32) + 0.1
-    space = fit_space(texts, items, weights, rank, sample_docs)
+    space = fit_space(encoded, items, weights, rank)
     words = np.vstack([space * weights[:-1, None], np.zeros((1, space.shape[1]), np.float32)])
     profiles = np.stack([words[items.codes(w)].sum(axis=0) for w in items.words])
     profiles /= np.maximum(np.linalg.norm(profiles, axis=1, keepdims=True), 1e-9)
@@ -216,15 +228,15 @@ def _search(texts: DataFrame, items: Items, rank: int, sample_docs: int, min_cos
     return texts.mapInArrow(run, "doc_id long, item_id long, common_share double, has_answer boolean")
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, rank: int = 128, sample_docs: int = 4000,
-                            min_cosine: float = 0.6, min_share: float = 0.75, min_share_with_answer: float = 0.6,
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, rank: int = 128, min_cosine: float = 0.6,
+                            min_share: float = 0.75, min_share_with_answer: float = 0.6,
                             block_items: int = 4000) -> DataFrame:
     """One row per document and benchmark item whose text it holds.
 
     ``common_share`` is the longest common subsequence with the item, as a share of its words. An
     item counts as found from ``min_share`` on, or from ``min_share_with_answer`` if its answer
-    (column ``answer``, else its last quarter) occurs whole. Word frequencies come from all
-    documents; only the space is fitted on ``sample_docs`` of them. A larger benchmark is searched
+    (column ``answer``, else its last quarter) occurs whole. Word frequencies and the
+    space come from all documents, whose encoded words are kept in the session's shared folder. A larger benchmark is searched
     in blocks of about ``block_items``. Null texts and items under five words are never found.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
@@ -237,7 +249,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, rank: int = 1
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
         block = Items.of(rows)
         if block.ids:
-            part = _search(texts, block, rank, sample_docs, min_cosine, min_share, min_share_with_answer)
+            part = _search(texts, block, rank, min_cosine, min_share, min_share_with_answer)
             found = part if found is None else found.unionAll(part)
     if found is None:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, common_share double, has_answer boolean")

@@ -11,10 +11,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from tokenizers import Tokenizer
 
 from meterline.llm import disclosure, warc
-from meterline.llm.decontamination import common_subsequence, find_benchmark_passages
+from meterline.llm.decontamination import Items, common_subsequence, encode, find_benchmark_passages, fit_space
 from meterline.llm.jaccard_join import Threshold, _may_be_similar, _sketches, keep_one_of_each_group, similar_groups
 from meterline.llm.language import fit_languages, identify_languages, trigram_counts
 from meterline.llm.licenses import scan_licenses
@@ -334,3 +335,18 @@ def test_licenses_with_nearly_the_same_notice_are_told_apart(spark):
     rows = [(k, f"{prose(k, 40)} {text} {prose(k + 50, 40)}") for k, (text, _) in enumerate(cases)]
     got = {(r.doc_id, r.license) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {(k, name) for k, (_, names) in enumerate(cases) for name in names}
+
+
+def test_benchmark_space_is_fitted_on_every_text(spark):
+    words = ["ash", "birch", "cedar", "elm", "fir", "oak"]
+    items = Items.of([Row(item_id=1, text=" ".join(words).encode(), answer=None)])
+    # Made up for the test: the last texts alone hold "fir" and "oak" together.
+    texts = [b"ash birch birch"] * 3000 + [b"cedar elm ash"] * 2000 + [b"fir oak"] * 1000
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text binary")
+    weights = np.ones(len(words) + 1, np.float32)
+    space = fit_space(encode(docs, items), items, weights, 2).astype(float)
+    rows = np.array([[t.split().count(w.encode()) for w in words] for t in texts], float)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    gram = rows.T @ rows + np.full((6, 6), len(texts) / 6)
+    want = np.linalg.eigh(gram)[1][:, -2:]
+    assert np.allclose(space @ space.T, want @ want.T, atol=1e-3)
