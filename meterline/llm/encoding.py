@@ -32,6 +32,7 @@ class PieceEncoder:
         self.max_pieces = max_pieces
 
     def _plain(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts as the tokenizer gives them; the fast call leaves out places in the text."""
         return [np.array(e.ids, self.dtype).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -43,10 +44,10 @@ class PieceEncoder:
         alone = [p for p in pieces if not self.mark or self.mark in p]
         self.known.update((p, i) for p, i in zip(alone, self._plain(alone)) if p not in self.known)
         rest = [p for p in pieces if p not in self.known]
-        for k in range(0, len(rest), 100):
-            group = rest[k:k + 100]
-            ids = np.array(self.tokenizer.encode(self.mark.join(group), add_special_tokens=False).ids, self.dtype)
-            data, size = ids.tobytes(), self.dtype.itemsize
+        for k in range(0, len(rest), 40):
+            group = rest[k:k + 40]
+            data, = self._plain([self.mark.join(group)])
+            ids, size = np.frombuffer(data, self.dtype), self.dtype.itemsize
             ends = [*(np.flatnonzero(ids == self.mark_id) * size).tolist(), len(data)]
             start = 0
             for p, end in zip(group, ends, strict=True):
