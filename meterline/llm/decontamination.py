@@ -21,7 +21,7 @@ from meterline.llm.licenses import plain
 from meterline.llm.storage import stored
 from meterline.session import fresh_location
 
-#: Window lengths in words; an item is looked for with the longest that it fills, or else the first.
+#: Window lengths in words, each twice the one before; an item is looked for with the longest that it fills, or else the first.
 WINDOWS = (16, 32, 64, 128)
 
 
@@ -31,14 +31,14 @@ def plain_words(text: bytes | None) -> list[bytes]:
 
 
 def common_subsequence(a: list[bytes], b: list[bytes]) -> int:
-    """Length of the longest common subsequence, one step of whole-number arithmetic per word of ``b``."""
+    """Length of the longest common subsequence, one step of whole-number arithmetic per word of ``b`` that ``a`` has."""
     places: dict[bytes, int] = {}
     for k, word in enumerate(a):
         places[word] = places.get(word, 0) | 1 << k
     full = (1 << len(a)) - 1
     row = full
-    for word in b:
-        hit = row & places.get(word, 0)
+    for place in filter(None, map(places.get, b)):
+        hit = row & place
         row = ((row + hit) | (row - hit)) & full
     return len(a) - row.bit_count()
 
@@ -119,35 +119,44 @@ def fit_space(encoded: DataFrame, items: Items, weights: np.ndarray, rank: int,
     width = min(size, rank + 16)
     thin = np.random.default_rng(seed).standard_normal((size, width)).astype(np.float32)
 
-    def vectors_of(codes: np.ndarray, passage: np.ndarray, count: int) -> np.ndarray:
-        """One weighted word vector of length 1 for each passage."""
-        out = np.bincount(passage * (size + 1) + codes, minlength=count * (size + 1)).reshape(count, size + 1)[:, :size]
-        out = out.astype(np.float32) * weights[:size]
-        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        """Passages of all texts, a few hundred at a time; a rest of under half a passage is none."""
+    def vectors_of(codes: np.ndarray, passage: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The vocabulary words that occur, and one weighted vector of length 1 over them for each passage."""
+        inside = codes < size
+        pairs, times = np.unique(passage[inside] * size + codes[inside], return_counts=True)
+        row, word = np.divmod(pairs, size)
+        there = np.zeros(size, bool)
+        there[word] = True
+        out = np.zeros((count, int(there.sum())), np.float32)
+        value = times * weights[word]
+        lengths = np.sqrt(np.bincount(row, value ** 2, count))
+        out[row, (np.cumsum(there) - 1)[word]] = value / np.maximum(lengths, 1e-9)[row]
+        return np.flatnonzero(there), out
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """Passages of all texts, a few hundred at a time; a rest of up to half a passage belongs to the one before it."""
         codes, places, count = [], [], 0
         for batch in batches:
             for packed in batch.column(0).to_pylist():
                 text = np.frombuffer(packed, kind)
                 passages = len(range(0, max(1, len(text) - 32), 64))
                 for k in range(0, passages, 256):
-                    part = text[64 * k:64 * min(k + 256, passages)]
+                    new = min(256, passages - k)
+                    part = text[64 * k:64 * (k + new) if k + new < passages else None]
                     codes.append(part)
-                    places.append(count + np.arange(len(part)) // 64)
-                    count += min(256, passages - k)
+                    places.append(count + np.minimum(np.arange(len(part)) // 64, new - 1))
+                    count += new
                     if count >= 256:
-                        yield vectors_of(np.concatenate(codes), np.concatenate(places), count)
+                        yield np.concatenate(codes), np.concatenate(places), count
                         codes, places, count = [], [], 0
         if count:
-            yield vectors_of(np.concatenate(codes), np.concatenate(places), count)
+            yield np.concatenate(codes), np.concatenate(places), count
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, width), np.float64)
         count = 0
-        for a in blocks(batches):
-            total += a.T @ (a @ thin)
+        for block in blocks(batches):
+            words, a = vectors_of(*block)
+            total[words] += a.T @ (a @ thin[words])
             count += len(a)
         if count:
             yield pa.RecordBatch.from_arrays([pa.array(range(size + 1), pa.int64()),
@@ -158,8 +167,10 @@ def fit_space(encoded: DataFrame, items: Items, weights: np.ndarray, rank: int,
     total = np.zeros((size + 1, width))
     for word, row in sums:
         total[word] = row
-    own = np.vstack([vectors_of(items.codes(w), np.zeros(len(w), np.int64), 1) for w in items.words])
     # The items together weigh as much as all passages, so their rare words shape the space too.
+    # They hold every word of the vocabulary.
+    _, own = vectors_of(np.concatenate([items.codes(w) for w in items.words]),
+                        np.repeat(np.arange(len(items.words)), [len(w) for w in items.words]), len(items.words))
     products = total[:size] + own.T @ (own @ thin) * max(1.0, total[size, 0] / len(own))
     inner = thin.T @ products
     values, turned = np.linalg.eigh((inner + inner.T) / 2)
@@ -176,35 +187,38 @@ def _search(texts: DataFrame, items: Items, rank: int, min_cosine: float, min_sh
     words = np.vstack([space * weights[:-1, None], np.zeros((1, space.shape[1]), np.float32)])
     profiles = np.stack([words[items.codes(w)].sum(axis=0) for w in items.words])
     profiles /= np.maximum(np.linalg.norm(profiles, axis=1, keepdims=True), 1e-9)
-    by_window = {w: np.array([k for k in range(len(items.ids)) if items.window(k) == w]) for w in WINDOWS}
+    members = {w: np.array([k for k in range(len(items.ids)) if items.window(k) == w], np.int64) for w in WINDOWS}
+    by_window = {w: (m, np.ascontiguousarray(profiles[m].T)) for w, m in members.items()}
     lengths = np.array([len(w) for w in items.words])
     least = min(min_share, min_share_with_answer)
-    shared = texts.sparkSession.sparkContext.broadcast((items, lengths, words, profiles, by_window))
+    shared = texts.sparkSession.sparkContext.broadcast((items, lengths, words, by_window))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, lengths, vectors, profiles, by_window = shared.value
+        items, lengths, vectors, by_window = shared.value
         outside = len(items.vocabulary)
 
         def find(text: bytes | None) -> Iterator[tuple]:
             words = plain_words(text)
             codes = items.codes(words)
             known = np.concatenate([[0], np.cumsum(codes < outside)])
-            padded = np.append(codes, np.full(WINDOWS[-1], outside))
             best: dict[int, tuple[float, int, int]] = {}
-            for width, members in by_window.items():
-                if not len(members) or not len(words):
-                    continue
-                step = width // 4
-                starts = np.arange(0, max(1, len(words) - width + step), step)
-                for k in range(0, len(starts), 256):
-                    part = starts[k:k + 256]
-                    # A window's sum is that of its four quarters, which it shares with its neighbours.
-                    quarters = vectors[padded[part[0]:part[-1] + width]].reshape(-1, step, vectors.shape[1]).sum(axis=1)
-                    sums = quarters[:-3] + quarters[1:-2] + quarters[2:-1] + quarters[3:]
-                    cosines = (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)) @ profiles[members].T
-                    w, m = np.nonzero(cosines >= min_cosine)
+            padded = np.append(codes, np.full(-len(codes) % (WINDOWS[-1] // 4) + WINDOWS[-1], outside))
+            for at in range(0, len(words), 2048):
+                part = padded[at:at + 2048 + WINDOWS[-1]]
+                # A window's sum is that of its four quarters. Two of them are one of the next longer window's.
+                quarters = sum(vectors[part[k::WINDOWS[0] // 4]] for k in range(WINDOWS[0] // 4))
+                for width, (members, profiles) in by_window.items():
+                    step = width // 4
+                    halves = quarters[:-1] + quarters[1:]
+                    quarters = halves[::2]
+                    starts = np.arange(at, min(at + 2048, max(1, len(words) - width + step)), step)
+                    if not len(members) or not len(starts):
+                        continue
+                    sums = halves[:len(starts)] + halves[2:len(starts) + 2]
+                    least_product = min_cosine * np.maximum(np.sqrt(np.einsum("ij,ij->i", sums, sums)), 1e-9)
+                    w, m = np.nonzero(sums @ profiles >= least_product[:, None])
                     near, size = members[m], lengths[members[m]]
-                    lows, highs = np.maximum(0, part[w] - size), np.minimum(len(words), part[w] + width + size)
+                    lows, highs = np.maximum(0, starts[w] - size), np.minimum(len(words), starts[w] + width + size)
                     # A common subsequence has no more words than the stretch has from the benchmark.
                     enough = (known[highs] - known[lows]) / size >= least
                     for item, size, low, high in zip(*(x[enough].tolist() for x in (near, size, lows, highs))):

@@ -350,3 +350,16 @@ def test_benchmark_space_is_fitted_on_every_text(spark):
     gram = rows.T @ rows + np.full((6, 6), len(texts) / 6)
     want = np.linalg.eigh(gram)[1][:, -2:]
     assert np.allclose(space @ space.T, want @ want.T, atol=1e-3)
+
+
+def test_benchmark_space_counts_the_last_words_of_texts(spark):
+    words = ["ash", "birch", "cedar", "elm", "fir", "oak"]
+    items = Items.of([Row(item_id=1, text=" ".join(words).encode(), answer=None)])
+    # Made up for the test: "fir" and "oak" occur only after the 64 words of a first passage.
+    texts = ["ash birch " * 32 + "fir oak " * 10] * 300 + ["cedar " * 64 + "elm " * 40] * 200
+    space = fit_space(encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("doc_id", "CAST(text AS BINARY)"), items),
+                      items, np.ones(len(words) + 1, np.float32), 2).astype(float)
+    rows = np.array([[32, 32, 0, 0, 10, 10]] * 300 + [[0, 0, 64, 0, 0, 0], [0, 0, 0, 40, 0, 0]] * 200, float)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    want = np.linalg.eigh(rows.T @ rows + np.full((6, 6), len(rows) / 6))[1][:, -2:]
+    assert np.allclose(space @ space.T, want @ want.T, atol=1e-3)
