@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterline.llm.licenses import plain
-from meterline.llm.storage import stored
+from meterline.llm.storage import stored, tidy
 from meterline.session import fresh_location
 
 #: Window lengths in words, each twice the one before; an item is looked for with the longest that it fills, or else the first.
@@ -84,7 +84,7 @@ def encode(texts: DataFrame, items: Items) -> DataFrame:
             codes = [items.codes(plain_words(text)).astype(kind).tobytes() for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(codes, pa.binary())], ["codes"])
 
-    return texts.mapInArrow(run, "codes binary")
+    return texts.mapInArrow(tidy(run), "codes binary")
 
 
 def document_frequencies(encoded: DataFrame, items: Items) -> tuple[np.ndarray, int]:
@@ -101,7 +101,7 @@ def document_frequencies(encoded: DataFrame, items: Items) -> tuple[np.ndarray,
         word = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(counts[word])], ["word", "n"])
 
-    rows = encoded.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n")).collect()
+    rows = encoded.mapInArrow(tidy(run), "word long, n long").groupBy("word").agg(F.sum("n")).collect()
     counts = np.zeros(size + 2, np.int64)
     for word, n in rows:
         counts[word] = n
@@ -162,7 +162,7 @@ def fit_space(encoded: DataFrame, items: Items, weights: np.ndarray, rank: int,
             yield pa.RecordBatch.from_arrays([pa.array(range(size + 1), pa.int64()),
                                               pa.array([*total.tolist(), [float(count)] * width])], ["word", "row"])
 
-    parts = encoded.mapInArrow(run, "word long, row array<double>")
+    parts = encoded.mapInArrow(tidy(run), "word long, row array<double>")
     sums = parts.groupBy("word").agg(F.array(*[F.sum(F.col("row")[k]) for k in range(width)]).alias("row")).collect()
     total = np.zeros((size + 1, width))
     for word, row in sums:
@@ -239,7 +239,7 @@ def _search(texts: DataFrame, items: Items, rank: int, min_cosine: float, min_sh
                 [pa.array([r[c] for r in rows], kind) for c, kind in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.bool_()))],
                 ["doc_id", "item_id", "common_share", "has_answer"])
 
-    return texts.mapInArrow(run, "doc_id long, item_id long, common_share double, has_answer boolean")
+    return texts.mapInArrow(tidy(run), "doc_id long, item_id long, common_share double, has_answer boolean")
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, rank: int = 128, min_cosine: float = 0.6,

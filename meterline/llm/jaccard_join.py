@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.components import connected_components
-from meterline.llm.storage import broadcast_if_small, stored
+from meterline.llm.storage import broadcast_if_small, stored, tidy
 from meterline.llm.words import U, mix, shingle_set
 
 _HELD_KEYS = 1_000_000  # in a worker, before they are sent
@@ -231,7 +231,7 @@ def _shared_keys(keys: DataFrame, common: int) -> DataFrame:
         yield from close()
 
     tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return keys.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(run, _SHARED)
+    return keys.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(tidy(run), _SHARED)
 
 
 def _sketches(sets: DataFrame) -> DataFrame:
@@ -248,7 +248,7 @@ def _sketches(sets: DataFrame) -> DataFrame:
                                              ["name", "size", *(f"bits{k}" for k in range(_SKETCH_WORDS))])
 
     words = ", ".join(f"bits{k} long" for k in range(_SKETCH_WORDS))
-    return sets.select("name", "shingles").mapInArrow(run, f"name long, size long, {words}")
+    return sets.select("name", "shingles").mapInArrow(tidy(run), f"name long, size long, {words}")
 
 
 def _may_be_similar(x: str, y: str, limit: Threshold) -> Column:
@@ -279,7 +279,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, limit: Thre
     x, y = sketches.alias("x"), sketches.alias("y")
     pairs = (pairs.join(x, F.col("a") == F.col("x.name")).join(y, (F.col("b") == F.col("y.name")) & _may_be_similar("x", "y", limit))
              .select("a", "b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(tidy(run), "a long, b long")
 
 
 class _Join:
@@ -299,14 +299,14 @@ class _Join:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in (zip(*rows) if rows else ([], [])))],
                                                  ["doc_id", "n_shingles", "name"])
 
-        return self.texts.mapInArrow(run, "doc_id long, n_shingles long, name long")
+        return self.texts.mapInArrow(tidy(run), "doc_id long, n_shingles long, name long")
 
     def keys_of_texts(self) -> DataFrame:
         limit = self.limit
         # With the shuffle's partitions, buckets get more, not larger, as the corpus grows.
         buckets = 8 * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return self.texts.mapInArrow(lambda batches: _index(
-            (shingle_set(t) for b in batches for t in b.column(1).to_pylist()), limit, buckets), _KEY_ROWS)
+        return self.texts.mapInArrow(tidy(lambda batches: _index(
+            (shingle_set(t) for b in batches for t in b.column(1).to_pylist()), limit, buckets)), _KEY_ROWS)
 
     def sets_of(self, names: DataFrame, docs: DataFrame) -> DataFrame:
         """``name`` and ``shingles`` of the named sets, once each.
@@ -335,7 +335,7 @@ class _Join:
                         rows[name] = s.tobytes()
                 yield pa.RecordBatch.from_arrays([pa.array(rows.keys(), pa.int64()), pa.array(rows.values(), pa.binary())], ["name", "shingles"])
 
-        found = self.texts.mapInArrow(run, "name long, shingles binary")
+        found = self.texts.mapInArrow(tidy(run), "name long, shingles binary")
         return found.join(names, "name", "left_semi").groupBy("name").agg(F.first("shingles").alias("shingles"))
 
     def connect(self, pairs: DataFrame, among: DataFrame | None = None) -> None:

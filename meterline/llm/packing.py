@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.encoding import encoder_for, slices
+from meterline.llm.storage import tidy
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -125,7 +126,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | Path, end_id: int = 1, capa
         if rows:
             yield from flush()
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(tidy(run), PIECES)
 
 
 def fill_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

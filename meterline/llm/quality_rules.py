@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from meterline.llm.text_statistics import COUNTS, RATES, count_texts, labelled_sample
 from meterline.llm.trees import Forest, fit_forest
 
+from meterline.llm.storage import tidy
+
 #: The score never rises with these.
 FALLING = ["symbol_rate", "repeat_rate", "dup_line_rate", "exclamation_rate", "bar_rate"]
 MIN_WORDS = 20
@@ -52,7 +54,7 @@ def judge_documents(docs: DataFrame, forest: Forest, threshold: float = 0.5) ->
 
     schema = ", ".join(["doc_id long", *(f"{c} long" for c in COUNTS), "base_failed boolean", "kept boolean",
                         "quality_score double"])
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, schema)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(tidy(run), schema)
 
 
 def keep_good_documents(docs: DataFrame, forest: Forest, threshold: float = 0.5) -> DataFrame:
@@ -64,4 +66,4 @@ def keep_good_documents(docs: DataFrame, forest: Forest, threshold: float = 0.5)
             texts = batch.column(at).cast(pa.binary()).to_pylist()
             yield batch.filter(pa.array(judge_texts(texts, forest, threshold)[3]))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(tidy(run), docs.schema)

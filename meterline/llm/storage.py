@@ -1,7 +1,10 @@
-"""Steps stored in a shared folder, and joins with a side whose size is checked first."""
+"""Steps stored in a shared folder, joins with a side whose size is checked first, and tidy workers."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,3 +21,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     Beyond that Spark shuffles both sides. The count is cheap on a stored table.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``run`` for ``mapInArrow``, after which the worker returns the memory that Arrow holds for later use.
+
+    Worker processes outlive their tasks, so it would be missing in steps that run in the JVM.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return task

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from meterline.llm.words import distinct, window_hashes, word_hashes
 
+from meterline.llm.storage import tidy
+
 #: Whole numbers of a text, in the order that ``count_text`` gives them.
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: Model inputs, in the order that ``count_text`` gives them after the counts.
@@ -76,7 +78,7 @@ def measure(docs: DataFrame) -> DataFrame:
                 [batch.column(0), *map(pa.array, counts.T), *map(pa.array, rates.T)], ["doc_id", *COUNTS, *RATES])
 
     schema = ", ".join(["doc_id long", *(f"{c} long" for c in COUNTS), *(f"{r} double" for r in RATES)])
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, schema)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(tidy(run), schema)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple[np.ndarray, np.ndarray]:

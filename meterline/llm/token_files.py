@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.encoding import encoder_for, slices
+from meterline.llm.storage import tidy
 
 MAGIC = b"TOKSEF01"
 _BLOCK = 512  # bits of the upper part for each entry of the select directory
@@ -157,7 +158,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | Path, end_i
 
     ordered = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
-    ordered.mapInArrow(run, "part long, file long, name string, n_tokens long").write.parquet(f"{folder}/files")
+    ordered.mapInArrow(tidy(run), "part long, file long, name string, n_tokens long").write.parquet(f"{folder}/files")
     return docs.sparkSession.read.parquet(f"{folder}/files")
 
 
@@ -181,4 +182,4 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                                                  ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     spread = files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "name")
-    return spread.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return spread.mapInArrow(tidy(run), "doc_id long, start long, n_tokens long, ids_crc32 long")

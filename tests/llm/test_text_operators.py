@@ -8,13 +8,14 @@ import random
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import Row
 from tokenizers import Tokenizer
 
-from meterline.llm import disclosure, warc
+from meterline.llm import disclosure, storage, warc
 from meterline.llm.decontamination import Items, common_subsequence, encode, find_benchmark_passages, fit_space
 from meterline.llm.jaccard_join import Threshold, _may_be_similar, _sketches, keep_one_of_each_group, similar_groups
 from meterline.llm.language import fit_languages, identify_languages, trigram_counts
@@ -363,3 +364,11 @@ def test_benchmark_space_counts_the_last_words_of_texts(spark):
     rows /= np.linalg.norm(rows, axis=1, keepdims=True)
     want = np.linalg.eigh(rows.T @ rows + np.full((6, 6), len(rows) / 6))[1][:, -2:]
     assert np.allclose(space @ space.T, want @ want.T, atol=1e-3)
+
+
+def test_workers_return_memory_after_a_task(monkeypatch):
+    calls = []
+    monkeypatch.setattr(storage.pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: calls.append("released")))
+    rows = storage.tidy(lambda batches: (2 * b for b in batches))(iter([1, 2]))
+    assert next(rows) == 2 and not calls
+    assert list(rows) == [4] and calls == ["released"]
