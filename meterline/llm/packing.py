@@ -78,6 +78,16 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return window, offset, open_windows.opened
 
 
+def _placed(rows: list[tuple], window: np.ndarray, offset: np.ndarray, dtype: np.dtype) -> Iterator[pa.RecordBatch]:
+    """Pieces with their places. Ids take more room at 4 bytes each, so few pieces at a time are put out."""
+    for k in range(0, len(rows), 4000):
+        doc, start, total, ids = zip(*rows[k:k + 4000])
+        wide = [np.frombuffer(i, dtype).astype("<u4").tobytes() for i in ids]
+        columns = [pa.array(doc, pa.int64()), pa.array(start, pa.int64()), pa.array([len(i) // 4 for i in wide], pa.int64()),
+                   pa.array(total, pa.int64()), pa.array(window[k:k + 4000]), pa.array(offset[k:k + 4000]), pa.array(wide, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in PIECES.split(", ")])
+
+
 def pack_documents(docs: DataFrame, tokenizer: str | Path, end_id: int = 1, capacity: int = 2048,
                    group_tokens: int = 12_000_000) -> DataFrame:
     """One row per piece of a document, with its place in a sequence and its ids.
@@ -100,18 +110,10 @@ def pack_documents(docs: DataFrame, tokenizer: str | Path, end_id: int = 1, capa
 
         def flush() -> Iterator[pa.RecordBatch]:
             nonlocal first, held
-            doc, start, total, ids = zip(*rows)
-            lengths = np.array([len(i) // size for i in ids], np.int64)
-            wide = [np.frombuffer(i, encoder.dtype).astype("<u4").tobytes() for i in ids]
-            window, offset, count = best_fit_decreasing(lengths, capacity)
-            columns = [pa.array(doc, pa.int64()), pa.array(start, pa.int64()), pa.array(lengths),
-                       pa.array(total, pa.int64()), pa.array(window + first), pa.array(offset),
-                       pa.array(wide, pa.binary())]
-            whole = pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in PIECES.split(", ")])
+            window, offset, count = best_fit_decreasing(np.array([len(row[3]) // size for row in rows], np.int64), capacity)
+            yield from _placed(rows, window + first, offset, encoder.dtype)
             first, held = first + count, 0
             rows.clear()
-            for k in range(0, len(whole), 4000):
-                yield whole.slice(k, 4000)
 
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()

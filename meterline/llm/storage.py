@@ -24,12 +24,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 
 
 def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
-    """``run`` for ``mapInArrow``, after which the worker returns the memory that Arrow holds for later use.
+    """``run`` for ``mapInArrow``, after which the worker returns the memory that Arrow and the C library hold for later use.
 
     Worker processes outlive their tasks, so it would be missing in steps that run in the JVM.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from run(batches)
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()  # that of the C library, which numpy and the tokenizers use
 
     return task

@@ -11,11 +11,12 @@ from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from tokenizers import Tokenizer
 
-from meterline.llm import disclosure, storage, warc
+from meterline.llm import disclosure, packing, storage, warc
 from meterline.llm.decontamination import Items, common_subsequence, encode, find_benchmark_passages, fit_space
 from meterline.llm.jaccard_join import Threshold, _may_be_similar, _sketches, keep_one_of_each_group, similar_groups
 from meterline.llm.language import fit_languages, identify_languages, trigram_counts
@@ -372,3 +373,20 @@ def test_workers_return_memory_after_a_task(monkeypatch):
     rows = storage.tidy(lambda batches: (2 * b for b in batches))(iter([1, 2]))
     assert next(rows) == 2 and not calls
     assert list(rows) == [4] and calls == ["released"]
+
+
+def test_workers_return_what_the_c_library_holds(monkeypatch):
+    calls = []
+    monkeypatch.setattr(storage.pa, "system_memory_pool", lambda: SimpleNamespace(release_unused=lambda: calls.append("released")))
+    assert list(storage.tidy(lambda batches: batches)(iter([1]))) == [1] and calls == ["released"]
+
+
+def test_ids_of_a_packed_group_are_widened_in_portions():
+    piece = np.arange(500, dtype="<u2").tobytes()
+    before, most, lengths = pa.total_allocated_bytes(), 0, []
+    places = np.arange(20_000)
+    for batch in packing._placed([(k, 0, 500, piece) for k in range(20_000)], places, places, np.dtype("<u2")):
+        most = max(most, pa.total_allocated_bytes() - before)
+        lengths += batch.column("length").to_pylist()
+        assert batch.column("ids")[0].as_py() == np.arange(500, dtype="<u4").tobytes()
+    assert lengths == [500] * 20_000 and most < 20_000 * 2000 / 1.5
