@@ -111,20 +111,24 @@ def segment_keys(shingles: np.ndarray, scrambled: np.ndarray, limit: Threshold,
 
 
 _KEY_ROWS = "bucket int, keys binary, refs binary, sure binary"
-_KEY_COLUMNS = ("<u2", "<u8", "<i2")
+_KEY_COLUMNS = ("<u4", "<u8", "<i2")
 
 
 def _bucketed(buckets: int, keys: list[np.ndarray], refs: list[np.ndarray], sure: list[np.ndarray]) -> pa.RecordBatch:
     """Keys, their sets' names and sure counts in few rows, one for each bucket of keys.
 
-    The upper 48 bits of a key are sent: two keys that differ below only cost a comparison.
+    Of a key, the upper 32 bits of its place in the bucket are sent: two keys that differ below only
+    cost a comparison.
     """
     key = np.concatenate(keys)
     order = np.argsort(key)
     key = key[order]
-    cuts = np.searchsorted(key, np.arange(1, buckets, dtype=U) * U(2 ** 64 // buckets))
-    upper = key.view("<u2").reshape(-1, 4)[:, 1:]
-    columns = [np.split(c, cuts) for c in (upper, np.concatenate(refs)[order], np.concatenate(sure)[order])]
+    width = 2 ** 64 // buckets
+    starts = np.arange(buckets, dtype=U) * U(width)
+    cuts = np.searchsorted(key, starts[1:])
+    key -= np.repeat(starts, np.diff(cuts, prepend=0, append=len(key)))
+    key >>= U((width + buckets).bit_length() - 32)  # the last bucket is a little wider
+    columns = [np.split(c, cuts) for c in (key.astype("<u4"), np.concatenate(refs)[order], np.concatenate(sure)[order])]
     parts = [(b, *(c.tobytes() for c in row)) for b, row in enumerate(zip(*columns)) if len(row[0])]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), (pa.int32(), *[pa.binary()] * 3))],
                                       ["bucket", "keys", "refs", "sure"])
@@ -197,7 +201,7 @@ def pairs_of_bucket(key: np.ndarray, ref: np.ndarray, sure: np.ndarray, common:
     lengths = np.diff(np.append(starts, len(key)))
     yield "common", ref, key, np.ones(len(key), np.int64), sure, sure
     # One of eight orders for each key, so that a group's keys agree on few leaders.
-    rank = mix((ref >> U(1)) + np.repeat(key[starts] >> U(16) & U(7), lengths))
+    rank = mix((ref >> U(1)) + np.repeat(key[starts] >> U(32) & U(7), lengths))
     leads = np.flatnonzero(rank == np.repeat(np.minimum.reduceat(rank, starts), lengths))
     leader = np.repeat(leads[np.searchsorted(leads, starts)], lengths)
     star = np.stack([leader, np.arange(len(key))], axis=1)[ref[leader] >> U(1) != ref >> U(1)]
@@ -215,10 +219,8 @@ def _shared_keys(keys: DataFrame, common: int) -> DataFrame:
         def close() -> Iterator[pa.RecordBatch]:
             if not held:
                 return
-            upper, ref, sure = (np.concatenate([np.frombuffer(row[c], kind) for row in held]) for c, kind in enumerate(_KEY_COLUMNS))
-            key = np.zeros((len(ref), 4), "<u2")
-            key[:, 1:] = upper.reshape(-1, 3)
-            for kind, *columns in pairs_of_bucket(key.view(U).ravel(), ref, sure, common):
+            place, ref, sure = (np.concatenate([np.frombuffer(row[c], kind) for row in held]) for c, kind in enumerate(_KEY_COLUMNS))
+            for kind, *columns in pairs_of_bucket(place.astype(U) << U(32) | U(now), ref, sure, common):
                 yield pa.RecordBatch.from_arrays([pa.array([kind] * len(columns[0]), pa.string()),
                                                   *(pa.array(np.ascontiguousarray(c).view(np.int64)) for c in columns)], names)
 
@@ -234,21 +236,36 @@ def _shared_keys(keys: DataFrame, common: int) -> DataFrame:
     return keys.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(tidy(run), _SHARED)
 
 
+def fine_sketch(scrambled: np.ndarray) -> bytes:
+    """A sketch with two to four bits for each shingle, so that it tells large sets apart as well."""
+    bits = 1 << max(6, (2 * len(scrambled)).bit_length())
+    return np.packbits((np.bincount((scrambled & U(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
+def fine_difference(x: bytes, y: bytes) -> int:
+    """Bits in which two fine sketches differ, the longer one folded to the length of the other."""
+    a, b = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0) ^ a).sum())
+
+
 def _sketches(sets: DataFrame) -> DataFrame:
     """``size`` of each set and, for each bit of a sketch, whether an odd number of shingles falls on it.
 
     Shingles that two sets share cancel out, so sketches differ in no more bits than the sets in shingles.
+    One sketch has a fixed length, ``fine`` has one that grows with the set.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = [np.frombuffer(s, U) for s in batch.column(1).to_pylist()]
-            odd = [np.bincount((mix(s) % U(64 * _SKETCH_WORDS)).astype(np.int64), minlength=64 * _SKETCH_WORDS) & 1 for s in held]
+            scrambled = [mix(s) for s in held]
+            odd = [np.bincount((s % U(64 * _SKETCH_WORDS)).astype(np.int64), minlength=64 * _SKETCH_WORDS) & 1 for s in scrambled]
             bits = np.packbits(np.array(odd, np.uint8).reshape(len(held), -1), axis=1).view(np.int64).reshape(-1, _SKETCH_WORDS)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in held], pa.int64()), *map(pa.array, bits.T.copy())],
-                                             ["name", "size", *(f"bits{k}" for k in range(_SKETCH_WORDS))])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in held], pa.int64()), *map(pa.array, bits.T.copy()),
+                                              pa.array(map(fine_sketch, scrambled), pa.binary())],
+                                             ["name", "size", *(f"bits{k}" for k in range(_SKETCH_WORDS)), "fine"])
 
     words = ", ".join(f"bits{k} long" for k in range(_SKETCH_WORDS))
-    return sets.select("name", "shingles").mapInArrow(tidy(run), f"name long, size long, {words}")
+    return sets.select("name", "shingles").mapInArrow(tidy(run), f"name long, size long, {words}, fine binary")
 
 
 def _may_be_similar(x: str, y: str, limit: Threshold) -> Column:
@@ -258,8 +275,24 @@ def _may_be_similar(x: str, y: str, limit: Threshold) -> Column:
                   f"AND {100 + limit.percent} * ({differ}) <= {100 - limit.percent} * ({x}.size + {y}.size)")
 
 
+def _near(pairs: DataFrame, sketches: DataFrame, limit: Threshold) -> DataFrame:
+    """The pairs that neither kind of sketch rules out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differ = np.array([fine_difference(x, y) for x, y in zip(*(c.to_pylist() for c in batch.columns[3:]))], np.int64)
+            keep = (100 + limit.percent) * differ <= (100 - limit.percent) * batch.column(2).to_numpy()
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep))
+
+    x, y = sketches.drop("fine").alias("x"), sketches.drop("fine").alias("y")
+    pairs = (pairs.join(x, F.col("a") == F.col("x.name")).join(y, (F.col("b") == F.col("y.name")) & _may_be_similar("x", "y", limit))
+             .select("a", "b", (F.col("x.size") + F.col("y.size")).alias("size")))
+    return (pairs.join(sketches.select(F.col("name").alias("a"), F.col("fine").alias("x")), "a")
+            .join(sketches.select(F.col("name").alias("b"), F.col("fine").alias("y")), "b")
+            .select("a", "b", "size", "x", "y").mapInArrow(tidy(run), "a long, b long"))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, limit: Threshold) -> DataFrame:
-    """The pairs whose sets are similar enough. Sketches spare most others the way of whole sets."""
+    """The pairs whose sets are similar enough. Only sets that occur in a pair are sent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -272,13 +305,12 @@ def _similar(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, limit: Thre
 
     # Few sets can have many pairs. Below a checked size they go to every executor once, instead
     # of being shuffled with each pair.
-    size = sets.agg(F.coalesce(F.sum(F.length("shingles") + 64), F.lit(0))).first()[0]
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+    size = sketches.join(ends, "name", "left_semi").agg(F.coalesce(F.sum(8 * F.col("size") + 64), F.lit(0))).first()[0]
+    sets = sets.join(broadcast_if_small(ends), "name", "left_semi")
     held = F.broadcast(sets) if size <= _BROADCAST_BYTES else sets
     left = held.select(F.col("name").alias("a"), F.col("shingles").alias("x"))
     right = held.select(F.col("name").alias("b"), F.col("shingles").alias("y"))
-    x, y = sketches.alias("x"), sketches.alias("y")
-    pairs = (pairs.join(x, F.col("a") == F.col("x.name")).join(y, (F.col("b") == F.col("y.name")) & _may_be_similar("x", "y", limit))
-             .select("a", "b"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(tidy(run), "a long, b long")
 
 
@@ -338,19 +370,16 @@ class _Join:
         found = self.texts.mapInArrow(tidy(run), "name long, shingles binary")
         return found.join(names, "name", "left_semi").groupBy("name").agg(F.first("shingles").alias("shingles"))
 
-    def connect(self, pairs: DataFrame, among: DataFrame | None = None) -> None:
-        """Verify pairs whose ends are not connected yet, and connect those that are similar.
-
-        ``among`` names the sets that the pairs are from, if they are not from all.
-        """
+    def connect(self, pairs: DataFrame) -> None:
+        """Verify pairs whose ends are not connected yet, and connect those that are similar."""
         self.rounds += 1
         if self.parts is not None:
             of = self.parts.select(F.col("node"), "component")
             pairs = (pairs.join(of.select(F.col("node").alias("a"), F.col("component").alias("ca")), "a", "left")
                      .join(of.select(F.col("node").alias("b"), F.col("component").alias("cb")), "b", "left")
                      .where("coalesce(ca, a) <> coalesce(cb, b)").select("a", "b"))
-        sets = self.sets if among is None else stored(self.sets.join(among, "name", "left_semi"), f"{self.folder}/sets-{self.rounds}")
-        new = stored(_similar(pairs.select("a", "b").distinct(), sets, self.sketches, self.limit), f"{self.folder}/links-{self.rounds}")
+        near = stored(_near(pairs.select("a", "b").distinct(), self.sketches, self.limit), f"{self.folder}/near-{self.rounds}")
+        new = stored(_similar(near, self.sets, self.sketches, self.limit), f"{self.folder}/links-{self.rounds}")
         if self.parts is not None and new.isEmpty():
             return
         # A component is as well connected by links to its smallest member as by those that made it.
@@ -383,7 +412,7 @@ class _Join:
         self.connect(best.unionAll(candidates.where("n = 0").select("a", "b")))
         self.connect(candidates)
 
-        self.connect(self._rest(found, hot.where("sure <= hot")), among=weak)
+        self.connect(self._rest(found, hot.where("sure <= hot")))
 
         groups = docs.where("n_shingles > 0").groupBy("name").agg(F.min("doc_id").alias("smallest")).join(
             self.parts.withColumnRenamed("node", "name"), "name", "left").select("name", "smallest", F.coalesce("component", "name").alias("component"))
@@ -404,6 +433,10 @@ class _Join:
         and only keys that lie in several components count. So the rarest of these suffice, on both
         sides: all but that number, and one more. For each key, sets outside its largest component
         meet the others, and pairs whose sketches differ too much never leave the join.
+
+        A pair with many of these keys in common need meet only at the first. So each key goes with
+        the smallest of its set's earlier keys, in eight different orders: where two sets agree on
+        one of these, they have met before.
         """
         members = stored(found.where("kind = 'common'").select(F.col("a").alias("ref"), F.col("b").alias("key")).join(weak, "ref")
                          .withColumn("name", F.expr("ref & ~1L")).join(self.parts.withColumnRenamed("node", "name"), "name", "left")
@@ -412,12 +445,16 @@ class _Join:
         main = sizes.groupBy("key").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.sum("n").alias("size"),
                                         F.count("*").alias("parts")).where("parts > 1")
         own = Window.partitionBy("ref")
-        rarest = (members.join(main, "key").withColumn("rank", F.row_number().over(own.orderBy("size", "key")))
-                  .withColumn("keys", F.count("*").over(own)).where("rank <= keys - greatest(sure, 1) + 1"))
-        rarest = stored(rarest.select("ref", "name", "key", "part", "main"), f"{self.folder}/rarest")
-        sketched = rarest.join(self.sketches, "name")
+        ordered = own.orderBy("size", "key")
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        firsts = [F.min(F.col("key").bitwiseXOR(F.lit((k - 4) << 61))).over(earlier).alias(f"first{k}") for k in range(8)]
+        rarest = (members.join(main, "key").select("*", F.row_number().over(ordered).alias("rank"), F.count("*").over(own).alias("keys"), *firsts)
+                  .where("rank <= keys - greatest(sure, 1) + 1"))
+        rarest = stored(rarest.select("ref", "name", "key", "part", "main", *(f"first{k}" for k in range(8))), f"{self.folder}/rarest")
+        sketched = rarest.join(self.sketches.drop("fine"), "name")
         x, y = sketched.where("part <> main").alias("x"), sketched.alias("y")
-        near = F.expr("x.part <> y.part AND x.ref & y.ref & 1 = 0") & _may_be_similar("x", "y", self.limit)
+        new = " AND ".join(f"coalesce(x.first{k} <> y.first{k}, true)" for k in range(8))
+        near = F.expr(f"x.part <> y.part AND x.ref & y.ref & 1 = 0 AND (y.part = y.main OR x.ref < y.ref) AND {new}") & _may_be_similar("x", "y", self.limit)
         return x.join(y, (F.col("x.key") == F.col("y.key")) & near).select(
             F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b")).distinct()
 

@@ -14,11 +14,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterline.llm import disclosure, packing, storage, warc
 from meterline.llm.decontamination import Items, common_subsequence, encode, find_benchmark_passages, fit_space
-from meterline.llm.jaccard_join import Threshold, _may_be_similar, _sketches, keep_one_of_each_group, similar_groups
+from meterline.llm.jaccard_join import (
+    Threshold, _Join, _may_be_similar, _sketches, fine_difference, fine_sketch, keep_one_of_each_group, similar_groups,
+)
 from meterline.llm.language import fit_languages, identify_languages, trigram_counts
 from meterline.llm.licenses import scan_licenses
 from meterline.llm.packing import best_fit_decreasing, fill_sequences, pack_documents
@@ -92,6 +95,44 @@ def test_similar_groups_in_a_large_group_with_common_keys(spark, scratch):
     assert got == groups_by_brute_force(rows)
 
 
+def test_fine_sketches_tell_large_sets_apart_and_keep_similar_ones():
+    pick = np.random.default_rng(4)
+    pool = pick.integers(0, 2 ** 64, 12_000, np.uint64)
+    for size in (1, 30, 700, 5000):
+        for other in (size, size * 4 // 3):
+            for shift in (0, size // 8, size // 2, size):
+                x, y = pool[:size], pool[shift:shift + other]
+                same = len(np.intersect1d(x, y))
+                differ = fine_difference(fine_sketch(x), fine_sketch(y))
+                assert differ <= len(x) + len(y) - 2 * same
+                if size >= 700 and shift >= size // 2:
+                    assert 175 * differ > 25 * (len(x) + len(y))
+
+
+def test_sets_with_many_common_keys_meet_few_times(spark, scratch, monkeypatch):
+    # Copies of one long passage, each with an ending of its own: different sets that share most of their keys.
+    rows = [(i, prose(7, 300) + " " + prose(100 + i, 120)) for i in range(60)]
+    met = []
+    connect = _Join.connect
+
+    def counted(self, pairs):
+        if self.rounds == 2:
+            sets = spark.read.parquet(f"{scratch}/rarest")
+            x, y = sets.alias("x"), sets.alias("y")
+            shared = x.join(y, F.expr("x.key = y.key AND x.ref < y.ref AND x.part <> y.part AND x.ref & y.ref & 1 = 0"))
+            firsts = " AND ".join(f"coalesce(x.first{k} <> y.first{k}, true)" for k in range(8))
+            met.extend([shared.count(), shared.where(firsts).count(), shared.select("x.ref", "y.ref").distinct().count(),
+                        shared.where(firsts).select("x.ref", "y.ref").distinct().count()])
+        connect(self, pairs)
+
+    monkeypatch.setattr(_Join, "connect", counted)
+    groups = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), scratch).collect()
+    assert all(r.doc_id == r.component_id for r in groups)
+    every, first, pairs, kept = met
+    assert kept == pairs > 0
+    assert 4 * first < every
+
+
 def test_sketches_never_rule_out_similar_sets(spark):
     rng = np.random.default_rng(7)
     sets = []
