@@ -57,7 +57,7 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without special tokens added."""
         cut = [self.pattern.findall(t) for t in texts]
-        new = list({p for pieces in cut for p in pieces} - self.known.keys())
+        new = list(set().union(*cut).difference(self.known))  # looks up the new pieces, not all known ones
         self._learn(new)
         out = []
         for text, pieces in zip(texts, cut):
